@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vacanteflow.schemas import SCHEMAS
 
 _COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
@@ -63,8 +62,7 @@ class TableStore:
             version = self.latest_version()
         if version is None:
             raise FileNotFoundError(f"no committed version in {self.root}")
-        return self.spark.read.schema(SCHEMAS.get(name)).parquet(self.version_path(version, name)) \
-            if name in SCHEMAS else self.spark.read.parquet(self.version_path(version, name))
+        return self.spark.read.parquet(self.version_path(version, name))
 
     def publish(self, version: int, tables: dict[str, DataFrame], note: str = "",
                 sort_within: dict[str, list[str]] | None = None) -> int:
