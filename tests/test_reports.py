@@ -43,3 +43,64 @@ def test_unordered_checks_match_sql(spark, sf):
     con = duck(loc)
     assert_same(jobs.orphan_providers(spark, loc), con, q.ORPHAN_PROVIDER_ROWS, ordered=False)
     assert_same(jobs.validate_postings(spark, loc), con, q.POSTING_RULE_BREAKS, ordered=False)
+
+
+def _fold(s):
+    import unicodedata
+    d = unicodedata.normalize("NFD", s)
+    return "".join(c for c in d if not unicodedata.combining(c)).casefold()
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_by_department_folded(spark, sf):
+    loc = data_dir(sf)
+    rows = duck(loc).execute("SELECT departamento, count(*) FROM postings WHERE departamento IS NOT NULL "
+                             "GROUP BY 1").fetchall()
+    groups = {}
+    for dep, n in rows:
+        g = groups.setdefault(_fold(dep), [None, 0, 0])
+        g[0] = dep if g[0] is None or dep.encode() < g[0].encode() else g[0]
+        g[1] += 1
+        g[2] += n
+    want = sorted((tuple(g) for g in groups.values()), key=lambda t: (-t[2], t[0].encode()))
+    got = [tuple(x) for x in jobs.by_department_folded(spark, loc).collect()]
+    assert got == want
+    assert sum(g[2] for g in got) == sum(n for _, n in rows)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_column_null_rates(spark, sf):
+    from vacanteflow.operators.quality_sql import POSTINGS_NULL_AND_BLANK_COUNTS
+    loc = data_dir(sf)
+    assert_same(jobs.column_null_rates(spark, loc), duck(loc), POSTINGS_NULL_AND_BLANK_COUNTS, ordered=False)
+
+
+def test_column_null_rates_empty(spark):
+    from vacanteflow.operators.quality import column_null_rates
+    from vacanteflow.schemas import POSTINGS
+    rows = column_null_rates(spark.createDataFrame([], POSTINGS)).collect()
+    assert len(rows) == 19 and all(r.nulls == 0 and r.blanks == 0 and r.total == 0 for r in rows)
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_inclusion_bundle(spark, sf):
+    loc = data_dir(sf)
+    got = jobs.inclusion_bundle(spark, loc).collect()
+    assert len(got) == 1
+    b = got[0]
+    assert tuple(b.totales) == tuple(jobs.inclusion_totals(spark, loc).first())
+    assert [tuple(x) for x in b.discapacidad_por_departamento] == \
+        [tuple(x) for x in jobs.disability_by_department(spark, loc).collect()]
+    assert [tuple(x) for x in b.teletrabajo_por_sector] == [tuple(x) for x in jobs.telework_by_sector(spark, loc).collect()]
+    assert [tuple(x) for x in b.discapacidad_por_estudios] == \
+        [tuple(x) for x in jobs.disability_by_education(spark, loc).collect()]
+
+
+def test_empty_table_reports(spark):
+    from vacanteflow.operators import reports
+    from vacanteflow.schemas import POSTINGS
+    empty = spark.createDataFrame([], POSTINGS)
+    assert tuple(reports.summary(empty).first()) == (0, None, 0, 0)
+    assert tuple(reports.inclusion_totals(empty).first()) == (None, None, None, None, 0)
+    bundle = reports.inclusion_bundle(empty).first()
+    assert bundle.discapacidad_por_departamento == [] and bundle.teletrabajo_por_sector == []
