@@ -104,3 +104,68 @@ def test_empty_table_reports(spark):
     assert tuple(reports.inclusion_totals(empty).first()) == (None, None, None, None, 0)
     bundle = reports.inclusion_bundle(empty).first()
     assert bundle.discapacidad_por_departamento == [] and bundle.teletrabajo_por_sector == []
+
+
+def test_listing_paging_and_envelope(spark):
+    from vacanteflow.operators import reports
+    from vacanteflow.sources.tables import read_table
+    postings = read_table(spark, data_dir("odd"), "postings")
+    total = reports.listing_count(postings, departamento="", tipo_contrato=None).first().total
+    assert total == postings.count()
+    seen = []
+    page = 1
+    while True:
+        rows = [r.codigo_vacante for r in reports.listing_page(postings, page=page, limit=100).collect()]
+        if not rows:
+            break
+        seen.extend(rows)
+        page += 1
+    assert len(seen) == len(set(seen)) == total
+    assert reports.listing_page(postings, page=1, limit=0).count() == 0
+    for bad in ({"page": 0}, {"limit": 101}, {"limit": -1}):
+        with pytest.raises(ValueError):
+            reports.listing_page(postings, **bad)
+    env = reports.listing_envelope(postings, page=2, limit=5).first()
+    assert env.total == total and env.page == 2 and env.limit == 5
+    assert [r.codigo_vacante for r in env.data] == \
+        [r.codigo_vacante for r in reports.listing_page(postings, page=2, limit=5).collect()]
+
+
+def test_daily_trend_window_edges(spark):
+    import datetime as dt
+    from vacanteflow.operators import reports
+    from vacanteflow.schemas import POSTINGS
+    as_of = dt.date(2024, 7, 1)
+    days = [as_of - dt.timedelta(days=61), as_of - dt.timedelta(days=60), as_of + dt.timedelta(days=1), None]
+    rows = [(f"C{i}", None, None, None, None, None, None, None, 2, None, None, 0, 0, 0, 0, None, None, d,
+             dt.datetime(2024, 7, 1)) for i, d in enumerate(days)]
+    got = [tuple(r) for r in reports.daily_trend(spark.createDataFrame(rows, POSTINGS), as_of=as_of).collect()]
+    assert got == [("2024-05-02", 1, 2), ("2024-07-02", 1, 2)]
+
+
+def test_experience_bucket_edges(spark):
+    import datetime as dt
+    from vacanteflow.operators import reports
+    from vacanteflow.schemas import POSTINGS
+    months = [-1, 0, 1, 6, 7, 12, 13, 24, 25, 60, 61, None]
+    rows = [(f"C{i}", None, None, "U", None, None, None, None, None, None, None, 0, 0, 0, 0, m, None, None,
+             dt.datetime(2024, 7, 1)) for i, m in enumerate(months)]
+    got = {r.rango_experiencia: r.total
+           for r in reports.experience_by_education(spark.createDataFrame(rows, POSTINGS)).collect()}
+    assert got == {"Más de 5 años": 2, "Sin experiencia": 1, "1-6 meses": 2, "7-12 meses": 2,
+                   "1-2 años": 2, "2-5 años": 2}
+
+
+def test_sector_gap_mean_rounds_half_away_from_zero(spark):
+    import datetime as dt
+    from vacanteflow.operators import reports
+    from vacanteflow.schemas import POSTINGS
+
+    def row(i, sector, m):
+        return (f"C{i}", None, None, None, None, None, None, None, None, None, sector, 0, 0, 0, 0, m, None, None,
+                dt.datetime(2024, 7, 1))
+    rows = [row(0, "S", 0), row(1, "S", 0), row(2, "S", 0), row(3, "S", 1), row(4, "T", None), row(5, "N", -1),
+            row(6, "N", 0), row(7, "N", 0), row(8, "N", 0)]
+    got = {r.sector_economico: r.experiencia_promedio
+           for r in reports.sector_gap(spark.createDataFrame(rows, POSTINGS)).collect()}
+    assert got == {"S": 0.3, "T": None, "N": -0.3}

@@ -111,6 +111,29 @@ def listing_page(postings: DataFrame, page: int = 1, limit: int = 20, **filters)
     return matches.orderBy(*listing_order()).offset((page - 1) * limit).limit(limit)
 
 
+def _listing_cmp(x: Column, y: Column) -> Column:
+    """Array comparator matching ``listing_order``."""
+    fx, fy = x["fecha_publicacion"], y["fecha_publicacion"]
+    return (F.when(fx.isNull() & fy.isNotNull(), 1).when(fx.isNotNull() & fy.isNull(), -1)
+            .when(fx > fy, -1).when(fx < fy, 1)
+            .when(x["codigo_vacante"] < y["codigo_vacante"], -1)
+            .when(x["codigo_vacante"] > y["codigo_vacante"], 1).otherwise(0))
+
+
+def listing_envelope(postings: DataFrame, page: int = 1, limit: int = 20, **filters) -> DataFrame:
+    """The listing screen as one row: total matches, page, limit and the page's rows in order.
+
+    The page holds at most 100 rows (the limit's bound) before it is folded
+    into an array.
+    """
+    rows = listing_page(postings, page=page, limit=limit, **filters)
+    data = rows.agg(F.array_sort(F.collect_list(F.struct(*LISTING_COLUMNS)), _listing_cmp).alias("data"))
+    total = listing_count(postings, **filters)
+    return (total.withColumn("_one", F.lit(1))
+            .join(data.withColumn("_one", F.lit(1)), "_one")
+            .select("total", F.lit(page).alias("page"), F.lit(limit).alias("limit"), "data"))
+
+
 def _as_date(value) -> Column:
     if value is None:
         return F.current_date()
