@@ -17,6 +17,18 @@ from vacanteflow.functions import json as J
 PAGE_KEY = ["run_id", "page"]
 
 
+def by_page(feed: DataFrame) -> DataFrame:
+    """Hash-partition landings by page key.
+
+    The choice of a landing per page shuffles the bodies by page anyway;
+    doing that shuffle first lets the JSON parse run in parallel over the
+    shuffle partitions however the landed files are laid out (a single large
+    file would otherwise be parsed by one task), and the grouping by page
+    that follows reuses this partitioning without another exchange.
+    """
+    return feed.repartition(*PAGE_KEY)
+
+
 def with_parsed_body(feed: DataFrame) -> DataFrame:
     """Add ``usable`` and ``records`` (length of ``resultados``; NULL unless usable).
 
@@ -48,7 +60,7 @@ def chosen_landings(feed: DataFrame) -> DataFrame:
     usability after the aggregate keeps the body parse in one projection
     (a pushed-down filter would parse it once per reference).
     """
-    facts = with_parsed_body(feed.select(*PAGE_KEY, "fetched_at", "body"))
+    facts = with_parsed_body(by_page(feed.select(*PAGE_KEY, "fetched_at", "body")))
     best = (facts.groupBy(*PAGE_KEY)
             .agg(F.max(F.struct("usable", "fetched_at", "body")).alias("_best")))
     return best.where(F.col("_best.usable")).select(*PAGE_KEY, "_best.fetched_at", "_best.body")
@@ -74,7 +86,7 @@ def explode_records(feed: DataFrame) -> DataFrame:
 
 def page_landing_status(feed: DataFrame) -> DataFrame:
     """One row per landed page: landings, attempts, usable, records of the chosen landing, last landing."""
-    facts = with_parsed_body(feed.select(*PAGE_KEY, "attempts", "fetched_at", "body"))
+    facts = with_parsed_body(by_page(feed.select(*PAGE_KEY, "attempts", "fetched_at", "body")))
     rank = F.struct(F.col("usable"), F.col("fetched_at"), F.col("body"), F.col("records"))
     return (facts.groupBy(*PAGE_KEY)
             .agg(F.count(F.lit(1)).alias("landings"),

@@ -47,7 +47,8 @@ def staged_winners(staged: DataFrame) -> DataFrame:
 def stage_records(records: DataFrame) -> DataFrame:
     """Classify and type raw records once: key, _seq, code, status, reason, record JSON, values, providers.
 
-    Providers are NULL for records that do not load. The result feeds the
+    Providers are NULL for records that do not load, and the raw record JSON
+    is kept only for records that did not load cleanly. The result feeds the
     winner choice, the page counters and the quarantine alike, so it is
     written once and read by each.
     """
@@ -55,7 +56,8 @@ def stage_records(records: DataFrame) -> DataFrame:
     loads = F.col("status").isin("ok", "partial")
     return classified.select(
         *RECORD_KEY, seq_of(F.col("run_id"), F.col("page"), F.col("pos"), F.col("fetched_at")).alias(SEQ),
-        "codigo_vacante", "status", "reason", F.to_json("rec").alias("record"),
+        "codigo_vacante", "status", "reason", F.when(~loads | (F.col("status") == "partial"),
+                                                      F.to_json("rec")).alias("record"),
         *posting_values(), F.when(loads, walked_providers_column()).alias("providers"))
 
 

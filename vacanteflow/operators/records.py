@@ -42,7 +42,7 @@ def v(field: str) -> Column:
 
 
 def t(field: str) -> Column:
-    """JSON type of ``field`` after ``with_fields``."""
+    """JSON type of ``field`` after ``with_fields`` (every field but the provider list)."""
     return F.col(f"t_{field}")
 
 
@@ -51,7 +51,8 @@ def with_fields(records: DataFrame) -> DataFrame:
     rec = F.col("rec")
     values = records.select("*", J.is_object(rec).alias("is_object"),
                             *[J.get(rec, _feed_key(f)).alias(f"v_{f}") for f in _FIELDS])
-    return values.select("*", *[J.json_type(v(f)).alias(f"t_{f}") for f in _FIELDS])
+    # The provider list needs no type: it is tested as an array directly.
+    return values.select("*", *[J.json_type(v(f)).alias(f"t_{f}") for f in _FIELDS if f != "providers"])
 
 
 def sector_text() -> Column:

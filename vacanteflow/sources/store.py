@@ -50,12 +50,16 @@ class TableStore:
                 return self.spark.createDataFrame([], _COMMIT_SCHEMA)
             raise
 
+    def versions(self) -> list[int]:
+        """Committed versions, ascending (one small read of the commit log)."""
+        return sorted(int(r["version"]) for r in self.commits().select("version").distinct().collect())
+
     def latest_version(self) -> int | None:
-        row = self.commits().agg(F.max("version").alias("v")).first()
-        return None if row is None or row["v"] is None else int(row["v"])
+        committed = self.versions()
+        return committed[-1] if committed else None
 
     def is_committed(self, version: int) -> bool:
-        return self.commits().where(F.col("version") == int(version)).limit(1).count() > 0
+        return int(version) in self.versions()
 
     def read(self, name: str, version: int | None = None) -> DataFrame:
         if version is None:
@@ -65,14 +69,15 @@ class TableStore:
         return self.spark.read.parquet(self.version_path(version, name))
 
     def publish(self, version: int, tables: dict[str, DataFrame], note: str = "",
-                sort_within: dict[str, list[str]] | None = None) -> int:
+                sort_within: dict[str, list[str]] | None = None, checked: bool = False) -> int:
         """Write every table of ``tables`` under version ``version``, then commit.
 
         A version that is already committed is left alone, so a replayed batch
         cannot publish twice. An uncommitted leftover folder from a crashed
-        attempt is overwritten.
+        attempt is overwritten. ``checked`` skips the commit-log read when the
+        caller has just checked that the version is not committed.
         """
-        if self.is_committed(version):
+        if not checked and self.is_committed(version):
             return version
         for name, df in tables.items():
             writer = df

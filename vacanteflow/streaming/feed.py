@@ -80,7 +80,7 @@ def best_landings(state: DataFrame, batch: DataFrame) -> DataFrame:
     landing is not counted again. New best landings keep their body for
     exploding.
     """
-    facts = landing.with_parsed_body(batch.select(*landing.PAGE_KEY, "fetched_at", "body"))
+    facts = landing.with_parsed_body(landing.by_page(batch.select(*landing.PAGE_KEY, "fetched_at", "body")))
     in_batch = (facts.groupBy(*landing.PAGE_KEY)
                 .agg(F.max(F.struct("usable", "fetched_at", "body")).alias("_b"))
                 .select(*landing.PAGE_KEY, "_b.*"))
@@ -110,15 +110,17 @@ def process_batch(batch: DataFrame, batch_id: int, store: TableStore, load: bool
        shared storage), and count them by status for the page state.
     3. With ``load``: replace the changed pages' records in the occurrence
        state, recompute the winner of every code they touch, and rewrite
-       those codes in postings and providers (a code left with no occurrence
-       returns to its row in version 0).
+       the codes whose winner changed in postings and providers (a code left
+       with no occurrence returns to its row in version 0; a code whose
+       winner is unchanged keeps its row and load time).
     """
     spark = batch.sparkSession
     configure(spark)
     version = int(batch_id) + 1
-    if store.is_committed(version):
+    committed = store.versions()
+    if version in committed:
         return
-    previous = store.latest_version()
+    previous = committed[-1]
     work = f"{store.root}/_work/v={version}"
     best = _write_and_read(best_landings(store.read("page_state", previous), batch), f"{work}/best")
     changed = best.where(F.col("ok").isNull() & F.col("usable"))
@@ -132,7 +134,7 @@ def process_batch(batch: DataFrame, batch_id: int, store: TableStore, load: bool
     if load:
         stamp = loaded_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         tables.update(_apply_occurrences(store, previous, changed.select(*landing.PAGE_KEY), staged, stamp, work))
-    store.publish(version, tables, note=f"micro-batch {batch_id}",
+    store.publish(version, tables, note=f"micro-batch {batch_id}", checked=True,
                   sort_within={"postings": ["codigo_vacante"], "providers": ["codigo_vacante"]})
 
 
@@ -146,15 +148,25 @@ def _apply_occurrences(store: TableStore, previous: int, changed_pages: DataFram
     affected = removed.select("codigo_vacante").unionByName(added.select("codigo_vacante")).distinct()
     won = merge.staged_winners(occurrences.join(affected, "codigo_vacante", "left_semi"))
     won = _write_and_read(won, f"{work}/winners")
+    seq_type = "struct<run_id:bigint,page:int,pos:int,fetched_at:timestamp>"
+    previous_postings = store.read("postings", previous)
+    if merge.SEQ not in previous_postings.columns:
+        previous_postings = previous_postings.withColumn(merge.SEQ, F.lit(None).cast(seq_type))
+    # Codes whose winning occurrence is unchanged keep their stored row (and load time).
+    unchanged = (won.select("codigo_vacante", merge.SEQ)
+                 .join(previous_postings.select("codigo_vacante", F.col(merge.SEQ).alias("_stored_seq")),
+                       "codigo_vacante")
+                 .where(F.col(merge.SEQ) == F.col("_stored_seq")).select("codigo_vacante"))
+    changed = won.join(unchanged, "codigo_vacante", "left_anti")
     orphaned = affected.join(won.select("codigo_vacante"), "codigo_vacante", "left_anti")
+    rewritten = changed.select("codigo_vacante").unionByName(orphaned)
     base_postings, base_providers = store.read("postings", 0), store.read("providers", 0)
-    seq_type = "struct<run_id:bigint,page:int,pos:int,fetched_at:timestamp>"
     reverted = (base_postings.join(orphaned, "codigo_vacante", "left_semi")
                 .withColumn(merge.SEQ, F.lit(None).cast(seq_type)))
-    postings = merge.upsert_postings(store.read("postings", previous).join(affected, "codigo_vacante", "left_anti"),
-                                     won, loaded_at, keep_seq=True)
+    postings = merge.upsert_postings(previous_postings.join(rewritten, "codigo_vacante", "left_anti"),
+                                     changed, loaded_at, keep_seq=True)
     providers = (merge.replace_providers(store.read("providers", previous)
-                                         .join(affected, "codigo_vacante", "left_anti"), won)
+                                         .join(rewritten, "codigo_vacante", "left_anti"), changed)
                  .unionByName(base_providers.join(orphaned, "codigo_vacante", "left_semi")
                               .select(*PROVIDER_COLUMNS)))
     return {
