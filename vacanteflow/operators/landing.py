@@ -17,15 +17,21 @@ from vacanteflow.functions import json as J
 PAGE_KEY = ["run_id", "page"]
 
 
-def by_page(feed: DataFrame) -> DataFrame:
-    """Hash-partition landings by page key.
-
-    The choice of a landing per page shuffles the bodies by page anyway;
-    doing that shuffle first lets the JSON parse run in parallel over the
-    shuffle partitions however the landed files are laid out (a single large
-    file would otherwise be parsed by one task), and the grouping by page
-    that follows reuses this partitioning without another exchange.
+def spread_for_parse(feed: DataFrame) -> DataFrame:
+    """Give the JSON parse enough parallel tasks when the landed files are few.
+
+    With as many input partitions as cores (the normal case for a large
+    landing folder) the landings are left where they are: each task parses
+    its split and keeps one candidate per page, so replays of a page are
+    combined before the shuffle and even a page landed a great many times
+    sends at most one row per task. When the input has fewer partitions than
+    cores (a small landing, say one file), landings are first hash-partitioned
+    by page: the parse then runs on every core, and the grouping by page that
+    follows reuses this partitioning without a second exchange.
     """
+    cores = feed.sparkSession.sparkContext.defaultParallelism
+    if feed.rdd.getNumPartitions() >= cores:
+        return feed
     return feed.repartition(*PAGE_KEY)
 
 
@@ -60,7 +66,7 @@ def chosen_landings(feed: DataFrame) -> DataFrame:
     usability after the aggregate keeps the body parse in one projection
     (a pushed-down filter would parse it once per reference).
     """
-    facts = with_parsed_body(by_page(feed.select(*PAGE_KEY, "fetched_at", "body")))
+    facts = with_parsed_body(spread_for_parse(feed.select(*PAGE_KEY, "fetched_at", "body")))
     best = (facts.groupBy(*PAGE_KEY)
             .agg(F.max(F.struct("usable", "fetched_at", "body")).alias("_best")))
     return best.where(F.col("_best.usable")).select(*PAGE_KEY, "_best.fetched_at", "_best.body")
@@ -86,7 +92,7 @@ def explode_records(feed: DataFrame) -> DataFrame:
 
 def page_landing_status(feed: DataFrame) -> DataFrame:
     """One row per landed page: landings, attempts, usable, records of the chosen landing, last landing."""
-    facts = with_parsed_body(by_page(feed.select(*PAGE_KEY, "attempts", "fetched_at", "body")))
+    facts = with_parsed_body(spread_for_parse(feed.select(*PAGE_KEY, "attempts", "fetched_at", "body")))
     rank = F.struct(F.col("usable"), F.col("fetched_at"), F.col("body"), F.col("records"))
     return (facts.groupBy(*PAGE_KEY)
             .agg(F.count(F.lit(1)).alias("landings"),

@@ -68,8 +68,8 @@ def winners(records: DataFrame) -> DataFrame:
 
 def latest_per_key(records: DataFrame) -> DataFrame:
     """For each code with a loadable occurrence, the (run_id, page, pos) of the winning one."""
-    staged = stage_records(records).where(F.col("status").isin("ok", "partial"))
-    best = staged.groupBy("codigo_vacante").agg(F.max(F.struct(*RECORD_KEY)).alias("_w"))
+    loadable = classify(records).where(F.col("status").isin("ok", "partial"))
+    best = loadable.groupBy("codigo_vacante").agg(F.max(F.struct(*RECORD_KEY)).alias("_w"))
     return best.select("codigo_vacante", "_w.*")
 
 

@@ -80,7 +80,7 @@ def best_landings(state: DataFrame, batch: DataFrame) -> DataFrame:
     landing is not counted again. New best landings keep their body for
     exploding.
     """
-    facts = landing.with_parsed_body(landing.by_page(batch.select(*landing.PAGE_KEY, "fetched_at", "body")))
+    facts = landing.with_parsed_body(landing.spread_for_parse(batch.select(*landing.PAGE_KEY, "fetched_at", "body")))
     in_batch = (facts.groupBy(*landing.PAGE_KEY)
                 .agg(F.max(F.struct("usable", "fetched_at", "body")).alias("_b"))
                 .select(*landing.PAGE_KEY, "_b.*"))
@@ -144,7 +144,6 @@ def _apply_occurrences(store: TableStore, previous: int, changed_pages: DataFram
     added = staged.where(F.col("status").isin("ok", "partial")).select(*OCCURRENCE_COLUMNS)
     removed = old.join(changed_pages, landing.PAGE_KEY, "left_semi")
     occurrences = old.join(changed_pages, landing.PAGE_KEY, "left_anti").unionByName(added)
-    occurrences = _write_and_read(occurrences, f"{work}/occurrences")
     affected = removed.select("codigo_vacante").unionByName(added.select("codigo_vacante")).distinct()
     won = merge.staged_winners(occurrences.join(affected, "codigo_vacante", "left_semi"))
     won = _write_and_read(won, f"{work}/winners")
