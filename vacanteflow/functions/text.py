@@ -6,6 +6,7 @@ import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,3 +60,8 @@ def fold_text(value: str | None) -> str | None:
 def fold_key(values: pd.Series) -> pd.Series:
     """Vectorised ``fold_text``; meant for distinct values after an aggregation."""
     return values.map(fold_text, na_action="ignore")
+
+
+# Tasks run code from this module; ship it with each task by value so executors
+# do not need the package installed to run it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -24,9 +24,11 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
+import sys
 import time
 import urllib.request
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -124,3 +126,8 @@ def fetch_pages(spark: SparkSession, url: str, run_id: int, pages: str, **option
 def land_pages(pages: DataFrame, landing_dir: str) -> None:
     """Append fetched pages to the landing folder that the loads and the stream read."""
     pages.write.mode("append").parquet(landing_dir)
+
+
+# Tasks run code from this module; ship it with each task by value so executors
+# do not need the package installed to run it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
