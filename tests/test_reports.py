@@ -169,3 +169,16 @@ def test_sector_gap_mean_rounds_half_away_from_zero(spark):
     got = {r.sector_economico: r.experiencia_promedio
            for r in reports.sector_gap(spark.createDataFrame(rows, POSTINGS)).collect()}
     assert got == {"S": 0.3, "T": None, "N": -0.3}
+
+
+def test_collated_grouping_is_opt_in(spark):
+    import datetime as dt
+    from vacanteflow.operators import reports
+    from vacanteflow.schemas import POSTINGS
+    deps = ["Bogotá", "BOGOTA", "bogota", "Cali", None]
+    rows = [(f"C{i}", None, None, None, None, d, None, None, None, None, None, 0, 0, 0, 0, None, None, None,
+             dt.datetime(2024, 7, 1)) for i, d in enumerate(deps)]
+    df = spark.createDataFrame(rows, POSTINGS)
+    assert len(reports.by_department(df).collect()) == 4
+    got = [tuple(r) for r in reports.by_department(df, collation="UNICODE_CI_AI").collect()]
+    assert got == [("BOGOTA", 3), ("Cali", 1)]

@@ -26,11 +26,23 @@ def _sum_long(col: str) -> Column:
     return F.sum(F.col(col).cast("bigint"))
 
 
-def count_by(df: DataFrame, key: str, top: int | None = None, keep_null: bool = False) -> DataFrame:
-    """Postings per value of ``key``, largest first, ties by key ascending (NULL first)."""
+def count_by(df: DataFrame, key: str, top: int | None = None, keep_null: bool = False,
+             collation: str | None = None) -> DataFrame:
+    """Postings per value of ``key``, largest first, ties by key ascending (NULL first).
+
+    Values group by their bytes. With ``collation`` (for example
+    ``"UNICODE_CI_AI"``, case- and accent-insensitive) values equal under that
+    collation form one group, labelled with its smallest spelling in binary
+    order. Collated grouping cannot use filter pushdown on the key, so it is
+    opt-in.
+    """
     source = df if keep_null else df.where(F.col(key).isNotNull())
-    out = (source.groupBy(key).agg(_count_rows().alias("total"))
-           .orderBy(F.desc("total"), F.col(key).asc_nulls_first()))
+    if collation:
+        grouped = (source.groupBy(F.collate(F.col(key), collation).alias("_group"))
+                   .agg(F.min(key).alias(key), _count_rows().alias("total")).select(key, "total"))
+    else:
+        grouped = source.groupBy(key).agg(_count_rows().alias("total"))
+    out = grouped.orderBy(F.desc("total"), F.col(key).asc_nulls_first())
     return out.limit(top) if top is not None else out
 
 
@@ -48,25 +60,25 @@ def summary(postings: DataFrame) -> DataFrame:
     )
 
 
-def by_department(postings: DataFrame) -> DataFrame:
-    return count_by(postings, "departamento")
+def by_department(postings: DataFrame, collation: str | None = None) -> DataFrame:
+    return count_by(postings, "departamento", collation=collation)
 
 
-def by_salary(postings: DataFrame) -> DataFrame:
+def by_salary(postings: DataFrame, collation: str | None = None) -> DataFrame:
     """Postings per salary band; the negotiable band is a band like any other."""
-    return count_by(postings, "rango_salarial")
+    return count_by(postings, "rango_salarial", collation=collation)
 
 
-def by_education(postings: DataFrame) -> DataFrame:
-    return count_by(postings, "nivel_estudios")
+def by_education(postings: DataFrame, collation: str | None = None) -> DataFrame:
+    return count_by(postings, "nivel_estudios", collation=collation)
 
 
-def top_sectors(postings: DataFrame, top: int = 15) -> DataFrame:
-    return count_by(postings, "sector_economico", top=top)
+def top_sectors(postings: DataFrame, top: int = 15, collation: str | None = None) -> DataFrame:
+    return count_by(postings, "sector_economico", top=top, collation=collation)
 
 
-def by_contract(postings: DataFrame) -> DataFrame:
-    return count_by(postings, "tipo_contrato")
+def by_contract(postings: DataFrame, collation: str | None = None) -> DataFrame:
+    return count_by(postings, "tipo_contrato", collation=collation)
 
 
 LISTING_FILTERS = ("departamento", "nivel_estudios", "tipo_contrato", "rango_salarial")
