@@ -78,7 +78,9 @@ def best_landings(state: DataFrame, batch: DataFrame) -> DataFrame:
     stored state by (usable, fetched_at, body prefix, body digest). On an
     exact tie the stored entry, which already has counts, wins, so a replayed
     landing is not counted again. New best landings keep their body for
-    exploding.
+    exploding. Only pages the batch touches are merged (a semi-join driven by
+    the batch's pages, which adaptive execution can broadcast); the rest of
+    the state passes through without a shuffle.
     """
     facts = landing.with_parsed_body(landing.spread_for_parse(batch.select(*landing.PAGE_KEY, "fetched_at", "body")))
     in_batch = (facts.groupBy(*landing.PAGE_KEY)
@@ -89,10 +91,13 @@ def best_landings(state: DataFrame, batch: DataFrame) -> DataFrame:
         F.substring("body", 1, BODY_KEY_CHARS).alias("body_key"),
         F.when(F.col("body").isNotNull(), F.sha2("body", 256)).alias("body_digest"),
         *[F.lit(None).cast("bigint").alias(s) for s in metrics.STATUSES], "body")
+    touched = in_batch.select(*landing.PAGE_KEY)
     stored = state.select(*PAGE_STATE_COLUMNS, F.lit(None).cast("string").alias("body"))
     ranked = F.struct("usable", "fetched_at", "body_key", "body_digest", *metrics.STATUSES, "body")
-    return (stored.unionByName(incoming).groupBy(*landing.PAGE_KEY)
-            .agg(F.max(ranked).alias("_b")).select(*landing.PAGE_KEY, "_b.*"))
+    merged = (stored.join(touched, landing.PAGE_KEY, "left_semi").unionByName(incoming)
+              .groupBy(*landing.PAGE_KEY).agg(F.max(ranked).alias("_b")).select(*landing.PAGE_KEY, "_b.*"))
+    untouched = stored.join(touched, landing.PAGE_KEY, "left_anti")
+    return untouched.unionByName(merged)
 
 
 def _write_and_read(df: DataFrame, path: str) -> DataFrame:
