@@ -136,3 +136,18 @@ def test_load_totals(case):
                      c["ok"] + c["skipped"], c["rejected"] + c["partial"] + failed)
     got = {x.run_id: tuple(x)[1:] for x in metrics.load_totals(feed).collect()}
     assert got == want
+
+
+def test_load_page_metrics_match_standalone(case, spark):
+    import tempfile
+    from vacanteflow.plans import load
+    loc, rows, feed = case
+    out = load.load_batch(spark, feed, read_table(spark, loc, "postings"), read_table(spark, loc, "providers"),
+                          tempfile.mkdtemp(prefix="load-metrics-"), "2024-08-01 00:00:00")
+    got = sorted(tuple(r) for r in out["load_metrics"].collect())
+    want = sorted(tuple(r) for r in metrics.load_metrics(feed).collect())
+    assert got == want
+    quarantined = {(r.run_id, r.page, r.pos, r.status) for r in out["quarantine"].collect()}
+    expected = {(run, page, pos, O.classify(rec)[1]) for run, page, pos, rec in O.records(rows)
+                if O.classify(rec)[1] != "ok"}
+    assert quarantined == expected

@@ -56,8 +56,8 @@ def usable_landings(feed: DataFrame) -> DataFrame:
     return with_parsed_body(feed).where(F.col("usable")).select(*feed.columns)
 
 
-def chosen_landings(feed: DataFrame) -> DataFrame:
-    """The chosen landing of every page that has a usable one: (run_id, page, fetched_at, body).
+def page_choice(feed: DataFrame) -> DataFrame:
+    """Best landing of every landed page: (run_id, page, usable, fetched_at, body).
 
     One aggregation keyed by page over (usable, fetched_at, body): the maximum
     is a usable landing whenever the page has one. ``max`` keeps a single
@@ -69,15 +69,28 @@ def chosen_landings(feed: DataFrame) -> DataFrame:
     facts = with_parsed_body(spread_for_parse(feed.select(*PAGE_KEY, "fetched_at", "body")))
     best = (facts.groupBy(*PAGE_KEY)
             .agg(F.max(F.struct("usable", "fetched_at", "body")).alias("_best")))
-    return best.where(F.col("_best.usable")).select(*PAGE_KEY, "_best.fetched_at", "_best.body")
+    return best.select(*PAGE_KEY, "_best.usable", "_best.fetched_at", "_best.body")
+
+
+def chosen_landings(feed: DataFrame) -> DataFrame:
+    """The chosen landing of every page that has a usable one: (run_id, page, fetched_at, body)."""
+    return page_choice(feed).where(F.col("usable")).drop("usable")
+
 
+def records_of_pages(pages: DataFrame, keep_pages: bool = False) -> DataFrame:
+    """Explode the ``resultados`` of chosen pages: run_id, page, pos, fetched_at, rec (Variant).
 
-def records_of_pages(pages: DataFrame) -> DataFrame:
-    """Explode the ``resultados`` of chosen pages: run_id, page, pos, fetched_at, rec (Variant)."""
-    parsed = pages.select(*PAGE_KEY, "fetched_at", F.try_parse_json("body").alias("_doc"))
+    With ``keep_pages`` every page of ``pages`` (from ``page_choice``) also
+    yields one row with NULL ``pos`` and ``rec`` when it has no records or no
+    usable landing, and its ``usable`` flag is kept, so page-level counts can
+    be taken from the records alone.
+    """
+    extra = ["usable"] if keep_pages else []
+    parsed = pages.select(*PAGE_KEY, *extra, "fetched_at", F.try_parse_json("body").alias("_doc"))
     arr = J.as_array(J.get(F.col("_doc"), "resultados"))
-    return (parsed.select(*PAGE_KEY, "fetched_at", F.posexplode(arr).alias("pos", "rec"))
-            .select(*PAGE_KEY, F.col("pos").cast("int").alias("pos"), "fetched_at", "rec"))
+    explode = F.posexplode_outer(arr) if keep_pages else F.posexplode(arr)
+    return (parsed.select(*PAGE_KEY, *extra, "fetched_at", explode.alias("pos", "rec"))
+            .select(*PAGE_KEY, F.col("pos").cast("int").alias("pos"), *extra, "fetched_at", "rec"))
 
 
 def raw_records(feed: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Steps, all as Spark jobs:
 
-1. choose one landing per page and explode its records;
+1. choose one landing per page and explode its records (a page without
+   records keeps one marker row, so page counters need no second pass);
 2. classify and type every record once, and write that staged table
    (it cuts the lineage: the bodies are parsed once even if a task is retried
    after losing an executor);
@@ -43,15 +44,13 @@ def load_batch(spark: SparkSession, feed: DataFrame, postings: DataFrame, provid
     Returns postings (with ``_seq``), providers, load_metrics, quarantine and
     winners (the codes this load wrote).
     """
-    records = landing.raw_records(feed)
+    records = landing.records_of_pages(landing.page_choice(feed), keep_pages=True)
     staged = _write_and_read(merge.stage_records(records), f"{work_dir}/staged")
     won = merge.effective_winners(postings, merge.staged_winners(staged))
     won = _write_and_read(won, f"{work_dir}/winners")
-    pages = landing.page_landing_status(feed).select(*landing.PAGE_KEY, "usable")
-    counts = metrics.page_status_counts(staged)
-    page_metrics = pages.join(counts, landing.PAGE_KEY, "left").select(
-        *landing.PAGE_KEY, (~F.col("usable")).alias("failed"),
-        *[F.coalesce(F.col(s), F.lit(0)).cast("bigint").alias(s) for s in metrics.STATUSES])
+    page_metrics = staged.groupBy(*landing.PAGE_KEY).agg(
+        (~F.bool_or("usable")).alias("failed"),
+        *[F.count_if(F.col("status") == s).alias(s) for s in metrics.STATUSES])
     quarantine = staged.where(F.col("status") != "ok").select(*STAGED_SORT, "status", "reason", "record")
     return {
         "postings": merge.upsert_postings(postings, won, loaded_at, keep_seq=True),
