@@ -151,3 +151,18 @@ def test_load_page_metrics_match_standalone(case, spark):
     expected = {(run, page, pos, O.classify(rec)[1]) for run, page, pos, rec in O.records(rows)
                 if O.classify(rec)[1] != "ok"}
     assert quarantined == expected
+
+
+def test_records_per_run(case):
+    loc, rows, feed = case
+    runs = {r["run_id"] for r in rows}
+    chosen = O.chosen_pages(rows)
+    want = {}
+    for run in runs:
+        recs = [rec for (r, _), doc in chosen.items() if r == run for rec in doc.get("resultados", [])]
+        codes = Counter(O.text(O.get(rec, "CODIGO_VACANTE")) for rec in recs
+                        if isinstance(rec, dict) and not O.falsy(O.get(rec, "CODIGO_VACANTE")))
+        want[run] = (sum(1 for (r, _) in chosen if r == run), len(recs),
+                     sum(isinstance(rec, dict) for rec in recs), len(codes), sum(1 for n in codes.values() if n > 1))
+    got = {r.run_id: tuple(r)[1:] for r in metrics.records_per_run(feed).collect()}
+    assert got == want

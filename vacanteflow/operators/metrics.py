@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vacanteflow.operators.landing import PAGE_KEY, page_landing_status, raw_records
+from vacanteflow.operators.landing import PAGE_KEY, page_choice, records_of_pages
 from vacanteflow.operators.records import classify, drop_keyless
 
 STATUSES = ("ok", "partial", "rejected", "skipped")
@@ -17,17 +17,22 @@ def page_status_counts(classified: DataFrame) -> DataFrame:
         *[F.count_if(F.col("status") == s).alias(s) for s in STATUSES])
 
 
-def load_metrics(feed: DataFrame, records: DataFrame | None = None) -> DataFrame:
+def page_records(feed: DataFrame) -> DataFrame:
+    """Records of every landed page's chosen landing, plus one marker row (NULL ``pos``) for a
+    page without records, each with the page's ``usable`` flag: one pass over the bodies."""
+    return records_of_pages(page_choice(feed), keep_pages=True)
+
+
+def load_metrics(feed: DataFrame) -> DataFrame:
     """One row per landed page: failed (no usable landing) and record counts by status.
 
     Every element of the chosen landing counts, so a key repeated on a page counts each time.
     """
-    records = raw_records(feed) if records is None else records
-    pages = page_landing_status(feed).select(*PAGE_KEY, "usable")
-    counts = page_status_counts(classify(records))
-    joined = pages.join(counts, PAGE_KEY, "left")
-    return joined.select(*PAGE_KEY, (~F.col("usable")).alias("failed"),
-                         *[F.coalesce(F.col(s), F.lit(0)).cast("bigint").alias(s) for s in STATUSES])
+    classified = classify(page_records(feed))
+    is_record = F.col("pos").isNotNull()
+    return (classified.groupBy(*PAGE_KEY)
+            .agg((~F.bool_or("usable")).alias("failed"),
+                 *[F.count_if(is_record & (F.col("status") == s)).alias(s) for s in STATUSES]))
 
 
 def totals_from_metrics(metrics: DataFrame) -> DataFrame:
@@ -44,21 +49,24 @@ def totals_from_metrics(metrics: DataFrame) -> DataFrame:
                       (F.col("rejected") + F.col("partial") + F.col("failed_pages")).alias("errores"))
 
 
-def load_totals(feed: DataFrame, records: DataFrame | None = None) -> DataFrame:
-    return totals_from_metrics(load_metrics(feed, records))
+def load_totals(feed: DataFrame) -> DataFrame:
+    return totals_from_metrics(load_metrics(feed))
 
 
-def records_per_run(feed: DataFrame, records: DataFrame | None = None) -> DataFrame:
+def records_per_run(feed: DataFrame) -> DataFrame:
     """Per run: usable pages, records, object records, distinct codes and codes seen more than once."""
-    records = raw_records(feed) if records is None else records
-    pages = page_landing_status(feed).groupBy("run_id").agg(F.count_if("usable").alias("pages"))
-    recs = records.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_if(F.try_variant_get("rec", "$", "struct<>").isNotNull()).alias("object_records"))
-    per_code = drop_keyless(records).groupBy("run_id", "codigo_vacante").agg(F.count(F.lit(1)).alias("n"))
+    recs = page_records(feed)
+    is_record = F.col("pos").isNotNull()
+    pages = recs.groupBy(*PAGE_KEY).agg(F.bool_or("usable").alias("usable")) \
+        .groupBy("run_id").agg(F.count_if("usable").alias("pages"))
+    counts = recs.groupBy("run_id").agg(
+        F.count_if(is_record).alias("records"),
+        F.count_if(is_record & F.try_variant_get("rec", "$", "struct<>").isNotNull()).alias("object_records"))
+    per_code = drop_keyless(recs.where(is_record)).groupBy("run_id", "codigo_vacante") \
+        .agg(F.count(F.lit(1)).alias("n"))
     codes = per_code.groupBy("run_id").agg(F.count(F.lit(1)).alias("distinct_codes"),
                                            F.count_if(F.col("n") > 1).alias("repeated_codes"))
-    out = pages.join(recs, "run_id", "left").join(codes, "run_id", "left")
+    out = pages.join(counts, "run_id", "left").join(codes, "run_id", "left")
     return out.select("run_id", "pages", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                                            for c in ("records", "object_records", "distinct_codes",
                                                      "repeated_codes")])
