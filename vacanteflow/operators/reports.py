@@ -342,3 +342,13 @@ def inclusion_bundle(postings: DataFrame) -> DataFrame:
     tel = _report_array(telework_by_sector(postings), "sector_economico", "teletrabajo_por_sector")
     edu = _report_array(disability_by_education(postings), "nivel_estudios", "discapacidad_por_estudios")
     return totals.join(dep, "_one").join(tel, "_one").join(edu, "_one").drop("_one")
+
+
+def report_json(report: DataFrame) -> DataFrame:
+    """Each row of a report as one JSON document (``json``), NULL fields written out as null.
+
+    Used to serve the one-row documents (``inclusion_bundle``,
+    ``listing_envelope``) or any report row by row.
+    """
+    return report.select(F.to_json(F.struct(*[F.col(c) for c in report.columns]),
+                                   {"ignoreNullFields": "false"}).alias("json"))
