@@ -166,3 +166,13 @@ def test_records_per_run(case):
                      sum(isinstance(rec, dict) for rec in recs), len(codes), sum(1 for n in codes.values() if n > 1))
     got = {r.run_id: tuple(r)[1:] for r in metrics.records_per_run(feed).collect()}
     assert got == want
+
+
+def test_pending_pages(case, spark):
+    loc, rows, feed = case
+    run = max(r["run_id"] for r in rows)
+    last = max(r["page"] for r in rows) + 2
+    usable_pages = {p for (r, p) in O.chosen_pages(rows) if r == run}
+    want = [(run, p) for p in range(1, last + 1) if p not in usable_pages]
+    got = sorted(tuple(r) for r in landing.pending_pages(spark, feed, run, last).collect())
+    assert got == want

@@ -52,10 +52,6 @@ def with_parsed_body(feed: DataFrame) -> DataFrame:
             )
 
 
-def usable_landings(feed: DataFrame) -> DataFrame:
-    return with_parsed_body(feed).where(F.col("usable")).select(*feed.columns)
-
-
 def page_choice(feed: DataFrame) -> DataFrame:
     """Best landing of every landed page: (run_id, page, usable, fetched_at, body).
 
@@ -139,7 +135,7 @@ def duplicate_landings(feed: DataFrame) -> DataFrame:
 def pending_pages(spark, feed: DataFrame, run_id: int, last_page: int) -> DataFrame:
     """Pages 1..last_page of one run with no usable landing (never landed, or only failed)."""
     landed = feed.where((F.col("run_id") == F.lit(run_id)) & F.col("page").between(1, last_page))
-    done = usable_landings(landed.select("page", "body")).select("page").distinct()
+    done = page_choice(landed).where(F.col("usable")).select("page")
     wanted = spark.range(1, last_page + 1).select(F.col("id").cast("int").alias("page"))
     return (wanted.join(done, "page", "left_anti")
             .select(F.lit(run_id).cast("bigint").alias("run_id"), "page"))

@@ -164,13 +164,6 @@ def posting_values() -> list[Column]:
     return [typed[c].alias(c) for c in POSTING_VALUE_COLUMNS]
 
 
-def loadable_records(records: DataFrame) -> DataFrame:
-    """Records that load (ok or partial): key, status, typed values and walked provider list."""
-    classified = classify(records).where(F.col("status").isin(*LOADABLE))
-    return classified.select(*RECORD_KEY, "codigo_vacante", "status", *posting_values(),
-                             walked_providers_column().alias("providers"))
-
-
 def explode_providers(records: DataFrame) -> DataFrame:
     """One row per walked provider element of every loadable record (duplicates and NULL names kept)."""
     classified = classify(records).where(F.col("status").isin(*LOADABLE))
