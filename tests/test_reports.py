@@ -27,6 +27,7 @@ CASES = [
     (jobs.provider_stats, q.PROVIDER_REACH),
     (jobs.provider_department_matrix, q.PROVIDER_DEPARTMENT_POSTINGS),
     (jobs.department_dashboard, q.DEPARTMENT_DASHBOARD),
+    (jobs.expiry_by_department_latest_landing, q.EXPIRY_BY_DEPARTMENT_AS_OF_LATEST_LANDING),
 ]
 
 

@@ -165,6 +165,22 @@ def daily_trend(postings: DataFrame, as_of=None, days: int = 60) -> DataFrame:
             .select(F.date_format("fecha_publicacion", "yyyy-MM-dd").alias("fecha"), "total", "plazas"))
 
 
+def expiry_by_department(postings: DataFrame, as_of=None) -> DataFrame:
+    """Per department (NULL included): postings, and how many are expired, current or undated on ``as_of``.
+
+    Postings are never deleted, so every other report counts expired ones
+    too; this shows how many of them there are, and where.
+    """
+    day = _as_date(as_of)
+    expiry = F.col("fecha_vencimiento")
+    return (postings.groupBy("departamento")
+            .agg(_count_rows().alias("total"),
+                 F.count_if(expiry < day).alias("vencidas"),
+                 F.count_if(expiry >= day).alias("vigentes"),
+                 F.count_if(expiry.isNull()).alias("sin_vencimiento"))
+            .orderBy(F.desc("total"), F.col("departamento").asc_nulls_first()))
+
+
 def top_municipalities(postings: DataFrame, top: int = 30) -> DataFrame:
     """Top (municipality, department) pairs; namesakes in other departments stay apart."""
     return (postings.where(F.col("municipio").isNotNull())

@@ -150,3 +150,12 @@ SELECT codigo_vacante, 'meses_negativos' FROM postings WHERE meses_experiencia_c
 UNION ALL
 SELECT codigo_vacante, 'vence_antes_de_publicar' FROM postings WHERE fecha_vencimiento < fecha_publicacion
 """
+
+EXPIRY_BY_DEPARTMENT_AS_OF_LATEST_LANDING = """
+WITH d AS (SELECT CAST(max(fetched_at) AT TIME ZONE 'UTC' AS DATE) AS as_of FROM feed_pages)
+SELECT departamento, count(*) AS total,
+       count(*) FILTER (WHERE fecha_vencimiento < as_of) AS vencidas,
+       count(*) FILTER (WHERE fecha_vencimiento >= as_of) AS vigentes,
+       count(*) FILTER (WHERE fecha_vencimiento IS NULL) AS sin_vencimiento
+FROM postings, d GROUP BY departamento ORDER BY total DESC, departamento NULLS FIRST
+"""

@@ -77,6 +77,11 @@ def daily_trend_latest_landing(spark: SparkSession, location: str) -> DataFrame:
     return reports.daily_trend(_postings(spark, location), as_of=latest_landing_date(spark, location))
 
 
+def expiry_by_department_latest_landing(spark: SparkSession, location: str) -> DataFrame:
+    """Expiry status per department as of the day of the latest feed landing."""
+    return reports.expiry_by_department(_postings(spark, location), as_of=latest_landing_date(spark, location))
+
+
 def top_municipalities(spark: SparkSession, location: str) -> DataFrame:
     return reports.top_municipalities(_postings(spark, location))
 
