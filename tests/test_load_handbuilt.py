@@ -86,3 +86,22 @@ def test_backfilled_page_does_not_overwrite_later_record(spark):
     assert after == before
     assert {r.nombre_prestador for r in stream.current_providers(store).collect() if r.codigo_vacante == "B"} == set()
     assert stream.load_totals(store).first().failed_pages == 0
+
+
+def test_loading_the_same_pages_twice_changes_nothing(spark):
+    from tests.conftest import data_dir
+    from vacanteflow.sources.tables import read_table
+    from vacanteflow.schemas import POSTING_COLUMNS
+    loc = data_dir("odd")
+    feed = read_table(spark, loc, "feed_pages")
+    store = TableStore(spark, tempfile.mkdtemp(prefix="twice-"))
+    load.full_load(spark, feed, read_table(spark, loc, "postings"), read_table(spark, loc, "providers"), store,
+                   version=1, loaded_at="2024-08-01 00:00:00")
+    load.full_load(spark, feed, store.read("postings", 1), store.read("providers", 1), store,
+                   version=2, loaded_at="2024-08-02 00:00:00")
+    cols = [c for c in POSTING_COLUMNS if c != "fecha_carga"]
+    first = Counter(tuple(r) for r in load.published_postings(store, 1).select(*cols).collect())
+    second = Counter(tuple(r) for r in load.published_postings(store, 2).select(*cols).collect())
+    assert first == second
+    assert Counter(tuple(r) for r in load.published_providers(store, 1).collect()) == \
+        Counter(tuple(r) for r in load.published_providers(store, 2).collect())
