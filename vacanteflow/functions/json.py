@@ -91,9 +91,9 @@ def as_count(value: Column, t: Column | None = None) -> Column:
     outside the 32-bit range gives NULL.
     """
     t = json_type(value) if t is None else t
-    exact = F.try_variant_get(value, "$", "decimal(38,18)")
+    number = F.try_variant_get(value, "$", "double")
     return (F.when(t == "integer", F.try_variant_get(value, "$", "int"))
-            .when((t == "decimal") & (exact == F.floor(exact)), F.try_variant_get(value, "$", "int"))
+            .when((t == "decimal") & (number == F.floor(number)), F.try_variant_get(value, "$", "int"))
             .when(t == "string", int_from_text(_string(value))))
 
 
