@@ -53,3 +53,10 @@ def test_report_json_keeps_nulls(spark):
                         "discapacidad_por_estudios"}
     assert any(item["departamento"] is None for item in doc["discapacidad_por_departamento"]) or \
         all("departamento" in item for item in doc["discapacidad_por_departamento"])
+
+
+def test_winner_and_landing_choices_combine_map_side(spark):
+    from vacanteflow.operators import landing, merge
+    feed = read_table(spark, data_dir("sf0.01"), "feed_pages")
+    assert "partial_max" in plan_of(merge.latest_per_key(landing.raw_records(feed)))
+    assert "partial_max" in plan_of(landing.page_choice(feed))

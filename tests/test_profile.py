@@ -141,3 +141,14 @@ def test_approx_within_bounds(spark, sf):
             assert v in ms
             assert sum(1 for m in ms if m <= v) >= (q - 0.01) * n
             assert sum(1 for m in ms if m >= v) >= (1 - q - 0.01) * n
+
+
+def test_sector_repairs(feed_case):
+    rows, recs = feed_case
+    want = Counter()
+    for *_, rec in _objects(rows):
+        v = O.get(rec, "SECTOR_ECONOMICO")
+        if isinstance(v, str) and v != "" and O.sector(v) != v:
+            want[(v, O.sector(v))] += 1
+    got = {(r.original, r.reparado): r.records for r in profile.sector_repairs(recs).collect()}
+    assert got == dict(want)

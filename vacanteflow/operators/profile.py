@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacanteflow.functions import json as J
+from vacanteflow.functions.text import repair_latin1, strip_ws
 
 RECORD_ORDER = ["run_id", "page", "pos"]
 # Categorical fields profiled by default.
@@ -94,3 +95,18 @@ def sample_nested(records: DataFrame, n: int = 1, field: str = "DETALLES_PRESTAD
     detail = J.get(F.col("rec"), field)
     return (object_records(records).orderBy(*RECORD_ORDER).limit(n)
             .select(*RECORD_ORDER, F.to_json(detail).alias("detalles")))
+
+
+def sector_repairs(records: DataFrame) -> DataFrame:
+    """Audit of the sector repair: each raw sector text that the repair changes, its result and count.
+
+    Covers text decoded as Latin-1 instead of UTF-8 and text with surrounding
+    white space, over the raw object records of the chosen landings.
+    """
+    raw = J.get(F.col("rec"), "SECTOR_ECONOMICO")
+    text = F.when(J.json_type(raw) == "string", F.try_variant_get(raw, "$", "string"))
+    pairs = (object_records(records).select(text.alias("original")).where(F.col("original") != "")
+             .select("original", strip_ws(repair_latin1(F.col("original"))).alias("reparado"))
+             .where(F.col("original") != F.col("reparado")))
+    return (pairs.groupBy("original", "reparado").agg(F.count(F.lit(1)).alias("records"))
+            .orderBy(F.desc("records"), "original"))

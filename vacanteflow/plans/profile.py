@@ -30,6 +30,10 @@ def sample_nested(spark: SparkSession, location: str) -> DataFrame:
     return profile.sample_nested(_records(spark, location))
 
 
+def sector_repairs(spark: SparkSession, location: str) -> DataFrame:
+    return profile.sector_repairs(_records(spark, location))
+
+
 def approx_provider_reach(spark: SparkSession, location: str) -> DataFrame:
     return approx.approx_provider_reach(read_table(spark, location, "providers"))
 

@@ -64,6 +64,13 @@ def listing_page_top_department(spark: SparkSession, location: str) -> DataFrame
                                 departamento=_most_frequent(postings, "departamento"))
 
 
+def listing_envelope_top_department(spark: SparkSession, location: str) -> DataFrame:
+    """The listing document (total, page 2 of 20 rows) for the most frequent department."""
+    postings = _postings(spark, location)
+    return reports.listing_envelope(postings, page=2, limit=20,
+                                    departamento=_most_frequent(postings, "departamento"))
+
+
 def latest_landing_date(spark: SparkSession, location: str):
     """Calendar day (UTC) of the latest feed landing, or None without landings."""
     feed = read_table(spark, location, "feed_pages")
