@@ -176,3 +176,16 @@ def test_pending_pages(case, spark):
     want = [(run, p) for p in range(1, last + 1) if p not in usable_pages]
     got = sorted(tuple(r) for r in landing.pending_pages(spark, feed, run, last).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_landing_checks_match_sql(spark, sf):
+    from tests.oracle import assert_same, duck
+    from vacanteflow.operators import landing_sql
+    from vacanteflow.plans import feed as feed_jobs
+    loc = data_dir(sf)
+    con = duck(loc)
+    assert_same(feed_jobs.duplicate_landings(spark, loc), con, landing_sql.PAGES_LANDED_MORE_THAN_ONCE, ordered=False)
+    assert_same(feed_jobs.page_landing_status(spark, loc), con, landing_sql.PAGE_LANDING_STATUS, ordered=False)
+    assert_same(feed_jobs.pending_pages_latest_run(spark, loc), con, landing_sql.PENDING_PAGES_OF_LATEST_RUN,
+                ordered=False)
