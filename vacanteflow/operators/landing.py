@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacanteflow.functions import json as J
+from vacanteflow.session import configure
 
 PAGE_KEY = ["run_id", "page"]
 
@@ -41,6 +42,7 @@ def with_parsed_body(feed: DataFrame) -> DataFrame:
     The body is parsed once into a column and every test reads that column;
     a filter condition would otherwise parse it once per reference.
     """
+    configure(feed.sparkSession)
     doc = feed.select("*", F.try_parse_json("body").alias("_doc"))
     res = doc.select("*", J.get(F.col("_doc"), "resultados").alias("_res"))
     arr = res.select("*", J.as_array(F.col("_res")).alias("_arr"))
@@ -81,6 +83,7 @@ def records_of_pages(pages: DataFrame, keep_pages: bool = False) -> DataFrame:
     usable landing, and its ``usable`` flag is kept, so page-level counts can
     be taken from the records alone.
     """
+    configure(pages.sparkSession)
     extra = ["usable"] if keep_pages else []
     parsed = pages.select(*PAGE_KEY, *extra, "fetched_at", F.try_parse_json("body").alias("_doc"))
     arr = J.as_array(J.get(F.col("_doc"), "resultados"))
