@@ -114,3 +114,11 @@ def test_landing_usability(spark, body, usable, n):
     feed = spark.createDataFrame([(1, 1, body, 1, None, T0)], FEED_PAGES)
     row = landing.page_landing_status(feed).first()
     assert (row.usable, row.records) == (usable, n)
+
+
+def test_repeated_key_keeps_last_value(spark):
+    # Body made up for the test: a record that repeats its code key.
+    body = '{"resultados": [{"CODIGO_VACANTE": "A", "TELETRABAJO": 1, "CODIGO_VACANTE": "B"}]}'
+    feed = spark.createDataFrame([(1, 1, body, 1, None, T0)], FEED_PAGES)
+    got = [(r.codigo_vacante, r.status) for r in records.classify_records(landing.raw_records(feed)).collect()]
+    assert got == [("B", "ok")]
