@@ -189,3 +189,33 @@ def test_landing_checks_match_sql(spark, sf):
     assert_same(feed_jobs.page_landing_status(spark, loc), con, landing_sql.PAGE_LANDING_STATUS, ordered=False)
     assert_same(feed_jobs.pending_pages_latest_run(spark, loc), con, landing_sql.PENDING_PAGES_OF_LATEST_RUN,
                 ordered=False)
+
+
+def test_posting_version_counts(case):
+    loc, rows, feed = case
+    seen = {}
+    for run, page, pos, rec in O.records(rows):
+        if isinstance(rec, dict) and not O.falsy(O.get(rec, "CODIGO_VACANTE")):
+            seen.setdefault(O.text(O.get(rec, "CODIGO_VACANTE")), []).append(run)
+    want = {c: (len(r), len(set(r)), min(r), max(r)) for c, r in seen.items()}
+    got = {x.codigo_vacante: tuple(x)[1:] for x in merge.posting_version_counts(landing.raw_records(feed)).collect()}
+    assert got == want
+
+
+def test_posting_changes(case, spark):
+    loc, rows, feed = case
+    stored = {r["codigo_vacante"]: r for r in pq.read_table(f"{loc}/postings.parquet").to_pylist()}
+    won = merge.winners(landing.raw_records(feed))
+    new_values = {r.codigo_vacante: r.asDict() for r in won.collect()}
+    from vacanteflow.schemas import POSTING_VALUE_COLUMNS
+    want = {}
+    for code, row in new_values.items():
+        if code not in stored:
+            want[code] = "new"
+        else:
+            same = all(row[c] == stored[code][c] for c in POSTING_VALUE_COLUMNS)
+            want[code] = "unchanged" if same else "updated"
+    got = {r.codigo_vacante: r.change
+           for r in merge.posting_changes(read_table(spark, loc, "postings"), won).collect()}
+    assert got == want
+    assert set(want) == set(O.winners(rows))
