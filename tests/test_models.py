@@ -74,3 +74,19 @@ def test_sector_classifier(spark, sf):
     loc = data_dir(sf)
     preds = {r.codigo_vacante: r.prediccion for r in jobs.sector_classifier(spark, loc).collect()}
     _check_accuracy(_postings(loc), preds, "sector_economico", lambda v: v is not None and v.strip() != "", 3.0)
+
+
+def test_long_chain_needs_many_rounds(spark):
+    import datetime as dt
+    from vacanteflow.operators import clusters
+    from vacanteflow.schemas import POSTINGS, PROVIDERS
+    codes = [f"C{i:02d}" for i in range(12)]
+    # Made-up postings linked in a chain: C00-C01 share u0, C01-C02 share u1, and so on.
+    postings = spark.createDataFrame(
+        [(c, None, None, None, None, None, None, None, None, None, None, 0, 0, 0, 0, None, None, None,
+          dt.datetime(2024, 7, 1)) for c in codes + ["LONE"]], POSTINGS)
+    links = [(codes[i], "P", f"u{i}") for i in range(11)] + [(codes[i + 1], "P", f"u{i}") for i in range(11)]
+    links += [("ORPHAN", "P", "u3"), ("LONE", "P", "solo"), ("C05", "P", None)]
+    providers = spark.createDataFrame(links, PROVIDERS)
+    got = {r.codigo_vacante: (r.cluster, r.size) for r in clusters.repost_clusters(postings, providers).collect()}
+    assert got == {c: ("C00", 12) for c in codes}
