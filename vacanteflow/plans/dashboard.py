@@ -48,7 +48,7 @@ def dashboard_reports(postings: DataFrame, providers: DataFrame, as_of=None) ->
 
 
 def refresh(postings: DataFrame, providers: DataFrame, out_dir: str, as_of=None) -> DataFrame:
-    """Write every report below ``out_dir``; return (report, rows, path) per report."""
+    """Write every report into new folders below ``out_dir``; return (report, rows, path) per report."""
     spark = postings.sparkSession
     shared = postings.select(*REPORT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     pairs = providers.select("nombre_prestador", "codigo_vacante").persist(StorageLevel.MEMORY_AND_DISK)
@@ -56,7 +56,7 @@ def refresh(postings: DataFrame, providers: DataFrame, out_dir: str, as_of=None)
     try:
         for name, report in dashboard_reports(shared, pairs, as_of).items():
             path = f"{out_dir.rstrip('/')}/{name}"
-            report.coalesce(1).write.mode("overwrite").parquet(path)
+            report.coalesce(1).write.mode("errorifexists").parquet(path)
             written.append((name, spark.read.parquet(path).count(), path))
     finally:
         shared.unpersist()

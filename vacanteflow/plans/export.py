@@ -11,13 +11,13 @@ from vacanteflow.sources.tables import read_table
 
 
 def export_listing(postings: DataFrame, path: str, **filters) -> DataFrame:
-    """Write all matches, sorted like the listing (newest first), and return the written rows.
+    """Write all matches to the new folder ``path``, sorted like the listing, and return the written rows.
 
     A global sort range-partitions the matches, so files come out in listing
     order (part 0 first) and no task holds more than its range.
     """
     matches = reports.filter_listing(postings, **filters).select(*LISTING_COLUMNS)
-    matches.orderBy(*reports.listing_order()).write.mode("overwrite").parquet(path)
+    matches.orderBy(*reports.listing_order()).write.mode("errorifexists").parquet(path)
     return postings.sparkSession.read.parquet(path)
 
 

@@ -32,7 +32,8 @@ STAGED_SORT = ["run_id", "page", "pos"]
 
 
 def _write_and_read(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    """Write an intermediate table to a fresh folder and read it back (cuts the lineage)."""
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -40,7 +41,7 @@ def load_batch(spark: SparkSession, feed: DataFrame, postings: DataFrame, provid
                work_dir: str, loaded_at=None) -> dict[str, DataFrame]:
     """Compute the new tables for the landings in ``feed`` (not yet published).
 
-    ``work_dir`` is a folder on shared storage for the intermediate tables.
+    ``work_dir`` is a fresh folder on shared storage for the intermediate tables.
     Returns postings (with ``_seq``), providers, load_metrics, quarantine and
     winners (the codes this load wrote).
     """
@@ -69,8 +70,7 @@ def full_load(spark: SparkSession, feed: DataFrame, postings: DataFrame, provide
         version = 1 if latest is None else latest + 1
     if loaded_at is None:
         loaded_at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    work = f"{store.root}/_work/v={int(version)}"
-    tables = load_batch(spark, feed, postings, providers, work, loaded_at)
+    tables = load_batch(spark, feed, postings, providers, store.work_dir(version), loaded_at)
     tables.pop("winners")
     store.publish(version, tables, note="full load",
                   sort_within={"postings": ["codigo_vacante"], "providers": ["codigo_vacante"]})

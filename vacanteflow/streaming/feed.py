@@ -100,7 +100,8 @@ def best_landings(state: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def _write_and_read(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    """Write an intermediate table to a fresh folder and read it back (cuts the lineage)."""
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -125,7 +126,7 @@ def process_batch(batch: DataFrame, batch_id: int, store: TableStore, load: bool
     if version in committed:
         return
     previous = committed[-1]
-    work = f"{store.root}/_work/v={version}"
+    work = store.work_dir(version)
     best = _write_and_read(best_landings(store.read("page_state", previous), batch), f"{work}/best")
     changed = best.where(F.col("ok").isNull() & F.col("usable"))
     staged = _write_and_read(merge.stage_records(landing.records_of_pages(changed)), f"{work}/staged")
