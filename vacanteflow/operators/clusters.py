@@ -4,7 +4,10 @@ Connected components are found by min-label propagation over the bipartite
 graph of postings and URLs. Each round, every URL takes the smallest label of
 its postings and every posting the smallest label of its URLs; labels start as
 the posting's own code, so a component ends labelled with its smallest code.
-Each round is two joins and two map-side combined ``min`` aggregations, and the
+Each round then jumps pointers: a posting takes its label's own label, which
+is never larger and lies in the same component, so long chains settle in a
+number of rounds near the logarithm of their length instead of their length.
+Each round is three joins and two map-side combined ``min`` aggregations; the
 labels are checkpointed to the shared folder so lineage stays one round long
 and a lost executor costs at most one round. Rounds stop when no label moves.
 """
@@ -36,9 +39,15 @@ def connected_codes(links: DataFrame, max_rounds: int = 200) -> DataFrame:
     for _ in range(max_rounds):
         by_url = links.join(labels, "codigo_vacante").groupBy("url").agg(F.min("cluster").alias("_u"))
         offered = links.join(by_url, "url").groupBy("codigo_vacante").agg(F.min("_u").alias("_c"))
-        updated = (labels.join(offered, "codigo_vacante", "left")
-                   .select("codigo_vacante", F.least("cluster", F.coalesce("_c", "cluster")).alias("cluster"),
-                           (F.col("_c") < F.col("cluster")).alias("_moved"))
+        spread = (labels.join(offered, "codigo_vacante", "left")
+                  .select("codigo_vacante", F.col("cluster").alias("_old"),
+                          F.least("cluster", F.coalesce("_c", "cluster")).alias("cluster")))
+        parents = labels.select(F.col("codigo_vacante").alias("cluster"), F.col("cluster").alias("_p"))
+        updated = (spread.join(parents, "cluster", "left")
+                   .select("codigo_vacante", F.least("cluster", F.coalesce("_p", "cluster")).alias("cluster"),
+                           "_old")
+                   .withColumn("_moved", F.col("cluster") < F.col("_old"))
+                   .drop("_old")
                    .checkpoint())
         moved = updated.where(F.col("_moved")).limit(1).count()
         labels = updated.drop("_moved")
