@@ -32,14 +32,15 @@ def seq_of(run_id: Column, page: Column, pos: Column, fetched_at: Column) -> Col
     return F.struct(run_id.alias("run_id"), page.alias("page"), pos.alias("pos"), fetched_at.alias("fetched_at"))
 
 
-def staged_winners(staged: DataFrame) -> DataFrame:
+def staged_winners(staged: DataFrame, with_providers: bool = True) -> DataFrame:
     """Winning occurrence per code from staged records (see ``stage_records``).
 
-    Output: codigo_vacante, _seq, status, the 17 values and the walked providers.
+    Output: codigo_vacante, _seq, status, the 17 values and (unless
+    ``with_providers`` is false) the walked providers.
     """
     loadable = staged.where(F.col("status").isin("ok", "partial"))
-    payload = F.struct(F.col(SEQ), F.col("status"), *[F.col(c) for c in POSTING_VALUE_COLUMNS],
-                       F.col("providers"))
+    extra = [F.col("providers")] if with_providers else []
+    payload = F.struct(F.col(SEQ), F.col("status"), *[F.col(c) for c in POSTING_VALUE_COLUMNS], *extra)
     best = loadable.groupBy("codigo_vacante").agg(F.max(payload).alias("_w"))
     return best.select("codigo_vacante", "_w.*")
 
@@ -66,9 +67,9 @@ def stage_records(records: DataFrame) -> DataFrame:
         *posting_values(), F.when(loads, walked_providers_column()).alias("providers"))
 
 
-def winners(records: DataFrame) -> DataFrame:
+def winners(records: DataFrame, with_providers: bool = True) -> DataFrame:
     """Winning occurrence per code of raw records (see ``staged_winners``)."""
-    return staged_winners(stage_records(records))
+    return staged_winners(stage_records(records), with_providers)
 
 
 def latest_per_key(records: DataFrame) -> DataFrame:

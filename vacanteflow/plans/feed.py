@@ -68,7 +68,7 @@ def posting_version_counts(spark: SparkSession, location: str) -> DataFrame:
 
 def posting_changes(spark: SparkSession, location: str) -> DataFrame:
     postings = read_table(spark, location, "postings")
-    return merge.posting_changes(postings, merge.winners(_records(spark, location)))
+    return merge.posting_changes(postings, merge.winners(_records(spark, location), with_providers=False))
 
 
 def page_landing_status(spark: SparkSession, location: str) -> DataFrame:
