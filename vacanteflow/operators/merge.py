@@ -57,14 +57,17 @@ def stage_records(records: DataFrame) -> DataFrame:
     loads = F.col("status").isin("ok", "partial")
     # Page marker rows (no record, see records_of_pages(keep_pages=True)) get no status.
     marker = F.col("pos").isNull()
+    not_clean = ~loads | (F.col("status") == "partial")
     extra = [c for c in ("usable",) if c in records.columns]
     return classified.select(
         *RECORD_KEY, *extra,
         seq_of(F.col("run_id"), F.col("page"), F.col("pos"), F.col("fetched_at")).alias(SEQ),
-        "codigo_vacante", F.when(~marker, F.col("status")).alias("status"),
-        F.when(~marker, F.col("reason")).alias("reason"), F.when(~loads | (F.col("status") == "partial"),
-                                                      F.to_json("rec")).alias("record"),
-        *posting_values(), F.when(loads, walked_providers_column()).alias("providers"))
+        "codigo_vacante",
+        F.when(~marker, F.col("status")).alias("status"),
+        F.when(~marker, F.col("reason")).alias("reason"),
+        F.when(not_clean, F.to_json("rec")).alias("record"),
+        *posting_values(),
+        F.when(loads, walked_providers_column()).alias("providers"))
 
 
 def winners(records: DataFrame, with_providers: bool = True) -> DataFrame:
