@@ -41,3 +41,23 @@ def test_dashboard_refresh_writes_every_report(spark):
         rows, path = summary[name]
         assert Counter(tuple(r) for r in spark.read.parquet(path).collect()) == Counter(tuple(r) for r in df.collect())
         assert rows == df.count()
+
+
+def test_dashboard_refresh_after_each_stream_batch(spark):
+    import datetime as dt
+    import json as _json
+    from vacanteflow.schemas import FEED_PAGES, POSTINGS, PROVIDERS
+    from vacanteflow.sources.store import TableStore
+    from vacanteflow.streaming import feed as stream
+    work = tempfile.mkdtemp(prefix="dash-stream-")
+    store = TableStore(spark, os.path.join(work, "store"))
+    stream.init_store(store, spark.createDataFrame([], POSTINGS), spark.createDataFrame([], PROVIDERS))
+    # Pages made up for the test.
+    page = _json.dumps({"resultados": [{"CODIGO_VACANTE": "A", "DEPARTAMENTO": "Norte", "CANTIDAD_VACANTES": 2}]})
+    batch = spark.createDataFrame([(1, 1, page, 1, None, dt.datetime(2024, 5, 1))], FEED_PAGES)
+    out = os.path.join(work, "dashboard")
+    stream.process_batch(batch, 0, store, loaded_at="2024-06-01 00:00:00", dashboard_dir=out)
+    stream.process_batch(batch, 0, store, loaded_at="2024-06-01 00:00:00", dashboard_dir=out)
+    summary = {r.report: r.path for r in dashboard.refresh_store(store, out, 1).collect()}
+    assert [tuple(r) for r in spark.read.parquet(summary["by_department"]).collect()] == [("Norte", 1)]
+    assert len(glob.glob(os.path.join(out, "v=1", "*", "summary"))) == 1

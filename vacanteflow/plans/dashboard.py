@@ -8,12 +8,16 @@ what was written is returned.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacanteflow.operators import reports
+from vacanteflow.schemas import POSTING_COLUMNS, PROVIDER_COLUMNS
 from vacanteflow.session import scratch_path
+from vacanteflow.sources.store import TableStore
 from vacanteflow.sources.tables import read_table
 
 # Posting columns any report reads; the long description is not among them.
@@ -64,6 +68,30 @@ def refresh(postings: DataFrame, providers: DataFrame, out_dir: str, as_of=None)
     return spark.createDataFrame(written, "report string, rows bigint, path string")
 
 
+def refresh_store(store: TableStore, out_root: str, version: int | None = None, as_of=None) -> DataFrame:
+    """Refresh the dashboard from one committed store version into ``out_root/v=<version>``.
+
+    Call it after each load (the streaming load can do so after every
+    micro-batch). Serving reads the newest complete ``v=`` folder; a version
+    already refreshed is not written again.
+    """
+    version = store.latest_version() if version is None else int(version)
+    target = f"{out_root.rstrip('/')}/v={version}"
+    spark = store.spark
+    try:
+        done = spark.read.json(f"{target}/_summary")
+        return done.select("report", "rows", "path")
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+    attempt = uuid.uuid4().hex
+    out = refresh(store.read("postings", version).select(*POSTING_COLUMNS),
+                  store.read("providers", version).select(*PROVIDER_COLUMNS),
+                  f"{target}/{attempt}", as_of=as_of)
+    out.coalesce(1).write.mode("errorifexists").json(f"{target}/_summary")
+    return out
+
+
 def dashboard_refresh(spark: SparkSession, location: str) -> DataFrame:
     """Refresh the dashboard from the stored tables below ``location`` into the shared folder."""
     postings = read_table(spark, location, "postings")

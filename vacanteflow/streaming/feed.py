@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vacanteflow.operators import landing, merge, metrics
+from vacanteflow.plans.dashboard import refresh_store
 from vacanteflow.schemas import FEED_PAGES, POSTING_COLUMNS, POSTING_VALUE_COLUMNS, PROVIDER_COLUMNS
 from vacanteflow.session import configure
 from vacanteflow.sources.store import TableStore
@@ -106,7 +107,7 @@ def _write_and_read(df: DataFrame, path: str) -> DataFrame:
 
 
 def process_batch(batch: DataFrame, batch_id: int, store: TableStore, load: bool = True,
-                  count_pages: bool = True, loaded_at=None) -> None:
+                  count_pages: bool = True, loaded_at=None, dashboard_dir: str | None = None) -> None:
     """Publish version ``batch_id + 1`` of ``store`` for one micro-batch (idempotent).
 
     1. Merge the batch's landings into the page state; pages whose best
@@ -118,12 +119,16 @@ def process_batch(batch: DataFrame, batch_id: int, store: TableStore, load: bool
        the codes whose winner changed in postings and providers (a code left
        with no occurrence returns to its row in version 0; a code whose
        winner is unchanged keeps its row and load time).
+    4. With ``dashboard_dir``: refresh the dashboard from the new version
+       (also when a replayed batch finds its version already committed).
     """
     spark = batch.sparkSession
     configure(spark)
     version = int(batch_id) + 1
     committed = store.versions()
     if version in committed:
+        if dashboard_dir and load:
+            _refresh_dashboard(store, version, dashboard_dir)
         return
     previous = committed[-1]
     work = store.work_dir(version)
@@ -141,6 +146,12 @@ def process_batch(batch: DataFrame, batch_id: int, store: TableStore, load: bool
         tables.update(_apply_occurrences(store, previous, changed.select(*landing.PAGE_KEY), staged, stamp, work))
     store.publish(version, tables, note=f"micro-batch {batch_id}", checked=True,
                   sort_within={"postings": ["codigo_vacante"], "providers": ["codigo_vacante"]})
+    if dashboard_dir and load:
+        _refresh_dashboard(store, version, dashboard_dir)
+
+
+def _refresh_dashboard(store: TableStore, version: int, dashboard_dir: str) -> None:
+    refresh_store(store, dashboard_dir, version)
 
 
 def _apply_occurrences(store: TableStore, previous: int, changed_pages: DataFrame, staged: DataFrame,
@@ -186,10 +197,12 @@ def page_metrics(state: DataFrame) -> DataFrame:
 
 
 def start(stream: DataFrame, store: TableStore, checkpoint_dir: str, load: bool = True,
-          count_pages: bool = True, loaded_at=None, available_now: bool = True) -> StreamingQuery:
+          count_pages: bool = True, loaded_at=None, available_now: bool = True,
+          dashboard_dir: str | None = None) -> StreamingQuery:
     """Start the streaming load; with ``available_now`` it reads what has landed and stops."""
     writer = (stream.writeStream
-              .foreachBatch(lambda df, bid: process_batch(df, bid, store, load, count_pages, loaded_at))
+              .foreachBatch(lambda df, bid: process_batch(df, bid, store, load, count_pages, loaded_at,
+                                                          dashboard_dir))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
