@@ -9,6 +9,7 @@ what was written is returned.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -51,17 +52,25 @@ def dashboard_reports(postings: DataFrame, providers: DataFrame, as_of=None) ->
     }
 
 
-def refresh(postings: DataFrame, providers: DataFrame, out_dir: str, as_of=None) -> DataFrame:
-    """Write every report into new folders below ``out_dir``; return (report, rows, path) per report."""
+def refresh(postings: DataFrame, providers: DataFrame, out_dir: str, as_of=None, parallel_jobs: int = 4) -> DataFrame:
+    """Write every report into new folders below ``out_dir``; return (report, rows, path) per report.
+
+    The reports are small jobs over one persisted read, so up to
+    ``parallel_jobs`` of them are submitted at once and share the cluster.
+    """
     spark = postings.sparkSession
     shared = postings.select(*REPORT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     pairs = providers.select("nombre_prestador", "codigo_vacante").persist(StorageLevel.MEMORY_AND_DISK)
-    written = []
+
+    def write(item):
+        name, report = item
+        path = f"{out_dir.rstrip('/')}/{name}"
+        report.coalesce(1).write.mode("errorifexists").parquet(path)
+        return name, spark.read.parquet(path).count(), path
+
     try:
-        for name, report in dashboard_reports(shared, pairs, as_of).items():
-            path = f"{out_dir.rstrip('/')}/{name}"
-            report.coalesce(1).write.mode("errorifexists").parquet(path)
-            written.append((name, spark.read.parquet(path).count(), path))
+        with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+            written = list(pool.map(write, dashboard_reports(shared, pairs, as_of).items()))
     finally:
         shared.unpersist()
         pairs.unpersist()
