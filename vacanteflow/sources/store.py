@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -89,16 +90,22 @@ class TableStore:
 
         A version that is already committed is left alone, so a replayed batch
         cannot publish twice. ``checked`` skips the commit-log read when the
-        caller has just checked that the version is not committed.
+        caller has just checked that the version is not committed. The tables
+        are written as concurrent jobs; the commit follows only when all of
+        them succeeded.
         """
         if not checked and self.is_committed(version):
             return version
         attempt = uuid.uuid4().hex
-        for name, df in tables.items():
-            writer = df
+
+        def write(item):
+            name, df = item
             if sort_within and name in sort_within:
-                writer = df.sortWithinPartitions(*sort_within[name])
-            writer.write.mode("errorifexists").parquet(self._path(version, attempt, name))
+                df = df.sortWithinPartitions(*sort_within[name])
+            df.write.mode("errorifexists").parquet(self._path(version, attempt, name))
+
+        with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+            list(pool.map(write, tables.items()))
         record = [(int(version), attempt, sorted(tables), _dt.datetime.now(_dt.timezone.utc).isoformat(), note)]
         (self.spark.createDataFrame(record, _COMMIT_SCHEMA).coalesce(1)
          .write.mode("append").json(self.commits_path))
