@@ -60,3 +60,11 @@ def test_winner_and_landing_choices_combine_map_side(spark):
     feed = read_table(spark, data_dir("sf0.01"), "feed_pages")
     assert "partial_max" in plan_of(merge.latest_per_key(landing.raw_records(feed)))
     assert "partial_max" in plan_of(landing.page_choice(feed))
+
+
+def test_record_staging_runs_without_python(spark):
+    from vacanteflow.operators import landing, merge
+    feed = read_table(spark, data_dir("sf0.01"), "feed_pages")
+    staged = merge.stage_records(landing.records_of_pages(landing.page_choice(feed), keep_pages=True))
+    plan = plan_of(staged)
+    assert "EvalPython" not in plan and "PythonUDF" not in plan
