@@ -1,15 +1,8 @@
 """Re-publication clusters: postings linked through shared provider detail URLs.
 
-Connected components are found by min-label propagation over the bipartite
-graph of postings and URLs. Each round, every URL takes the smallest label of
-its postings and every posting the smallest label of its URLs; labels start as
-the posting's own code, so a component ends labelled with its smallest code.
-Each round then jumps pointers: a posting takes its label's own label, which
-is never larger and lies in the same component, so long chains settle in a
-number of rounds near the logarithm of their length instead of their length.
-Each round is three joins and two map-side combined ``min`` aggregations; the
-labels are checkpointed to the shared folder so lineage stays one round long
-and a lost executor costs at most one round. Rounds stop when no label moves.
+Each posting of a URL is linked to the URL's smallest posting code, so a URL with
+n postings gives n - 1 links instead of all pairs, and the clusters are the
+connected components of these links.
 """
 
 from __future__ import annotations
@@ -17,48 +10,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vacanteflow.session import ensure_checkpoint_dir
+from vacanteflow.operators.components import connected_components
+from vacanteflow.session import stored
 
 
 def posting_links(postings: DataFrame, providers: DataFrame) -> DataFrame:
-    """Distinct (code, url) pairs of stored postings whose URL is shared by two or more codes."""
-    pairs = (providers.where(F.col("url_detalle_vacante").isNotNull())
-             .select("codigo_vacante", F.col("url_detalle_vacante").alias("url"))
-             .join(postings.select("codigo_vacante"), "codigo_vacante", "left_semi")
-             .distinct())
-    shared = pairs.groupBy("url").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("url")
-    return pairs.join(shared, "url", "left_semi")
-
-
-def connected_codes(links: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """(codigo_vacante, cluster) for every code in ``links``; cluster is the component's smallest code."""
-    spark = links.sparkSession
-    ensure_checkpoint_dir(spark)
-    links = links.checkpoint()
-    labels = links.select("codigo_vacante").distinct().withColumn("cluster", F.col("codigo_vacante")).checkpoint()
-    for _ in range(max_rounds):
-        by_url = links.join(labels, "codigo_vacante").groupBy("url").agg(F.min("cluster").alias("_u"))
-        offered = links.join(by_url, "url").groupBy("codigo_vacante").agg(F.min("_u").alias("_c"))
-        spread = (labels.join(offered, "codigo_vacante", "left")
-                  .select("codigo_vacante", F.col("cluster").alias("_old"),
-                          F.least("cluster", F.coalesce("_c", "cluster")).alias("cluster")))
-        parents = labels.select(F.col("codigo_vacante").alias("cluster"), F.col("cluster").alias("_p"))
-        updated = (spread.join(parents, "cluster", "left")
-                   .select("codigo_vacante", F.least("cluster", F.coalesce("_p", "cluster")).alias("cluster"),
-                           "_old")
-                   .withColumn("_moved", F.col("cluster") < F.col("_old"))
-                   .drop("_old")
-                   .checkpoint())
-        moved = updated.where(F.col("_moved")).limit(1).count()
-        labels = updated.drop("_moved")
-        if moved == 0:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    """(a, b): each stored posting and the smallest posting code that shares a URL with it."""
+    pairs = stored(providers.where(F.col("url_detalle_vacante").isNotNull())
+                   .select("codigo_vacante", F.col("url_detalle_vacante").alias("url"))
+                   .join(postings.select("codigo_vacante"), "codigo_vacante", "left_semi")
+                   .distinct(), "url-postings")
+    first = stored(pairs.groupBy("url").agg(F.min("codigo_vacante").alias("b"), F.max("codigo_vacante").alias("_last"))
+                   .where(F.col("b") < F.col("_last")).drop("_last"), "url-first")
+    return pairs.join(first, "url").select(F.col("codigo_vacante").alias("a"), "b")
 
 
 def repost_clusters(postings: DataFrame, providers: DataFrame) -> DataFrame:
     """One row per posting in a component of two or more: code, cluster (smallest code), size."""
-    labels = connected_codes(posting_links(postings, providers))
-    sizes = labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
-    return (labels.join(sizes, "cluster").where(F.col("size") >= 2)
-            .select("codigo_vacante", "cluster", "size"))
+    labels = connected_components(posting_links(postings, providers))
+    sizes = stored(labels.groupBy("component").agg(F.count(F.lit(1)).alias("size")), "cluster-sizes")
+    return (labels.join(sizes, "component")
+            .select(F.col("node").alias("codigo_vacante"), F.col("component").alias("cluster"), "size"))
