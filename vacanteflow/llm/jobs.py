@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vacanteflow.llm import jaccard_join, quality_rules
+from vacanteflow.llm import jaccard_join, packing, quality_rules, sharding, token_files, tokens
+from vacanteflow.session import scratch_path
 from vacanteflow.sources.tables import table_path
 
 
@@ -21,3 +23,28 @@ def document_quality(spark: SparkSession, location: str) -> DataFrame:
     """The quality counts and verdict of every document."""
     return (quality_rules.quality_rules(documents(spark, location).select("doc_id", "text"))
             .select("doc_id", "quality.counts.*", "quality.base_failed", "quality.failed_rules", "quality.kept"))
+
+
+def token_round_trips(spark: SparkSession, location: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    return tokens.round_trips(documents(spark, location))
+
+
+def packed_documents(spark: SparkSession, location: str) -> DataFrame:
+    """All documents packed into sequences of 1024 tokens: one row per piece."""
+    pieces = packing.pack_texts(documents(spark, location), capacity=1024)
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def sharded_documents(spark: SparkSession, location: str) -> DataFrame:
+    """All documents in eight shards of near-equal bytes; equal texts share a shard."""
+    return sharding.shard_texts(documents(spark, location), 8).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def token_file_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Write every document's token ids to binary files in key order and read them back through the files' index."""
+    folder = scratch_path(spark, "token-files")
+    token_files.write_token_files(documents(spark, location), folder)
+    return token_files.read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
