@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacanteflow.llm import jaccard_join, packing, quality_rules, sharding, token_files, tokens
+from vacanteflow.llm import (embedding_dedup, jaccard_join, language_id, line_dedup, packing, quality_rules, sharding,
+                             token_files, tokens)
 from vacanteflow.session import scratch_path
 from vacanteflow.sources.tables import table_path
 
@@ -48,3 +49,21 @@ def token_file_documents(spark: SparkSession, location: str) -> DataFrame:
     folder = scratch_path(spark, "token-files")
     token_files.write_token_files(documents(spark, location), folder)
     return token_files.read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def repeated_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Every document without the runs of lines that an earlier place holds, and which lines went."""
+    return line_dedup.drop_repeated_lines(documents(spark, location)).select("doc_id", "text", "removed_lines")
+
+
+def embedding_classes(spark: SparkSession, location: str) -> DataFrame:
+    """Classes of embeddings linked at a cosine of 0.9 or more."""
+    return embedding_dedup.embedding_classes(spark.read.parquet(table_path(location, "embeddings")))
+
+
+def document_languages(spark: SparkSession, location: str) -> DataFrame:
+    """The language of every document, learned without the held-out fold."""
+    docs = documents(spark, location)
+    held_out = language_id.is_held_out(F.col("doc_id"))
+    return (language_id.identify_languages(docs, docs.where(~held_out))
+            .select("doc_id", held_out.alias("held_out"), "lang_pred", "score"))
