@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacanteflow.llm import (embedding_dedup, jaccard_join, language_id, line_dedup, packing, quality_rules, sharding,
-                             token_files, tokens)
+from vacanteflow.llm import (embedding_dedup, jaccard_join, language_id, line_dedup, packing, personal_data, quality_rules,
+                             sharding, token_files, tokens)
 from vacanteflow.session import scratch_path
 from vacanteflow.sources.tables import table_path
 
@@ -67,3 +67,11 @@ def document_languages(spark: SparkSession, location: str) -> DataFrame:
     held_out = language_id.is_held_out(F.col("doc_id"))
     return (language_id.identify_languages(docs, docs.where(~held_out))
             .select("doc_id", held_out.alias("held_out"), "lang_pred", "score"))
+
+
+def personal_data_spans(spark: SparkSession, location: str) -> DataFrame:
+    """The personal data in every document: counts and a digest of the fixed formats, and all spans."""
+    found = personal_data.find_personal_data(documents(spark, location).select("doc_id", "text"))
+    counts = [personal_data.count_of(F.col("base_spans"), kind).alias(f"n_{kind}") for kind in personal_data.FORMATS]
+    return found.select("doc_id", *counts, F.sha2(personal_data.listed(F.col("base_spans")).cast("binary"), 256).alias("base_sha256"),
+                        personal_data.listed(F.col("spans")).alias("spans"))
