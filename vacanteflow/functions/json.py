@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from vacanteflow.functions.text import WHITESPACE
 
 _INTEGER_SCHEMAS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+# A whole number beyond 64 bits is held as a decimal without fraction.
+_LARGE_INTEGER = r"^DECIMAL\((19|[23][0-9]),0\)$"
 _WS_CLASS = "[" + "".join(f"\\u{ord(c):04x}" for c in WHITESPACE) + "]"
 # Text that reads as a whole number: optional white space, optional sign, ASCII digits.
 INTEGER_TEXT = f"^{_WS_CLASS}*[+-]?[0-9]+{_WS_CLASS}*$"
@@ -35,13 +37,30 @@ def json_type(value: Column) -> Column:
             .when(schema == "VOID", "null")
             .when(schema == "STRING", "string")
             .when(schema == "BOOLEAN", "boolean")
-            .when(schema.isin(*_INTEGER_SCHEMAS), "integer")
+            .when(schema.isin(*_INTEGER_SCHEMAS) | schema.rlike(_LARGE_INTEGER), "integer")
             .when(schema.startswith("DECIMAL") | schema.isin("DOUBLE", "FLOAT"), "decimal")
             .when(schema.startswith("ARRAY"), "array")
             .when(schema.startswith("OBJECT"), "object")
             .otherwise("other"))
 
 
+def parse_document(body: Column) -> Column:
+    """``[document, 0]`` as Variant, or more or fewer elements if ``body`` is not one JSON value."""
+    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]")))
+
+
+def only_document(parsed: Column) -> Column:
+    """The document of ``parse_document``; NULL when text follows it or it is not JSON."""
+    one = F.try_variant_get(parsed, "$[1]", "variant").isNotNull() & F.try_variant_get(parsed, "$[2]", "variant").isNull()
+    return F.when(one, F.try_variant_get(parsed, "$[0]", "variant"))
+
+
+def json_text(value: Column, t: Column) -> Column:
+    """Compact JSON text; a number written with a fraction keeps one, as in ``17.0``."""
+    text = F.to_json(value)
+    return F.when((t == "decimal") & ~text.rlike("[.eE]"), F.concat(text, F.lit(".0"))).otherwise(text)
+
+
 def is_object(value: Column) -> Column:
     return F.try_variant_get(value, "$", "struct<>").isNotNull()
 
@@ -75,7 +94,7 @@ def as_text(value: Column, t: Column | None = None) -> Column:
     t = json_type(value) if t is None else t
     return (F.when(t == "string", _string(value))
             .when(value.isNull() | (t == "null"), F.lit(None).cast("string"))
-            .otherwise(F.to_json(value)))
+            .otherwise(json_text(value, t)))
 
 
 def int_from_text(text: Column) -> Column:

@@ -21,7 +21,8 @@ QUANTILE_ACCURACY = 10_000  # rank error 1/10000 of the group size
 
 
 def approx_distinct(col: str, lg_k: int = REACH_LG_K) -> Column:
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k))
+    # The sketch passes over empty strings, so the text gets a fixed prefix.
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), F.col(col)), lg_k))
 
 
 def approx_provider_reach(providers: DataFrame) -> DataFrame:

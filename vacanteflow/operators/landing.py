@@ -18,24 +18,6 @@ from vacanteflow.session import configure
 PAGE_KEY = ["run_id", "page"]
 
 
-def spread_for_parse(feed: DataFrame) -> DataFrame:
-    """Give the JSON parse enough parallel tasks when the landed files are few.
-
-    With as many input partitions as cores (the normal case for a large
-    landing folder) the landings are left where they are: each task parses
-    its split and keeps one candidate per page, so replays of a page are
-    combined before the shuffle and even a page landed a great many times
-    sends at most one row per task. When the input has fewer partitions than
-    cores (a small landing, say one file), landings are first hash-partitioned
-    by page: the parse then runs on every core, and the grouping by page that
-    follows reuses this partitioning without a second exchange.
-    """
-    cores = feed.sparkSession.sparkContext.defaultParallelism
-    if feed.rdd.getNumPartitions() >= cores:
-        return feed
-    return feed.repartition(*PAGE_KEY)
-
-
 def with_parsed_body(feed: DataFrame) -> DataFrame:
     """Add ``usable`` and ``records`` (length of ``resultados``; NULL unless usable).
 
@@ -43,7 +25,8 @@ def with_parsed_body(feed: DataFrame) -> DataFrame:
     a filter condition would otherwise parse it once per reference.
     """
     configure(feed.sparkSession)
-    doc = feed.select("*", F.try_parse_json("body").alias("_doc"))
+    doc = (feed.select("*", J.parse_document(F.col("body")).alias("_parsed"))
+           .withColumn("_doc", J.only_document(F.col("_parsed"))).drop("_parsed"))
     res = doc.select("*", J.get(F.col("_doc"), "resultados").alias("_res"))
     arr = res.select("*", J.as_array(F.col("_res")).alias("_arr"))
     ok = F.coalesce(J.is_object(F.col("_doc")) & (F.col("_res").isNull() | F.col("_arr").isNotNull()),
@@ -64,7 +47,7 @@ def page_choice(feed: DataFrame) -> DataFrame:
     usability after the aggregate keeps the body parse in one projection
     (a pushed-down filter would parse it once per reference).
     """
-    facts = with_parsed_body(spread_for_parse(feed.select(*PAGE_KEY, "fetched_at", "body")))
+    facts = with_parsed_body(feed.select(*PAGE_KEY, "fetched_at", "body"))
     best = (facts.groupBy(*PAGE_KEY)
             .agg(F.max(F.struct("usable", "fetched_at", "body")).alias("_best")))
     return best.select(*PAGE_KEY, "_best.usable", "_best.fetched_at", "_best.body")
@@ -85,7 +68,8 @@ def records_of_pages(pages: DataFrame, keep_pages: bool = False) -> DataFrame:
     """
     configure(pages.sparkSession)
     extra = ["usable"] if keep_pages else []
-    parsed = pages.select(*PAGE_KEY, *extra, "fetched_at", F.try_parse_json("body").alias("_doc"))
+    parsed = (pages.select(*PAGE_KEY, *extra, "fetched_at", J.parse_document(F.col("body")).alias("_parsed"))
+              .withColumn("_doc", J.only_document(F.col("_parsed"))))
     arr = J.as_array(J.get(F.col("_doc"), "resultados"))
     explode = F.posexplode_outer(arr) if keep_pages else F.posexplode(arr)
     return (parsed.select(*PAGE_KEY, *extra, "fetched_at", explode.alias("pos", "rec"))
@@ -104,7 +88,7 @@ def explode_records(feed: DataFrame) -> DataFrame:
 
 def page_landing_status(feed: DataFrame) -> DataFrame:
     """One row per landed page: landings, attempts, usable, records of the chosen landing, last landing."""
-    facts = with_parsed_body(spread_for_parse(feed.select(*PAGE_KEY, "attempts", "fetched_at", "body")))
+    facts = with_parsed_body(feed.select(*PAGE_KEY, "attempts", "fetched_at", "body"))
     rank = F.struct(F.col("usable"), F.col("fetched_at"), F.col("body"), F.col("records"))
     return (facts.groupBy(*PAGE_KEY)
             .agg(F.count(F.lit(1)).alias("landings"),

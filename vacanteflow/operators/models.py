@@ -91,9 +91,9 @@ def sector_classifier(postings: DataFrame, features: int = 1 << 17) -> DataFrame
     base = postings.select("codigo_vacante", "sector_economico", _posting_text(postings).alias("_text"))
     train = base.where(labelled & ~check)
     target = base.where(check | ~labelled)
-    tokens = RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern="[^\\p{L}\\p{N}]+", minTokenLength=2)
+    tokens = RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern="[^\\p{L}\\p{N}]+")
     tf = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=features)
-    idf = IDF(inputCol="_tf", outputCol="_features", minDocFreq=2)
+    idf = IDF(inputCol="_tf", outputCol="_features")
     label = StringIndexer(inputCol="sector_economico", outputCol="_label")
     nb = NaiveBayes(featuresCol="_features", labelCol="_label", predictionCol="_pred", smoothing=0.5)
     model = Pipeline(stages=[tokens, tf, idf, label, nb]).fit(train)

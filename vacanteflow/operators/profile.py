@@ -33,7 +33,7 @@ def field_values(records: DataFrame) -> DataFrame:
 def _text(value: Column) -> Column:
     """A string as it is, any other value as compact JSON text."""
     return F.when(J.json_type(value) == "string", F.try_variant_get(value, "$", "string")) \
-        .otherwise(F.to_json(value))
+        .otherwise(J.json_text(value, J.json_type(value)))
 
 
 def profile_types(records: DataFrame) -> DataFrame:

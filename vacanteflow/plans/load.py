@@ -69,7 +69,7 @@ def full_load(spark: SparkSession, feed: DataFrame, postings: DataFrame, provide
         latest = store.latest_version()
         version = 1 if latest is None else latest + 1
     if loaded_at is None:
-        loaded_at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        loaded_at = _dt.datetime.now(_dt.timezone.utc)
     tables = load_batch(spark, feed, postings, providers, store.work_dir(version), loaded_at)
     tables.pop("winners")
     store.publish(version, tables, note="full load",

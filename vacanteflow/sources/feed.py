@@ -85,13 +85,12 @@ class FeedPagesReader(DataSourceReader):
             for attempt in range(1, self.max_attempts + 1):
                 try:
                     body = fetch_page(self.url.format(page=page), self.timeout, self.user_agent)
-                    error = None
                     break
                 except Exception as exc:  # any failure is retried, as the feed is unreliable
                     error = f"{type(exc).__name__}: {exc}"
                     if attempt < self.max_attempts:
                         time.sleep(attempt * self.backoff)
-            fetched = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+            fetched = _dt.datetime.now(_dt.timezone.utc)
             yield (self.run_id, page, body, attempt, error, fetched)
             if self.interval:
                 time.sleep(self.interval)

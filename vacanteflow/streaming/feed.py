@@ -82,7 +82,7 @@ def best_landings(state: DataFrame, batch: DataFrame) -> DataFrame:
     the batch's pages, which adaptive execution can broadcast); the rest of
     the state passes through without a shuffle.
     """
-    facts = landing.with_parsed_body(landing.spread_for_parse(batch.select(*landing.PAGE_KEY, "fetched_at", "body")))
+    facts = landing.with_parsed_body(batch.select(*landing.PAGE_KEY, "fetched_at", "body"))
     in_batch = (facts.groupBy(*landing.PAGE_KEY)
                 .agg(F.max(F.struct("usable", "fetched_at", "body")).alias("_b"))
                 .select(*landing.PAGE_KEY, "_b.*"))
@@ -142,7 +142,7 @@ def process_batch(batch: DataFrame, batch_id: int, store: TableStore, load: bool
         *[F.coalesce(F.col(s), F.col(f"_n_{s}"), F.lit(0)).cast("bigint").alias(s) for s in metrics.STATUSES])
     tables: dict[str, DataFrame] = {"page_state": state} if count_pages or load else {}
     if load:
-        stamp = loaded_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        stamp = loaded_at or _dt.datetime.now(_dt.timezone.utc)
         tables.update(_apply_occurrences(store, previous, changed.select(*landing.PAGE_KEY), staged, stamp, work))
     store.publish(version, tables, note=f"micro-batch {batch_id}", checked=True,
                   sort_within={"postings": ["codigo_vacante"], "providers": ["codigo_vacante"]})
