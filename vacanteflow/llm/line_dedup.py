@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vacanteflow.llm.prefilter import split_by_keys
 from vacanteflow.session import stored
 
 MIN_WORDS = 50
@@ -126,22 +127,26 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     earliest = stored(windows.groupBy("window").agg(F.min(F.struct("id", "at", "text_key")).alias("source"),
                                                     F.count(F.lit(1)).alias("n"))
                       .where("n > 1").select("window", "source"), "earliest-windows")
-    matches = (windows.join(earliest, "window")
-               .where((F.col("id") > F.col("source.id")) | (F.col("id") == F.col("source.id")) & (F.col("at") > F.col("source.at"))
-                      & (F.col("text_key") == F.col("source.text_key")))
-               .groupBy("id", "text_key", F.col("source.id").alias("source_id"), F.col("source.text_key").alias("source_key"))
-               .agg(F.collect_list(F.struct("at", F.col("source.at").alias("source_at"))).alias("matches")))
-    sources = lines.select(F.col("id").alias("source_id"), F.col("text_key").alias("source_key"), "hashes")
-    by_text = (stored(matches, "line-matches").join(sources, ["source_id", "source_key"])
+    matches = stored(
+        windows.join(earliest, "window")
+        .where((F.col("id") > F.col("source.id")) | (F.col("id") == F.col("source.id")) & (F.col("at") > F.col("source.at"))
+               & (F.col("text_key") == F.col("source.text_key")))
+        .groupBy("id", "text_key", F.col("source.id").alias("source_id"), F.col("source.text_key").alias("source_key"))
+        .agg(F.collect_list(F.struct("at", F.col("source.at").alias("source_at"))).alias("matches")), "line-matches")
+    line_key = F.xxhash64("id", "text_key")
+    sources, _ = split_by_keys(lines.select("id", "text_key", "hashes"), line_key, matches, F.xxhash64("source_id", "source_key"))
+    by_text = (matches.join(sources.toDF("source_id", "source_key", "hashes"), ["source_id", "source_key"])
                .groupBy("id", "text_key").agg(F.collect_list(F.struct("hashes", "matches")).alias("sources")))
-    runs = stored(lines.join(by_text, ["id", "text_key"]).select("id", "text_key", "places", "hashes", "sources")
+    later, _ = split_by_keys(lines.select("id", "text_key", "places", "hashes"), line_key, matches, line_key)
+    runs = stored(later.join(by_text, ["id", "text_key"]).select("id", "text_key", "places", "hashes", "sources")
                   .mapInArrow(_runs(), f"id {id_type}, text_key long, runs {_RUNS}")
                   .where(F.size("runs") > 0).select(F.col("id").alias("_run_id"), F.col("text_key").alias("_run_key"),
                                                     F.col("runs").alias("_runs")), "repeated-runs")
 
+    changed, unchanged = split_by_keys(docs.drop("removed_lines"), F.xxhash64(F.col(id_col)), runs, F.xxhash64("_run_id"))
     kept = F.filter(F.split(text, "\n"), lambda _, i: ~F.exists("_runs", lambda r: i.between(r["first"], r["last"])))
-    joined = docs.drop("removed_lines").join(
-        runs, (F.col(id_col) == F.col("_run_id")) & (F.xxhash64(text) == F.col("_run_key")), "left")
-    return (joined.withColumn(text_col, F.when(F.col("_runs").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n")))
-            .withColumn("removed_lines", F.coalesce("_runs", F.array().cast(_RUNS)))
-            .drop("_run_id", "_run_key", "_runs"))
+    none = F.array().cast(_RUNS)
+    return (changed.join(runs, (F.col(id_col) == F.col("_run_id")) & (F.xxhash64(text) == F.col("_run_key")), "left")
+            .withColumn(text_col, F.when(F.col("_runs").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n")))
+            .withColumn("removed_lines", F.coalesce("_runs", none)).drop("_run_id", "_run_key", "_runs")
+            .unionByName(unchanged.withColumn("removed_lines", none)))
