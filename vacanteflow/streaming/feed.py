@@ -13,10 +13,11 @@ which publishes a new version of a ``TableStore``:
   of the landing it replaces.
 - ``page_state``: per page, its best landing so far (usable first, then latest
   ``fetched_at``, then larger body) and that landing's record counts by
-  status. The state keeps a body digest and a leading slice of the body
-  rather than the body itself, so it stays small. Merging is a ``max`` per page, which is order-independent, so the
-  final counters equal the batch counters whatever the batching, and a
-  replayed landing adds nothing.
+  status. Only a better landing replaces an entry, so the final counters equal
+  the batch counters whatever the batching, and a replayed landing adds nothing.
+- ``page_bodies``: the bodies of the landings that became a page's best in this
+  version. The page state names the version, so bodies are written once and read
+  again only for a page that lands twice with the same fetch time.
 
 Versions are named after the micro-batch id and skipped once committed, so
 the at-least-once replays of ``foreachBatch`` publish each batch once. The
@@ -38,12 +39,8 @@ from vacanteflow.schemas import FEED_PAGES, POSTING_COLUMNS, POSTING_VALUE_COLUM
 from vacanteflow.session import configure
 from vacanteflow.sources.store import TableStore
 
-PAGE_STATE_SCHEMA = ("run_id bigint, page int, usable boolean, fetched_at timestamp, body_key string, "
-                     "body_digest string, ok bigint, partial bigint, rejected bigint, skipped bigint")
-PAGE_STATE_COLUMNS = ["run_id", "page", "usable", "fetched_at", "body_key", "body_digest", *metrics.STATUSES]
-# Leading characters of a body kept in the page state to order landings that
-# share a fetch time; bodies differ within them in practice.
-BODY_KEY_CHARS = 1024
+PAGE_STATE_SCHEMA = ("run_id bigint, page int, usable boolean, fetched_at timestamp, body_digest string, "
+                     "body_version bigint, ok bigint, partial bigint, rejected bigint, skipped bigint")
 OCCURRENCE_COLUMNS = ["codigo_vacante", "run_id", "page", "pos", merge.SEQ, "status",
                       *POSTING_VALUE_COLUMNS, "providers"]
 
@@ -71,33 +68,26 @@ def init_store(store: TableStore, postings: DataFrame | None = None, providers:
     store.publish(0, tables, note="initial tables")
 
 
-def best_landings(state: DataFrame, batch: DataFrame) -> DataFrame:
-    """Best landing per page after a batch; counts are NULL where the best landing is new.
+def new_best_landings(store: TableStore, previous: int, batch: DataFrame, work: str) -> DataFrame:
+    """The batch's landings that are better than their page's best in version ``previous``.
 
-    Within the batch, landings are ranked by their whole body; against the
-    stored state by (usable, fetched_at, body prefix, body digest). On an
-    exact tie the stored entry, which already has counts, wins, so a replayed
-    landing is not counted again. New best landings keep their body for
-    exploding. Only pages the batch touches are merged (a semi-join driven by
-    the batch's pages, which adaptive execution can broadcast); the rest of
-    the state passes through without a shuffle.
+    Landings rank by (usable, fetched_at, body). Two usable landings with one
+    fetch time are told apart by their digests, and ordered by their whole
+    bodies, read from the version that holds the stored one.
     """
-    facts = landing.with_parsed_body(batch.select(*landing.PAGE_KEY, "fetched_at", "body"))
-    in_batch = (facts.groupBy(*landing.PAGE_KEY)
-                .agg(F.max(F.struct("usable", "fetched_at", "body")).alias("_b"))
-                .select(*landing.PAGE_KEY, "_b.*"))
-    incoming = in_batch.select(
-        *landing.PAGE_KEY, "usable", "fetched_at",
-        F.substring("body", 1, BODY_KEY_CHARS).alias("body_key"),
-        F.when(F.col("body").isNotNull(), F.sha2("body", 256)).alias("body_digest"),
-        *[F.lit(None).cast("bigint").alias(s) for s in metrics.STATUSES], "body")
-    touched = in_batch.select(*landing.PAGE_KEY)
-    stored = state.select(*PAGE_STATE_COLUMNS, F.lit(None).cast("string").alias("body"))
-    ranked = F.struct("usable", "fetched_at", "body_key", "body_digest", *metrics.STATUSES, "body")
-    merged = (stored.join(touched, landing.PAGE_KEY, "left_semi").unionByName(incoming)
-              .groupBy(*landing.PAGE_KEY).agg(F.max(ranked).alias("_b")).select(*landing.PAGE_KEY, "_b.*"))
-    untouched = stored.join(touched, landing.PAGE_KEY, "left_anti")
-    return untouched.unionByName(merged)
+    known = store.read("page_state", previous).select(
+        *landing.PAGE_KEY, F.struct("usable", "fetched_at").alias("_rank"), F.col("body_digest").alias("_digest"),
+        F.col("body_version").alias("_version"))
+    landed = _write_and_read(landing.page_choice(batch).withColumn("body_digest", F.sha2("body", 256))
+                             .join(known, landing.PAGE_KEY, "left"), f"{work}/landed")
+    rank = F.struct("usable", "fetched_at")
+    better = landed.where(F.col("_rank").isNull() | (rank > F.col("_rank")))
+    tied = landed.where(F.col("usable") & (rank == F.col("_rank")) & (F.col("body_digest") != F.col("_digest")))
+    for (version,) in tied.select("_version").distinct().collect():
+        stored = store.read("page_bodies", version).select(*landing.PAGE_KEY, F.col("body").alias("_body"))
+        better = better.unionByName(tied.where(F.col("_version") == version).join(stored, landing.PAGE_KEY)
+                                    .where(F.col("body") > F.col("_body")).drop("_body"))
+    return better.drop("_rank", "_digest", "_version")
 
 
 def _write_and_read(df: DataFrame, path: str) -> DataFrame:
@@ -110,8 +100,8 @@ def process_batch(batch: DataFrame, batch_id: int, store: TableStore, load: bool
                   count_pages: bool = True, loaded_at=None, dashboard_dir: str | None = None) -> None:
     """Publish version ``batch_id + 1`` of ``store`` for one micro-batch (idempotent).
 
-    1. Merge the batch's landings into the page state; pages whose best
-       landing is new this batch are the changed pages.
+    1. Find the landings that replace their page's best one; the usable ones
+       are the changed pages.
     2. Explode and stage the records of the changed pages once (written to
        shared storage), and count them by status for the page state.
     3. With ``load``: replace the changed pages' records in the occurrence
@@ -132,15 +122,17 @@ def process_batch(batch: DataFrame, batch_id: int, store: TableStore, load: bool
         return
     previous = committed[-1]
     work = store.work_dir(version)
-    best = _write_and_read(best_landings(store.read("page_state", previous), batch), f"{work}/best")
-    changed = best.where(F.col("ok").isNull() & F.col("usable"))
+    best = _write_and_read(new_best_landings(store, previous, batch, work), f"{work}/best")
+    changed = best.where("usable")
     staged = _write_and_read(merge.stage_records(landing.records_of_pages(changed)), f"{work}/staged")
-    counts = metrics.page_status_counts(staged).select(
-        *landing.PAGE_KEY, *[F.col(s).alias(f"_n_{s}") for s in metrics.STATUSES])
-    state = best.join(counts, landing.PAGE_KEY, "left").select(
-        *landing.PAGE_KEY, "usable", "fetched_at", "body_key", "body_digest",
-        *[F.coalesce(F.col(s), F.col(f"_n_{s}"), F.lit(0)).cast("bigint").alias(s) for s in metrics.STATUSES])
-    tables: dict[str, DataFrame] = {"page_state": state} if count_pages or load else {}
+    counts = metrics.page_status_counts(staged).select(*landing.PAGE_KEY, *metrics.STATUSES)
+    entries = best.drop("body").withColumn("body_version", F.lit(version).cast("bigint")).join(
+        counts, landing.PAGE_KEY, "left").fillna(0, metrics.STATUSES)
+    state = (store.read("page_state", previous).join(best.select(*landing.PAGE_KEY), landing.PAGE_KEY, "left_anti")
+             .unionByName(entries))
+    tables: dict[str, DataFrame] = {}
+    if count_pages or load:
+        tables = {"page_state": state, "page_bodies": changed.select(*landing.PAGE_KEY, "body")}
     if load:
         stamp = loaded_at or _dt.datetime.now(_dt.timezone.utc)
         tables.update(_apply_occurrences(store, previous, changed.select(*landing.PAGE_KEY), staged, stamp, work))
@@ -167,11 +159,13 @@ def _apply_occurrences(store: TableStore, previous: int, changed_pages: DataFram
     previous_postings = store.read("postings", previous)
     if merge.SEQ not in previous_postings.columns:
         previous_postings = previous_postings.withColumn(merge.SEQ, F.lit(None).cast(seq_type))
-    # Codes whose winning occurrence is unchanged keep their stored row (and load time).
+    # Codes whose winning occurrence is unchanged keep their stored row (and load time). A page that
+    # changed with an equal fetch time holds other records at the same places.
     unchanged = (won.select("codigo_vacante", merge.SEQ)
                  .join(previous_postings.select("codigo_vacante", F.col(merge.SEQ).alias("_stored_seq")),
                        "codigo_vacante")
-                 .where(F.col(merge.SEQ) == F.col("_stored_seq")).select("codigo_vacante"))
+                 .where(F.col(merge.SEQ) == F.col("_stored_seq")).select("codigo_vacante", f"{merge.SEQ}.*")
+                 .join(changed_pages, landing.PAGE_KEY, "left_anti").select("codigo_vacante"))
     changed = won.join(unchanged, "codigo_vacante", "left_anti")
     orphaned = affected.join(won.select("codigo_vacante"), "codigo_vacante", "left_anti")
     rewritten = changed.select("codigo_vacante").unionByName(orphaned)
