@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from vacanteflow.llm import jaccard_join, line_dedup, packing, personal_data, quality_rules
 from vacanteflow.llm.jobs import documents
+from vacanteflow.llm.prefilter import split_by_keys
 from vacanteflow.session import stored
 
 
@@ -33,8 +34,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each class of near duplicates, the one with the smallest id."""
-    copies = jaccard_join.jaccard_classes(docs).where("component_id < doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    copies = stored(jaccard_join.jaccard_classes(docs).where("component_id < doc_id").select("doc_id"), "copies")
+    maybe, others = split_by_keys(docs, F.xxhash64("doc_id"), copies, F.xxhash64("doc_id"))
+    return maybe.join(copies, "doc_id", "left_anti").select(docs.columns).unionByName(others)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

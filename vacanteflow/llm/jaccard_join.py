@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vacanteflow.llm.prefilter import split_by_keys
 from vacanteflow.llm.shingles import mix, shingle_sets
 from vacanteflow.operators.components import connected_components
 from vacanteflow.session import stored
@@ -218,7 +219,8 @@ def jaccard_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     cells = (_cells(_compared(entries)).groupBy("set_key")
              .agg(F.collect_list(F.struct("pivot", "cell")).alias("cells")))
     source = stored(members.groupBy("set_key").agg(F.min("id").alias("id")).join(cells, "set_key"), "set-cells")
-    edges = (texts.join(source.hint("shuffle_hash"), "id").select("text", "set_key", "cells")
+    compared, _ = split_by_keys(texts, F.xxhash64("id"), source, F.xxhash64("id"))
+    edges = (compared.join(source.hint("shuffle_hash"), "id").select("text", "set_key", "cells")
              .mapInArrow(_members(k), "pivot long, cell string, set_key long, elements binary")
              .groupBy("pivot", "cell").applyInArrow(_link_cell(percent), "a long, b long"))
 

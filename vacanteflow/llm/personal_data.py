@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vacanteflow.llm.prefilter import split_by_keys
 from vacanteflow.llm.quality_rules import bound
 from vacanteflow.session import stored
 
@@ -134,9 +135,10 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
         "_text", "_length", F.col("base").alias("base_spans"), F.sort_array(F.concat("base", F.coalesce(
             "new", F.array().cast(_SPAN)))).alias("spans")), "spans")
     empty = F.array().cast(_SPAN)
-    return (docs.withColumns({"_text": key, "_length": F.length(text)}).join(spans, ["_text", "_length"], "left")
+    holding, others = split_by_keys(docs, key, spans, F.col("_text"))
+    return (holding.withColumns({"_text": key, "_length": F.length(text)}).join(spans, ["_text", "_length"], "left")
             .withColumns({"base_spans": F.coalesce("base_spans", empty), "spans": F.coalesce("spans", empty)})
-            .drop("_text", "_length"))
+            .drop("_text", "_length").unionByName(others.withColumns({"base_spans": empty, "spans": empty})))
 
 
 def count_of(spans: Column, kind: str) -> Column:
