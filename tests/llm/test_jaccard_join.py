@@ -1,9 +1,10 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
-from vacanteflow.llm.jaccard_join import jaccard_classes
+from vacanteflow.llm.jaccard_join import jaccard_classes, may_link, parity_bitmap
 
 
 def words(text):
@@ -52,3 +53,18 @@ def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(2, "a b c d e"), (2, "a b c d e"), (1, "A b c d e"), (None, "a b c d e")], "doc_id long, text string")
     assert sorted(map(tuple, jaccard_classes(docs).collect()), key=str) == [(1, 1, 1), (2, 1, 1), (2, 1, 1), (None, 1, 1)]
     assert jaccard_classes(docs.limit(0)).collect() == []
+
+
+def test_bitmaps_rule_out_no_linked_pair():
+    rng = np.random.default_rng(3)
+    ruled_out = 0
+    for size in (1, 5, 40, 400, 1500, 6000):
+        for changed in np.linspace(0, 0.4, 25):
+            a = rng.integers(0, 1 << 63, size, dtype=np.uint64)
+            b = np.concatenate([a[int(changed * size):], rng.integers(0, 1 << 63, rng.integers(0, size // 9 + 1), dtype=np.uint64)])
+            common, union = len(np.intersect1d(a, b)), len(np.union1d(a, b))
+            bitmaps = np.frombuffer(parity_bitmap(a) + parity_bitmap(b), np.uint64).reshape(2, -1)
+            near = may_link(np.array([len(a), len(b)]), bitmaps, 80)
+            assert near.all() or 100 * common < 80 * union
+            ruled_out += not near.any()
+    assert ruled_out > 20

@@ -14,6 +14,9 @@ indexes only these prefixes and skips work by the relations between sets:
 4. Each block names a pivot. The sets met with one pivot are compared in cells
    of bounded size: first the pivot with all, then each set only with those not
    yet in its component, whose answers already follow from a similar set's.
+   Only sets that may have a partner in the cell are sent there whole: bitmaps
+   of the parity of their elements differ in no more bits than the sets do in
+   elements, so bitmaps too far apart rule a pair out for certain.
 
 The result is whole for classes: every link lies inside a class, and no pair
 below the threshold joins two classes.
@@ -37,6 +40,7 @@ COUNT_BLOCK = 4 << 20      # n-grams counted together in a task before their cou
 FREQUENT_ELEMENTS = 1 << 18  # most elements in the broadcast table of frequent ones (4 MB)
 CELL_SETS = 1024           # most sets on each side of a cell
 CELL_ELEMENTS = 1 << 20    # most elements on each side of a cell, but for one larger set
+PARITY_BITS = 1024         # a set's bitmap; longer ones rule out more pairs of large sets
 
 
 def _set_key(s: np.ndarray) -> int:
@@ -44,8 +48,14 @@ def _set_key(s: np.ndarray) -> int:
     return int(mix(np.atleast_1d(mix(s ^ np.uint64(0xA5A5A5A5)).sum(dtype=np.uint64) + np.uint64(len(s))))[0].view(np.int64))
 
 
+def parity_bitmap(s: np.ndarray) -> bytes:
+    """A bit for each residue of the elements, set where an odd number of them has it."""
+    odd = np.bincount((s % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(bool)).tobytes()
+
+
 def _sets_and_counts(k: int) -> Callable:
-    """Rows (id, set_key, n, false) for each document and (NULL, element, count, true) for elements seen twice in a block."""
+    """Rows (id, set_key, n, false, bitmap) for each document and (NULL, element, count, true, NULL) for elements seen twice in a block."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[int, np.ndarray] = {}
         size = 0
@@ -54,13 +64,15 @@ def _sets_and_counts(k: int) -> Callable:
             values, n = np.unique(np.concatenate([np.empty(0, np.uint64), *waiting.values()]), return_counts=True)
             values, n = values[n > 1], n[n > 1]
             return pa.record_batch({"id": pa.nulls(len(n), pa.string()), "key": values.view(np.int64),
-                                    "n": n.astype(np.int64), "counted": np.ones(len(n), bool)})
+                                    "n": n.astype(np.int64), "counted": np.ones(len(n), bool),
+                                    "bitmap": pa.nulls(len(n), pa.binary())})
 
         for batch in batches:
-            keys, sizes = [], []
+            keys, sizes, bitmaps = [], [], []
             for s in shingle_sets(batch.column(1), k):
                 keys.append(_set_key(s))
                 sizes.append(len(s))
+                bitmaps.append(parity_bitmap(s))
                 if keys[-1] not in waiting:
                     waiting[keys[-1]] = s
                     size += len(s)
@@ -68,7 +80,8 @@ def _sets_and_counts(k: int) -> Callable:
                     yield counts()
                     waiting, size = {}, 0
             yield pa.record_batch({"id": batch.column(0), "key": pa.array(keys, pa.int64()),
-                                   "n": pa.array(sizes, pa.int64()), "counted": np.zeros(len(keys), bool)})
+                                   "n": pa.array(sizes, pa.int64()), "counted": np.zeros(len(keys), bool),
+                                   "bitmap": pa.array(bitmaps, pa.binary())})
         yield counts()
     return run
 
@@ -117,6 +130,27 @@ def _members(k: int) -> Callable:
     return run
 
 
+def may_link(sizes: np.ndarray, bitmaps: np.ndarray, percent: int) -> np.ndarray:
+    """Whether each set may link with another one, by sizes and rows of bitmap words; never false for a set that does."""
+    found = np.zeros(len(sizes), bool)
+    step = max(1, (4 << 20) // bitmaps.size)
+    for start in range(0, len(sizes), step):
+        rows = slice(start, start + step)
+        differ = np.bitwise_count(bitmaps[rows, None] ^ bitmaps).sum(axis=2, dtype=np.int64)
+        near = (100 + percent) * differ <= (100 - percent) * (sizes[rows, None] + sizes)
+        near[np.arange(len(near)), start + np.arange(len(near))] = False
+        found[rows] = near.any(axis=1)
+    return found
+
+
+def _near_in_cell(percent: int) -> Callable:
+    def run(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        bitmaps = np.frombuffer(b"".join(table["bitmap"].to_pylist()), np.uint64).reshape(table.num_rows, -1)
+        near = may_link(table["n"].to_numpy(), bitmaps, percent)
+        return table.select(["set_key", "pivot", "cell"]).filter(pa.array(near))
+    return run
+
+
 def link_sets(keys: np.ndarray, sets: list[np.ndarray], first: int, percent: int) -> np.ndarray:
     """For each set the smallest key of its component, where sets link at ``percent`` or more.
 
@@ -210,13 +244,17 @@ def jaccard_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     id_type = texts.schema["id"].dataType
     found = stored(texts.select(F.col("id").cast("string"), "text")
-                   .mapInArrow(_sets_and_counts(k), "id string, key long, n long, counted boolean"), "sets")
-    members = found.where(~F.col("counted")).select(F.col("id").cast(id_type), F.col("key").alias("set_key"), "n")
+                   .mapInArrow(_sets_and_counts(k), "id string, key long, n long, counted boolean, bitmap binary"), "sets")
+    documents = found.where(~F.col("counted")).withColumnRenamed("key", "set_key")
+    members = documents.select(F.col("id").cast(id_type), "set_key", "n")
     frequent = docs.sparkSession.sparkContext.broadcast(_frequent_elements(found.where("counted")))
 
     entries = texts.select("text").mapInArrow(_prefixes(k, percent, frequent),
                                               "element long, set_key long, n long, reach long")
-    cells = (_cells(_compared(entries)).groupBy("set_key")
+    bitmaps = documents.groupBy("set_key").agg(F.first("n").alias("n"), F.first("bitmap").alias("bitmap"))
+    cells = (_cells(_compared(entries)).join(bitmaps, "set_key").select("set_key", "pivot", "cell", "n", "bitmap")
+             .groupBy("pivot", "cell").applyInArrow(_near_in_cell(percent), "set_key long, pivot long, cell string")
+             .groupBy("set_key")
              .agg(F.collect_list(F.struct("pivot", "cell")).alias("cells")))
     source = stored(members.groupBy("set_key").agg(F.min("id").alias("id")).join(cells, "set_key"), "set-cells")
     compared, _ = split_by_keys(texts, F.xxhash64("id"), source, F.xxhash64("id"))
