@@ -37,3 +37,12 @@ def test_rules_reject_by_ratio(spark):
     assert "symbols" in got[2].failed_rules and got[3].failed_rules == ["stop_words"]
     assert got[4].failed_rules == ["repeated_lines"] and not got[4].kept
     assert quality_rules(docs.limit(0)).collect() == []
+
+
+def test_one_short_repeated_line_is_no_reason_to_reject(spark):
+    short = "all of this is for you"
+    prose = " ".join(f"the part{i} of item{i} is here." for i in range(15))
+    docs = spark.createDataFrame([(1, f"{short}\n{prose}\n{short}"), (2, f"{prose}\n{short}\n{prose}")], "doc_id int, text string")
+    got = {r.doc_id: r.quality for r in quality_rules(docs, repeat_percent=100).collect()}
+    assert got[1].kept and got[1].counts.n_dup_lines == 1 and got[1].counts.dup_line_chars == 17
+    assert got[2].failed_rules == ["repeated_lines"]

@@ -38,7 +38,7 @@ RULES = (
     Rule("word_length", "word_chars", "n_words", 2.0, 20.0),
     Rule("symbols", "n_symbols", "n_words", 0.0, 0.10),
     Rule("stop_words", "n_stop_words", "n_words", 0.02, 1.0),
-    Rule("repeated_lines", "n_dup_lines", "n_lines", 0.0, 0.30),
+    Rule("repeated_lines", "dup_line_chars", "word_chars", 0.0, 0.30),  # by length: one short line may repeat
 )
 
 
@@ -81,6 +81,15 @@ def _repeated_words(words: Column) -> Column:
         lambda w, i: F.hash(w, F.get(words, i + 1), F.get(words, i + 2))), look))
 
 
+def _repeated_chars(lines: Column) -> Column:
+    """Characters, without white space, of the lines that equal an earlier line of the text."""
+    def chars(some: Column) -> Column:
+        return F.length(F.translate(F.array_join(some, ""), " \t\n\x0b\f\r", ""))
+
+    return bound(F.array_distinct(lines), lambda once: F.when(F.size(once) == F.size(lines), F.lit(0)).otherwise(
+        chars(lines) - chars(once)))
+
+
 def measures(text: Column) -> Column:
     """Struct of the counts that the rules compare; a NULL text counts as empty."""
     text = F.coalesce(text.cast("string"), F.lit(""))
@@ -92,6 +101,7 @@ def measures(text: Column) -> Column:
             "word_chars": F.length(F.array_join(words, "")),
             "n_symbols": F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")),
             "n_dup_lines": bound(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))),
+            "dup_line_chars": bound(lines, _repeated_chars),
             "n_repeat_words": _repeated_words(words),
             "n_stop_words": F.size(F.filter(words, lambda w: w.isin(STOP_WORDS))),
             "n_lines": F.size(lines),
