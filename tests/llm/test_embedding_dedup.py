@@ -43,3 +43,19 @@ def test_classes_and_links_against_brute_force(spark, monkeypatch, cell):
     assert sum(got[i].component_id == c for i, (_, c) in want.items()) >= 0.98 * len(want)
     assert all((r.n_links, r.component_id) == (0, r.vec_id) for i, r in got.items() if i > 9000)
     assert dedup.embedding_classes(data.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("common", [0.0, 1.0])
+@pytest.mark.parametrize("count", [2_000, 10_000_000])
+def test_pairs_at_the_threshold_share_a_key(common, count):
+    rng = np.random.default_rng(4)
+
+    def unit(v):
+        return v / np.linalg.norm(v, axis=1, keepdims=True)
+
+    vectors = unit(rng.normal(size=(6000, 64)) / 8 + common * np.eye(64)[0])  # mean cosine 0 or 0.5
+    a, away = vectors[:2000], rng.normal(size=(2000, 64))
+    b = 0.9 * a + np.sqrt(1 - 0.81) * unit(away - (away * a).sum(axis=1, keepdims=True) * a)
+    bits, rotations = dedup.plan_tables(vectors[2000:], count, 0.9)
+    shared = (dedup._keys(a, bits, rotations) == dedup._keys(b, bits, rotations)).any(axis=1)
+    assert shared.mean() >= 0.98

@@ -4,8 +4,9 @@ A rotation of the principal components is learned so that the signs of the
 rotated vectors are balanced bits that keep angles. The code is split into
 short keys, one for each table; vectors that share a key in any table are
 compared by their original values in double precision. The number of tables
-follows from the chance that two vectors at the threshold share a key, so recall
-stays the same while keys grow longer with the number of vectors.
+follows from the chance that two vectors at the threshold share a key, measured
+on the sample as keys see it, without the mean. So recall stays the same while
+keys grow longer with the number of vectors, also where all vectors lean one way.
 
 Equal vectors are one, with a weight. A crowded key is split into cells, each of
 bounded size, in which every two of its vectors still meet once. A pair that
@@ -46,13 +47,48 @@ def learn_rotation(vectors: np.ndarray, bits: int, seed: int, rounds: int = 30)
     return mean, basis @ rotation
 
 
+def pair_angles(vectors: np.ndarray, threshold: float, mean: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """Angles, where keys are made, of pairs whose cosine is ``threshold``: each vector and one made to differ from it.
+
+    Without their mean, vectors that share a common direction lie further apart.
+    The made vectors differ in the directions in which the sample does.
+    """
+    away = np.roll(vectors, 1, axis=0) - np.roll(vectors, 2, axis=0)
+    away -= (away * vectors).sum(axis=1, keepdims=True) * vectors
+    size = np.linalg.norm(away, axis=1, keepdims=True)
+    use = size[:, 0] > 1e-6
+    t = min(1.0, threshold)
+    partners = t * vectors[use] + math.sqrt(1 - t * t) * away[use] / size[use]
+    a, b = (vectors[use] - mean) @ matrix, (partners - mean) @ matrix
+    norms = np.linalg.norm(a, axis=1) * np.linalg.norm(b, axis=1)
+    cosines = (a * b).sum(axis=1)[norms > 0] / norms[norms > 0]
+    return np.arccos(np.clip(cosines, -1, 1)) if len(cosines) else np.array([math.acos(t)])
+
+
+def tables_needed(angles: np.ndarray, bits: int) -> int:
+    """The least number of tables with which at most the share MISSED of pairs at these angles has no common key."""
+    apart = np.log1p(-np.clip(1 - angles / math.pi, 1e-3, 1 - 1e-9) ** bits)
+    low, high = 0, 1
+    while np.exp(high * apart).mean() > MISSED:
+        low, high = high, 2 * high
+    while high - low > 1:
+        middle = (low + high) // 2
+        low, high = (middle, high) if np.exp(middle * apart).mean() > MISSED else (low, middle)
+    return high
+
+
 def plan_tables(vectors: np.ndarray, count: int, threshold: float) -> tuple[int, list[tuple[np.ndarray, np.ndarray]]]:
-    """Bits of a key, and the rotations whose codes give enough keys."""
-    bits = min(vectors.shape[1], 24, max(6, math.ceil(math.log2(max(1, count / KEY_VECTORS)))))
-    shared = (1 - math.acos(min(1.0, threshold)) / math.pi) ** bits
-    tables = math.ceil(math.log(MISSED) / math.log(1 - shared))
+    """Bits of a key, and the rotations whose codes give enough keys.
+
+    Keys are shorter where long ones would need so many tables that comparing
+    more vectors for each key is less work.
+    """
+    most = min(vectors.shape[1], 24, max(6, math.ceil(math.log2(max(1, count / KEY_VECTORS)))))
+    angles = pair_angles(vectors, threshold, *learn_rotation(vectors, vectors.shape[1] // most * most, 0, rounds=0))
+    needed = {bits: tables_needed(angles, bits) for bits in range(1, most + 1)}
+    bits = min(needed, key=lambda b: needed[b] * (KEY_VECTORS + count / 2 ** b))
     per_code = vectors.shape[1] // bits
-    return bits, [learn_rotation(vectors, per_code * bits, seed) for seed in range(-(-tables // per_code))]
+    return bits, [learn_rotation(vectors, per_code * bits, seed) for seed in range(-(-needed[bits] // per_code))]
 
 
 def _keys(vectors: np.ndarray, bits: int, rotations: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
