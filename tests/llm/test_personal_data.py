@@ -52,3 +52,15 @@ def test_trusted_labels_find_unseen_identifiers(spark):
     assert got[20] == got[25] == ("phone:10:21", "my phone: [phone] ok")
     assert got[21][1] == 'key = "[secret]" x'
     assert [got[i][0] for i in (22, 23, 24)] == ["", "", ""]
+
+
+def test_secrets_under_rare_labels_and_long_chains_of_labels(spark):
+    rows = [f"client_secret = {'7c' * 20} end"]
+    values = [f"{i:040x}" if i < 16 else f"ref-{i}-zz" for i in range(60)]
+    names = ["first", "second", "third", "fourth", "fifth", "sixth", "seventh", "eighth"]
+    for i, name in enumerate(names):  # 16 of the 20 values of a label stand under the one before, too
+        rows += [f"{name}: {v} end" for v in values[4 * i:4 * i + 20]]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id int, text string")
+    got = {r.text: r.clean for r in find_personal_data(docs).select("text", redacted(F.col("text"), F.col("spans")).alias("clean")).collect()}
+    assert got[rows[0]] == "client_secret = [secret] end"
+    assert got["eighth: ref-47-zz end"] == "eighth: [identifier] end"

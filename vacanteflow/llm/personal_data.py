@@ -4,8 +4,9 @@ E-mail addresses, IP addresses, payment cards and phone numbers have formats of
 their own. Other identifiers are found by bootstrapping: values in known formats
 are seeds; a label such as ``phone:`` or ``token =`` is scored by the share of
 its distinct values that are already believed; values under trusted labels are
-believed in turn, and lend trust to other labels they stand under. Labels and
-values meet in one small table, whose scores are grouped anew in each round.
+believed in turn, and lend trust to other labels they stand under, until no more
+labels are trusted. Labels and values meet in one small table, grouped anew in
+each round. A labelled value that is a seed is reported under any label.
 
 Everything is built-in column expressions and joins; no Python runs on the
 executors. Places count code points from 0, ends are exclusive.
@@ -36,7 +37,7 @@ _VALUE = (r"(?:\G|(?<![A-Za-z0-9+/_.@%-]))(?=[A-Za-z+/_.@%-]*+[0-9])[A-Za-z0-9+/
           r"(?:[\x20(]{1,2}[0-9][0-9()-]*+)*+")
 _LABEL = r"([\p{L}_]{2,30})\s{0,2}([:=#])\s{0,2}[\"'(<]?$"
 _SECRET = r"^[0-9A-Fa-f]{32,}$"   # the format of hashes, keys and access tokens
-LABEL_SCORE, LABEL_VALUES, ROUNDS = 0.8, 3, 3
+LABEL_SCORE, LABEL_VALUES = 0.8, 3
 _SPAN = "array<struct<start:int,rank:int,end:int,kind:string>>"
 _RUN = 256
 
@@ -93,17 +94,22 @@ def known_formats(text: Column) -> Column:
 
 
 def trusted_labels(values: DataFrame) -> DataFrame:
-    """Labels whose values are identifiers, from (label, value, seed); columns label and kind."""
+    """Labels whose values are identifiers, from (label, value, seed); columns label and kind.
+
+    Trusted labels only become more, so the rounds end when none is added.
+    """
     edges = stored(values.groupBy("label", "value").agg(F.max("seed").alias("seed")), "labelled-values")
-    believed = edges.select("value", F.when(F.col("seed").isNotNull(), 1.0).otherwise(0.0).alias("belief")).groupBy("value").agg(
-        F.max("belief").alias("belief"))
-    for _ in range(ROUNDS):
-        labels = stored(edges.join(believed, "value").groupBy("label").agg(
-            F.avg("belief").alias("score"), F.count_if(F.col("belief") > 0).alias("n"), F.mode("seed").alias("kind"))
-            .where((F.col("score") >= LABEL_SCORE) & (F.col("n") >= LABEL_VALUES)), "labels")
-        believed = (edges.join(labels.select("label", "score"), "label", "left").groupBy("value").agg(F.greatest(
-            F.max(F.when(F.col("seed").isNotNull(), 1.0)), F.coalesce(F.max("score"), F.lit(0.0))).alias("belief")))
-    return labels.select("label", F.coalesce("kind", F.lit("identifier")).alias("kind"))
+    believed, before = edges.where("seed is not null").select("value").distinct(), 0
+    while True:
+        labels = stored(edges.join(believed.withColumn("believed", F.lit(1)), "value", "left").groupBy("label").agg(
+            F.count("believed").alias("n"), F.count(F.lit(1)).alias("values"), F.mode("seed").alias("kind"))
+            .where((F.col("n") / F.col("values") >= LABEL_SCORE) & (F.col("n") >= LABEL_VALUES)), "labels")
+        count = labels.count()
+        if count == before:
+            return labels.select("label", F.coalesce("kind", F.lit("identifier")).alias("kind"))
+        before = count
+        believed = (edges.join(labels.select("label", F.lit(True).alias("trusted")), "label", "left")
+                    .where("seed is not null or trusted").select("value").distinct())
 
 
 def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -128,7 +134,8 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
         "_text", "_length", "m.start", "m.end", "m.value", seed.alias("seed"), F.exists(
             "base", lambda b: (b["start"] < F.col("m.end")) & (b["end"] > F.col("m.start"))).alias("known"),
         F.lower(F.concat(F.regexp_extract("m.before", _LABEL, 1), F.regexp_extract("m.before", _LABEL, 2))).alias("label"))
-    new = (values.where(~F.col("known")).join(trusted_labels(values.select("label", "value", "seed")), "label")
+    new = (values.where(~F.col("known")).join(trusted_labels(values.select("label", "value", "seed")), "label", "left")
+           .withColumn("kind", F.coalesce("seed", "kind")).where("kind is not null")
            .groupBy("_text", "_length").agg(F.collect_list(F.struct(
                "start", F.lit(len(FORMATS)).alias("rank"), "end", "kind")).alias("new")))
     spans = stored(found.select("_text", "_length", "base").join(new, ["_text", "_length"], "left").select(
