@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from vacanteflow.llm.language_id import SuffixAutomaton, identify_languages, is_held_out
+from vacanteflow.llm.language_id import SuffixAutomaton, identify_languages, is_held_out, training_texts
 
 
 def test_phrases_are_the_longest_known_ones():
@@ -36,3 +36,19 @@ def test_odd_texts(spark):
     assert got[1].score == 0 and got[7].score == 0.5 and all(0 <= r.score <= 1 for r in got.values())
     assert {r.lang_pred for r in identify_languages(docs, training.limit(0)).collect()} == {"und"}
     assert identify_languages(docs.limit(0), training).collect() == []
+
+
+def test_every_label_is_learned_from_distinct_whole_texts(spark):
+    def word(i):  # made-up words that no two labels share
+        return "".join(chr(0x4E00 + 20 * i + k) for k in range(5))
+
+    rows = [(word(i), f"x{i:03d}") for i in range(250) for _ in range(1 if i == 249 else 2)]
+    opening = "opening " * 500
+    rows += [(opening + " ".join(["copied"] * 2000), "long")] * 40 + [(f"{opening} {chr(97 + i) * 9} " + "rest " * 4000, "long") for i in range(20)]
+    training = spark.createDataFrame(rows, "text string, lang string")
+    learned = training_texts(training, "text", "lang")
+    assert len(learned) == 251
+    assert learned["long"].count("copied") <= 500 and learned["long"].count("rest") > 5000
+    docs = spark.createDataFrame([(1, word(249)), (2, word(3))], "doc_id int, text string")
+    few = training.where("lang != 'long'")
+    assert {r.doc_id: r.lang_pred for r in identify_languages(docs, few).collect()} == {1: "x249", 2: "x003"}

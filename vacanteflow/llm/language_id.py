@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 TRAINING_CHARS = 60_000   # most characters of training text for each language
 DOCUMENT_CHARS = 3_000     # most characters that one training document gives
-MOST_LANGUAGES = 200       # the most frequent labels are learned
 REMEMBERED_WORDS = 1 << 20  # words after which a task starts to remember anew
+REMEMBERED_COUNTS = 1 << 24  # the same for words times languages
 UNKNOWN = "und"
 TEXTS_TOGETHER = 1000
 # A run of letters; a very long one, as in scripts without spaces, counts as several.
@@ -31,32 +31,32 @@ class SuffixAutomaton:
     """The least automaton that accepts every substring of ``text``."""
 
     def __init__(self, text: str):
-        self.next: list[dict[str, int]] = [{}]
+        following: list[dict[str, int]] = [{}]
         link, length, last = [-1], [0], 0
         for c in text:
-            state, at = len(self.next), last
-            self.next.append({})
+            state, at = len(following), last
+            following.append({})
             length.append(length[last] + 1)
             link.append(0)
-            while at >= 0 and c not in self.next[at]:
-                self.next[at][c] = state
+            while at >= 0 and c not in following[at]:
+                following[at][c] = state
                 at = link[at]
             if at >= 0:
-                target = self.next[at][c]
+                target = following[at][c]
                 if length[target] == length[at] + 1:
                     link[state] = target
                 else:
-                    copy = len(self.next)
-                    self.next.append(dict(self.next[target]))
+                    copy = len(following)
+                    following.append(dict(following[target]))
                     length.append(length[at] + 1)
                     link.append(link[target])
-                    while at >= 0 and self.next[at].get(c) == target:
-                        self.next[at][c] = copy
+                    while at >= 0 and following[at].get(c) == target:
+                        following[at][c] = copy
                         at = link[at]
                     link[target] = link[state] = copy
             last = state
 
-        self.edges = sorted((state << 21 | ord(c), target) for state, edges in enumerate(self.next)
+        self.edges = sorted((state << 21 | ord(c), target) for state, edges in enumerate(following)
                             for c, target in edges.items())
         self.edges = np.array(self.edges, np.int64).reshape(-1, 2).T.copy()
 
@@ -105,7 +105,7 @@ class CrossParser:
 
     def phrases(self, texts: list[list[str]]) -> list[np.ndarray]:
         """For each text, given as words, its phrases under each language."""
-        if len(self.places) > REMEMBERED_WORDS:
+        if len(self.places) > min(REMEMBERED_WORDS, REMEMBERED_COUNTS // max(1, len(self.automata))):
             self.places, self.counts = {}, self.counts[:0]
         new = sorted(set().union(*texts).difference(self.places), key=len)
         parts = [self.counts]
@@ -122,22 +122,34 @@ def _parser(texts: tuple[str, ...]) -> CrossParser:
     return CrossParser(texts)
 
 
+def _joined(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+    """The training text of one label from its drawn excerpts, in the order of their hashes."""
+    found, length = [], 0
+    for excerpt in rows.sort_by("hash")["text"].to_pylist():
+        if length >= TRAINING_CHARS:
+            break
+        found.append(_normal(excerpt))
+        length += len(found[-1])
+    return pa.table({"lang": pa.array([key[0].as_py()], pa.string()), "text": pa.array(["".join(found)[:TRAINING_CHARS]], pa.string())})
+
+
 def training_texts(docs: DataFrame, text_col: str, lang_col: str) -> dict[str, str]:
-    """Label -> training text: the starts of labelled documents, drawn by a hash of the text up to the bounds above."""
-    rows = docs.where(F.col(lang_col).isNotNull()).select(
-        F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text"))
-    languages = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()
-    wanted = 8 * TRAINING_CHARS // DOCUMENT_CHARS
-    share = F.lit(0.0)
-    for r in languages:
-        share = F.when(F.col("lang") == r.lang, wanted / r["count"]).otherwise(share)
-    found = {r.lang: "" for r in sorted(languages)}
-    drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)).select(
-        "lang", F.substring("text", 1, DOCUMENT_CHARS).alias("text"))
-    for r in drawn.orderBy(F.xxhash64("text"), "text").limit(2 * wanted * max(1, len(languages))).collect():
-        if r.text and len(found[r.lang]) < TRAINING_CHARS:
-            found[r.lang] += _normal(r.text)
-    return {lang: text[:TRAINING_CHARS] for lang, text in found.items() if text.strip()}
+    """Label -> training text, for every label: excerpts of its distinct texts, drawn by hash up to the bounds above.
+
+    An excerpt starts at a hashed place, so that shared openings do not fill the
+    training text. Labels with little text give all of it.
+    """
+    text = F.col(text_col).cast("string")
+    rows = docs.where(F.col(lang_col).isNotNull() & text.rlike(r"\p{L}")).select(
+        F.col(lang_col).cast("string").alias("lang"), text.alias("text"), F.xxhash64(text).alias("hash"))
+    sizes = (rows.groupBy("lang", "hash").agg(F.max(F.least(F.length("text"), F.lit(DOCUMENT_CHARS))).alias("chars"))
+             .groupBy("lang").agg((F.lit(4.0 * TRAINING_CHARS) / F.sum("chars")).alias("share")))
+    start = F.pmod(F.xxhash64("hash"), F.greatest(F.length("text") - DOCUMENT_CHARS, F.lit(0)) + 1).cast("int") + 1
+    drawn = (rows.join(F.broadcast(sizes), "lang").where(F.pmod("hash", F.lit(1 << 20)) < F.col("share") * (1 << 20))
+             .select("lang", "hash", F.col("text").substr(start, F.lit(DOCUMENT_CHARS)).alias("text"))
+             .dropDuplicates(["lang", "hash"]))
+    found = drawn.groupBy("lang").applyInArrow(_joined, "lang string, text string").collect()
+    return {r.lang: r.text for r in sorted(found) if r.text.strip()}
 
 
 def identify_languages(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -148,7 +160,7 @@ def identify_languages(docs: DataFrame, training: DataFrame, id_col: str = "doc_
     has no letters, and to every text if ``training`` has no labelled text. The
     score is the share of phrases that the second-best language has of both: 0.5
     for a tie, which the first label in alphabetical order wins, and 1 for the
-    only language. Training reads a bounded number of rows; prediction reads whole texts.
+    only language. Every label is learned, from a bounded sample of its texts; prediction reads whole texts.
     """
     learned = training_texts(training, text_col, lang_col)
     known = docs.sparkSession.sparkContext.broadcast(learned)
