@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacanteflow.llm import (embedding_dedup, jaccard_join, language_id, line_dedup, packing, personal_data, quality_rules,
-                             sharding, token_files, tokens)
+from vacanteflow.llm import (embedding_dedup, fill_in_middle, jaccard_join, language_id, line_dedup, packing, personal_data,
+                             piece_tokens, quality_rules, sharding, token_files, tokens)
 from vacanteflow.session import scratch_path
 from vacanteflow.sources.tables import table_path
 
@@ -75,3 +75,17 @@ def personal_data_spans(spark: SparkSession, location: str) -> DataFrame:
     counts = [personal_data.count_of(F.col("base_spans"), kind).alias(f"n_{kind}") for kind in personal_data.FORMATS]
     return found.select("doc_id", *counts, F.sha2(personal_data.listed(F.col("base_spans")).cast("binary"), 256).alias("base_sha256"),
                         personal_data.listed(F.col("spans")).alias("spans"))
+
+
+def fill_in_middle_examples(spark: SparkSession, location: str) -> DataFrame:
+    """One fill-in-the-middle example per document: its form and cuts, and digests of it and of the text restored from it."""
+    made = fill_in_middle.restore_texts(fill_in_middle.fill_in_middle(documents(spark, location)))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *[
+        F.sha2(F.col(c).cast("binary"), 256).alias(name) for c, name in (("output", "output_sha256"), ("text", "restored_sha256"))])
+
+
+def piece_token_round_trips(spark: SparkSession, location: str) -> DataFrame:
+    """Digests of every document's token ids in the multilingual vocabulary and of the bytes decoded from them."""
+    made = piece_tokens.decode_pieces(piece_tokens.encode_pieces(documents(spark, location)))
+    return made.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                       F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
