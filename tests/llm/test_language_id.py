@@ -29,10 +29,10 @@ def test_held_out_accuracy(spark):
 def test_odd_texts(spark):
     training = spark.createDataFrame([("the cat and the dog", "en"), ("le chat et le chien", "fr"), (None, "xx"), ("123", "yy"),
                                       ("abc", None)], "text string, lang string")
-    rows = [(1, None), (2, ""), (3, "12 + _ !"), (4, "THE DOG"), (5, "le chien"), (6, "le chien"), (7, "ж"), (None, "the " * 50_000)]
+    rows = [(1, None), (2, ""), (3, "12 + _ !"), (4, "THE DOG"), (5, "le chien"), (6, "le chien"), (7, "ж"), (8, "²"), (9, "½ ①"), (None, "the " * 50_000)]
     docs = spark.createDataFrame([(i, t, "de", 0.3) for i, t in rows], "doc_id int, text string, lang_pred string, score double")
     got = {r.doc_id: r for r in identify_languages(docs, training).collect()}
-    assert {i: r.lang_pred for i, r in got.items()} == {1: "und", 2: "und", 3: "und", 4: "en", 5: "fr", 6: "fr", 7: "en", None: "en"}
+    assert {i: r.lang_pred for i, r in got.items()} == {1: "und", 2: "und", 3: "und", 4: "en", 5: "fr", 6: "fr", 7: "en", 8: "und", 9: "und", None: "en"}
     assert got[1].score == 0 and got[7].score == 0.5 and all(0 <= r.score <= 1 for r in got.values())
     assert {r.lang_pred for r in identify_languages(docs, training.limit(0)).collect()} == {"und"}
     assert identify_languages(docs.limit(0), training).collect() == []

@@ -46,3 +46,11 @@ def test_one_short_repeated_line_is_no_reason_to_reject(spark):
     got = {r.doc_id: r.quality for r in quality_rules(docs, repeat_percent=100).collect()}
     assert got[1].kept and got[1].counts.n_dup_lines == 1 and got[1].counts.dup_line_chars == 17
     assert got[2].failed_rules == ["repeated_lines"]
+
+
+def test_capitals_and_other_languages_pass_the_stop_word_rule(spark):
+    prose = " ".join(f"the part{i} of item{i} is here." for i in range(30))
+    docs = spark.createDataFrame([(1, prose.upper(), "en"), (2, " ".join(f"sana{i}" for i in range(90)), "fi"),
+                                  (3, " ".join(f"word{i}" for i in range(90)), None)], "doc_id int, text string, lang string")
+    got = {r.doc_id: r.quality.kept for r in quality_rules(docs, lang_col="lang").collect()}
+    assert got == {1: True, 2: True, 3: False}

@@ -34,9 +34,9 @@ from pyspark.sql import functions as F
 from vacanteflow.llm.prefilter import split_by_keys
 from vacanteflow.llm.shingles import mix, shingle_sets
 from vacanteflow.operators.components import connected_components
-from vacanteflow.session import stored
+from vacanteflow.session import configure, stored
 
-COUNT_BLOCK = 4 << 20      # n-grams counted together in a task before their counts are sent on
+COUNT_BLOCK = 1 << 20      # n-grams counted together in a task before their counts are sent on
 FREQUENT_ELEMENTS = 1 << 18  # most elements in the broadcast table of frequent ones (4 MB)
 CELL_SETS = 1024           # most sets on each side of a cell
 CELL_ELEMENTS = 1 << 20    # most elements on each side of a cell, but for one larger set
@@ -97,7 +97,7 @@ def _prefixes(k: int, percent: int, frequent) -> Callable:
                 key, n = _set_key(s), len(s)
                 if not n or key in done:
                     continue
-                if len(done) < 1 << 20:  # copies met again in this task add nothing
+                if len(done) < 1 << 17:  # copies met again in this task add nothing
                     done.add(key)
                 if len(elements):
                     at = np.minimum(np.searchsorted(elements, s), len(elements) - 1)
@@ -239,8 +239,10 @@ def jaccard_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Texts are sets of ``k``-word runs, with A-Z lower-cased; a shorter text is one
     run of all its words. component_id is the smallest id in the class. A NULL or
     wordless text has no shingles and is a class of its own, also beside equal
-    ones. Repeated rows are kept and share a class. Other columns are ignored.
+    ones. Repeated rows are kept and share a class. Rows with a NULL id have shingles too,
+    but a class of texts takes its smallest id that is not NULL. Other columns are ignored.
     """
+    configure(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     id_type = texts.schema["id"].dataType
     found = stored(texts.select(F.col("id").cast("string"), "text")

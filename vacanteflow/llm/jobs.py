@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from vacanteflow.llm import (embedding_dedup, fill_in_middle, jaccard_join, language_id, line_dedup, packing, personal_data,
                              piece_tokens, quality_rules, sharding, token_files, tokens)
-from vacanteflow.session import scratch_path
+from vacanteflow.session import configure, scratch_path
 from vacanteflow.sources.tables import table_path
 
 
 def documents(spark: SparkSession, location: str) -> DataFrame:
-    return spark.read.parquet(table_path(location, "documents"))
+    return configure(spark).read.parquet(table_path(location, "documents"))
 
 
 def shingle_classes(spark: SparkSession, location: str) -> DataFrame:
@@ -22,7 +22,7 @@ def shingle_classes(spark: SparkSession, location: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, location: str) -> DataFrame:
     """The quality counts and verdict of every document."""
-    return (quality_rules.quality_rules(documents(spark, location).select("doc_id", "text"))
+    return (quality_rules.quality_rules(documents(spark, location).select("doc_id", "text", "lang"), lang_col="lang")
             .select("doc_id", "quality.counts.*", "quality.base_failed", "quality.failed_rules", "quality.kept"))
 
 

@@ -27,6 +27,11 @@ TEXTS_TOGETHER = 1000
 _WORD = re.compile(r"[^\W\d_]{1,32}")
 
 
+def words_of(text: str) -> list[str]:
+    """The lower-case words of ``text``; runs of number signs such as superscripts and fractions are none."""
+    return [w for w in _WORD.findall(text.lower()) if w.isalpha() or any(map(str.isalpha, w))]
+
+
 class SuffixAutomaton:
     """The least automaton that accepts every substring of ``text``."""
 
@@ -86,7 +91,7 @@ class SuffixAutomaton:
 
 def _normal(text: str) -> str:
     """Lower-case words with one space around each."""
-    return f" {' '.join(_WORD.findall(text.lower()))} "
+    return f" {' '.join(words_of(text))} "
 
 
 def _characters(words: list[str]) -> np.ndarray:
@@ -182,7 +187,7 @@ def identify_languages(docs: DataFrame, training: DataFrame, id_col: str = "doc_
         for whole in batches:
             for start in range(0, whole.num_rows, TEXTS_TOGETHER):
                 batch = whole.slice(start, TEXTS_TOGETHER)
-                words = [_WORD.findall((t or "").lower()) for t in batch.column(1).to_pylist()]
+                words = [words_of(t or "") for t in batch.column(1).to_pylist()]
                 found = [judge(x) for x in parser.phrases(words)] if labels else [(UNKNOWN, 0.0)] * len(words)
                 yield pa.record_batch([batch.column(0), pa.array([x[0] for x in found], pa.string()),
                                        pa.array([x[1] for x in found], pa.float64())], ["id", "lang_pred", "score"])

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacanteflow.llm.prefilter import split_by_keys
-from vacanteflow.session import stored
+from vacanteflow.session import configure, stored
 
 MIN_WORDS = 50
 _RUNS = "array<struct<first:int,last:int>>"
@@ -114,6 +114,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     NULL id are left alone, and rows repeated whole do not count as repeats of
     each other. An input column named ``removed_lines`` is replaced.
     """
+    configure(docs.sparkSession)
     text = F.col(text_col).cast("string")
     id_type = docs.schema[id_col].dataType.simpleString()
     lines = stored(docs.where(F.col(id_col).isNotNull())
@@ -140,13 +141,14 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     later, _ = split_by_keys(lines.select("id", "text_key", "places", "hashes"), line_key, matches, line_key)
     runs = stored(later.join(by_text, ["id", "text_key"]).select("id", "text_key", "places", "hashes", "sources")
                   .mapInArrow(_runs(), f"id {id_type}, text_key long, runs {_RUNS}")
-                  .where(F.size("runs") > 0).select(F.col("id").alias("_run_id"), F.col("text_key").alias("_run_key"),
-                                                    F.col("runs").alias("_runs")), "repeated-runs")
+                  .where(F.size("runs") > 0), "repeated-runs")
 
-    changed, unchanged = split_by_keys(docs.drop("removed_lines"), F.xxhash64(F.col(id_col)), runs, F.xxhash64("_run_id"))
-    kept = F.filter(F.split(text, "\n"), lambda _, i: ~F.exists("_runs", lambda r: i.between(r["first"], r["last"])))
+    changed, unchanged = split_by_keys(docs.drop("removed_lines"), F.xxhash64(F.col(id_col)), runs, F.xxhash64("id"))
+    kept = F.filter(F.split(F.col("row")[text_col].cast("string"), "\n"), lambda _, i: ~F.exists("runs", lambda r: i.between(r["first"], r["last"])))
     none = F.array().cast(_RUNS)
-    return (changed.join(runs, (F.col(id_col) == F.col("_run_id")) & (F.xxhash64(text) == F.col("_run_key")), "left")
-            .withColumn(text_col, F.when(F.col("_runs").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n")))
-            .withColumn("removed_lines", F.coalesce("_runs", none)).drop("_run_id", "_run_key", "_runs")
+    left = F.when(F.col("runs").isNull(), F.col("row")[text_col]).otherwise(F.array_join(kept, "\n"))
+    return (changed.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.xxhash64(text).alias("text_key"))
+            .join(runs, ["id", "text_key"], "left")
+            .select(*[(left if c == text_col else F.col("row")[c]).alias(c) for c in changed.columns],
+                    F.coalesce("runs", none).alias("removed_lines"))
             .unionByName(unchanged.withColumn("removed_lines", none)))

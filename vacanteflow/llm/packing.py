@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacanteflow.llm import tokens
+from vacanteflow.session import configure
 
 PIECE_SCHEMA = ("start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 
@@ -82,6 +83,7 @@ def pack_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     Every id lies in one piece; offsets have no gaps; no sequence holds more than
     ``capacity`` ids. Repeated rows are packed each on their own.
     """
+    configure(docs.sparkSession)
     path = path or tokens.vocabulary_path()
     slack = capacity // 64 if slack is None else slack
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
@@ -90,9 +92,9 @@ def pack_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         packer = Packer(capacity, TaskContext.get().partitionId() << 40)
 
         def rows(placed: list[tuple]) -> pa.RecordBatch:
-            ids, n, ids_of, start, length, sequence, offset = zip(*placed)
+            ids, n, cut, cut_at, start, length, sequence, offset = zip(*placed)
             return pa.record_batch([pa.array(ids, id_type), pa.array(start, pa.int64()), pa.array(length, pa.int64()),
-                                    pa.array([x[a:a + m].astype("<u4").tobytes() for x, a, m in zip(ids_of, start, length)],
+                                    pa.array([x[a - at:a - at + m].tobytes() for x, at, a, m in zip(cut, cut_at, start, length)],
                                              pa.binary()),
                                     pa.array(n, pa.int64()), pa.array(sequence, pa.int64()), pa.array(offset, pa.int64())],
                                    ["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
@@ -101,9 +103,10 @@ def pack_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         for part, ids in tokens.encoded(batches, path):
             id_type, placed = part.column(0).type, []
             for key, x in zip(part.column(0).to_pylist(), ids):
-                x, start = np.append(x, np.uint32(end_id)), 0
+                x, start = np.append(x, np.uint32(end_id)).astype("<u4"), 0
                 for length in piece_lengths(len(x), capacity, slack):
-                    placed += packer.add((key, len(x), x, start, length))
+                    piece = x[start:start + length].copy()  # a waiting piece must not keep its whole document
+                    placed += packer.add((key, len(x), piece, start, start, length))
                     start += length
             if placed:
                 yield rows(placed)

@@ -102,7 +102,7 @@ def trusted_labels(values: DataFrame) -> DataFrame:
     believed, before = edges.where("seed is not null").select("value").distinct(), 0
     while True:
         labels = stored(edges.join(believed.withColumn("believed", F.lit(1)), "value", "left").groupBy("label").agg(
-            F.count("believed").alias("n"), F.count(F.lit(1)).alias("values"), F.mode("seed").alias("kind"))
+            F.count("believed").alias("n"), F.count(F.lit(1)).alias("values"), F.mode("seed", deterministic=True).alias("kind"))
             .where((F.col("n") / F.col("values") >= LABEL_SCORE) & (F.col("n") >= LABEL_VALUES)), "labels")
         count = labels.count()
         if count == before:
@@ -143,9 +143,10 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
             "new", F.array().cast(_SPAN)))).alias("spans")), "spans")
     empty = F.array().cast(_SPAN)
     holding, others = split_by_keys(docs, key, spans, F.col("_text"))
-    return (holding.withColumns({"_text": key, "_length": F.length(text)}).join(spans, ["_text", "_length"], "left")
-            .withColumns({"base_spans": F.coalesce("base_spans", empty), "spans": F.coalesce("spans", empty)})
-            .drop("_text", "_length").unionByName(others.withColumns({"base_spans": empty, "spans": empty})))
+    return (holding.select(F.struct("*").alias("_row"), key.alias("_text"), F.length(text).alias("_length"))
+            .join(spans, ["_text", "_length"], "left")
+            .select("_row.*", F.coalesce("base_spans", empty).alias("base_spans"), F.coalesce("spans", empty).alias("spans"))
+            .unionByName(others.withColumns({"base_spans": empty, "spans": empty})))
 
 
 def count_of(spans: Column, kind: str) -> Column:

@@ -34,6 +34,6 @@ def split_by_keys(df: DataFrame, row_hash: Column, keys: DataFrame, key_hash: Co
                         .groupBy("_bitmap").agg(F.bitmap_construct_agg("_bit").alias("_marks")))
     bitmap, bit = _place(row_hash)
     byte = F.conv(F.hex(F.substring("_marks", F.floor(F.col("_at") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    marked = (df.withColumns({"_bitmap": bitmap, "_at": bit}).join(marks, "_bitmap", "left")
+    marked = (df.select(F.struct("*").alias("_row"), bitmap.alias("_bitmap"), bit.alias("_at")).join(marks, "_bitmap", "left")
               .withColumn("_maybe", F.coalesce(F.getbit(byte, F.col("_at") % 8) == 1, F.lit(False))))
-    return tuple(marked.where(side).select(df.columns) for side in (F.col("_maybe"), ~F.col("_maybe")))
+    return tuple(marked.where(side).select("_row.*") for side in (F.col("_maybe"), ~F.col("_maybe")))

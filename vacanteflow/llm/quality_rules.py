@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 SPACES = r"[\x20\x09-\x0D]+"
 
-# Frequent function words of English, Spanish, French and German.
+# Frequent function words of the languages named below.
+STOP_WORD_LANGUAGES = ("en", "es", "fr", "de")
 STOP_WORDS = (
     "the of and to in is it that for on as with be by at this are or from an not have was but "
     "de la que el en los las del se por con una su para es al lo como más "
@@ -103,7 +104,7 @@ def measures(text: Column) -> Column:
             "n_dup_lines": bound(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))),
             "dup_line_chars": bound(lines, _repeated_chars),
             "n_repeat_words": _repeated_words(words),
-            "n_stop_words": F.size(F.filter(words, lambda w: w.isin(STOP_WORDS))),
+            "n_stop_words": F.size(F.filter(words, lambda w: F.lower(w).isin(STOP_WORDS))),
             "n_lines": F.size(lines),
         }
         return F.struct(*[value.cast("long").alias(name) for name, value in fields.items()])
@@ -112,18 +113,23 @@ def measures(text: Column) -> Column:
 
 
 def quality_rules(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = RULES, min_words: int = 50,
-                  repeat_percent: int = 50) -> DataFrame:
+                  repeat_percent: int = 50, lang_col: str | None = None) -> DataFrame:
     """``docs`` with one struct column ``quality``: the counts, ``base_failed``, ``failed_rules`` and ``kept``.
 
     A text fails the base test with fewer than ``min_words`` words, or with more
     than ``repeat_percent`` of them in repeated three-word windows. It is kept if
     it passes the base test and every rule. NULL and empty texts have no words
-    and so are not kept. An input column named ``quality`` is replaced.
+    and so are not kept. Stop words are known for a few languages; texts that
+    ``lang_col`` gives another language are not judged by them. An input column
+    named ``quality`` is replaced.
     """
+    covered = F.coalesce(F.col(lang_col).isin(*STOP_WORD_LANGUAGES), F.lit(True)) if lang_col else F.lit(True)
+
     def judged(m: Column) -> Column:
         base_failed = (m["n_words"] < min_words) | (100 * m["n_repeat_words"] > repeat_percent * m["n_words"])
         failed = F.array_compact(F.array(*[
-            F.when((m[r.per] > 0) & ~(m[r.measure] / F.nullif(m[r.per], F.lit(0))).between(r.low, r.high), r.name)
+            F.when((m[r.per] > 0) & ~(m[r.measure] / F.nullif(m[r.per], F.lit(0))).between(r.low, r.high)
+                   & (covered if r.measure == "n_stop_words" else F.lit(True)), r.name)
             for r in rules]))
         return F.struct(m.alias("counts"), base_failed.alias("base_failed"), failed.alias("failed_rules"),
                         (~base_failed & (F.size(failed) == 0)).alias("kept"))

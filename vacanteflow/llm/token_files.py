@@ -181,12 +181,12 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """(doc_id, start, n_tokens, ids) of every document; ``start`` counts the ids of all documents before it.
 
     Each document is found by its key through its file's index. ``ids`` holds
-    little-endian unsigned 32-bit numbers. There is one task for each few files.
+    little-endian unsigned 32-bit numbers. Files are read in parallel.
     """
     files = spark.read.schema(_FILES).parquet(f"{folder}/files")
     # One row per file: the running total needs no more than that.
     placed = (files.withColumn("start", F.sum("n_tokens").over(Window.orderBy("part")) - F.col("n_tokens"))
-              .select("part", "file", "start").repartition("part"))
+              .select("part", "file", "start").repartition(max(1, files.count()), "part"))  # a given number is not coalesced
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
