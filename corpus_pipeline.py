@@ -24,7 +24,8 @@ def _with_text(docs: DataFrame, text: Column, columns: list[str]) -> DataFrame:
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    return quality_rules.quality_rules(docs).where("quality.kept").select(docs.columns)
+    labelled = "lang" if "lang" in docs.columns else None
+    return quality_rules.quality_rules(docs, lang_col=labelled).where("quality.kept").select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

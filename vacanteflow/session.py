@@ -7,9 +7,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on. Duplicate keys in a feed object keep the last
-# value, as common JSON readers do, instead of nulling the whole page.
+# value, as common JSON readers do, instead of nulling the whole page. Rows go to
+# Python workers in small batches, so that long texts do not fill an executor.
 REQUIRED_CONF = {
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 # Settings that suit the workload: adaptive execution coalesces the many
@@ -23,7 +25,7 @@ RECOMMENDED_CONF = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings that the feed parsing needs to an existing session."""
+    """Apply the settings that the jobs need to an existing session."""
     for key, value in REQUIRED_CONF.items():
         spark.conf.set(key, value)
     return spark
