@@ -45,14 +45,17 @@ def json_type(value: Column) -> Column:
 
 
 def parse_document(body: Column) -> Column:
-    """``[document, 0]`` as Variant, or more or fewer elements if ``body`` is not one JSON value."""
-    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]")))
+    """``[document, hash of the body]`` as Variant; NULL if ``body`` does not start with JSON.
+
+    The parser stops at the end of the array, wherever it is: see ``is_document``.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), F.xxhash64(body).cast("string"), F.lit("]")))
 
 
-def only_document(parsed: Column) -> Column:
-    """The document of ``parse_document``; NULL when text follows it or it is not JSON."""
-    one = F.try_variant_get(parsed, "$[1]", "variant").isNotNull() & F.try_variant_get(parsed, "$[2]", "variant").isNull()
-    return F.when(one, F.try_variant_get(parsed, "$[0]", "variant"))
+def is_document(parsed: Column, body: Column) -> Column:
+    """Whether ``body`` is one JSON value and no more. A body that closes the array itself does not know its own hash."""
+    return F.coalesce((F.try_variant_get(parsed, "$[1]", "bigint") == F.xxhash64(body))
+                      & F.try_variant_get(parsed, "$[2]", "variant").isNull(), F.lit(False))
 
 
 def json_text(value: Column, t: Column) -> Column:

@@ -9,7 +9,7 @@ order, so repeated landings never repeat records.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacanteflow.functions import json as J
@@ -25,16 +25,19 @@ def with_parsed_body(feed: DataFrame) -> DataFrame:
     a filter condition would otherwise parse it once per reference.
     """
     configure(feed.sparkSession)
-    doc = (feed.select("*", J.parse_document(F.col("body")).alias("_parsed"))
-           .withColumn("_doc", J.only_document(F.col("_parsed"))).drop("_parsed"))
-    res = doc.select("*", J.get(F.col("_doc"), "resultados").alias("_res"))
-    arr = res.select("*", J.as_array(F.col("_res")).alias("_arr"))
-    ok = F.coalesce(J.is_object(F.col("_doc")) & (F.col("_res").isNull() | F.col("_arr").isNotNull()),
-                    F.lit(False))
-    return (arr.select("*", ok.alias("usable"))
+    parsed = feed.select("*", J.parse_document(F.col("body")).alias("_parsed"))
+    found = parsed.select("*", _records("_parsed").alias("_found"))
+    is_object = F.try_variant_get("_parsed", "$[0]", "struct<>").isNotNull()
+    absent = F.try_variant_get("_parsed", "$[0].resultados", "variant").isNull()
+    usable = J.is_document(F.col("_parsed"), F.col("body")) & (F.col("_found").isNotNull() | is_object & absent)
+    return (found.select("*", usable.alias("usable"))
             .select(*feed.columns, "usable",
-                    F.when(F.col("usable"), F.coalesce(F.size("_arr"), F.lit(0)).cast("bigint")).alias("records"))
-            )
+                    F.when(F.col("usable"), F.coalesce(F.size("_found"), F.lit(0)).cast("bigint")).alias("records")))
+
+
+def _records(parsed: str) -> Column:
+    """``resultados`` of a body from ``parse_document``, read in place; NULL unless it is an array."""
+    return F.try_variant_get(parsed, "$[0].resultados", "array<variant>")
 
 
 def page_choice(feed: DataFrame) -> DataFrame:
@@ -68,9 +71,8 @@ def records_of_pages(pages: DataFrame, keep_pages: bool = False) -> DataFrame:
     """
     configure(pages.sparkSession)
     extra = ["usable"] if keep_pages else []
-    parsed = (pages.select(*PAGE_KEY, *extra, "fetched_at", J.parse_document(F.col("body")).alias("_parsed"))
-              .withColumn("_doc", J.only_document(F.col("_parsed"))))
-    arr = J.as_array(J.get(F.col("_doc"), "resultados"))
+    parsed = pages.select(*PAGE_KEY, *extra, "fetched_at", "body", J.parse_document(F.col("body")).alias("_parsed"))
+    arr = F.when(J.is_document(F.col("_parsed"), F.col("body")), _records("_parsed"))
     explode = F.posexplode_outer(arr) if keep_pages else F.posexplode(arr)
     return (parsed.select(*PAGE_KEY, *extra, "fetched_at", explode.alias("pos", "rec"))
             .select(*PAGE_KEY, F.col("pos").cast("int").alias("pos"), *extra, "fetched_at", "rec"))

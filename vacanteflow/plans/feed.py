@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacanteflow.operators import landing, merge, metrics, records
-from vacanteflow.plans import load
-from vacanteflow.session import configure, scratch_path
+from vacanteflow.operators import history, landing, merge, metrics, records
+from vacanteflow.plans import load, runs
+from vacanteflow.session import configure, scratch_path, stored
+from vacanteflow.sources.buckets import BucketStore
 from vacanteflow.sources.store import TableStore
 from vacanteflow.sources.tables import read_table
 
@@ -145,3 +146,16 @@ def load_metrics(spark: SparkSession, location: str) -> DataFrame:
 
 def record_quarantine(spark: SparkSession, location: str) -> DataFrame:
     return run_full_load(spark, location).read("quarantine").select("run_id", "page", "pos", "status", "record")
+
+
+def load_runs(spark: SparkSession, location: str) -> DataFrame:
+    """Load the crawl runs onto the stored tables one after another, with a version after each, and report each run."""
+    store = BucketStore(spark, scratch_path(spark, "run-store"))
+    runs.start_store(store, read_table(spark, location, "postings"), read_table(spark, location, "providers"))
+    return runs.load_runs(store, _feed(spark, location))
+
+
+def posting_history(spark: SparkSession, location: str) -> DataFrame:
+    """Every version of every posting, written as a table."""
+    winners = stored(runs.run_winners(_feed(spark, location)), "run-winners")
+    return stored(history.posting_history(read_table(spark, location, "postings"), winners), "posting-history")
