@@ -68,3 +68,22 @@ def test_search_index_has_every_word_of_every_posting(spark, postings):
     assert {(r.palabra, r.codigo_vacante): (r.veces, r.postings) for r in rows} == {k: (n, holders[k[0]]) for k, n in want.items()}
     assert holders.most_common(1)[0][1] > 0.4 * postings.count()  # a word that many postings share
     assert serving.search_index(spark.createDataFrame([], POSTINGS)).collect() == []
+
+
+def test_listing_positions_number_every_listing(spark, postings):
+    want = defaultdict(list)
+    rows = sorted(postings.collect(), key=lambda r: (-(r.fecha_publicacion or dt.date.min).toordinal(), r.codigo_vacante.encode()))
+    for r in rows:
+        for chosen in itertools.product((False, True), repeat=4):
+            if all(r[c] for c, on in zip(serving.FILTERS, chosen) if on):
+                want[tuple(r[c] if on else None for c, on in zip(serving.FILTERS, chosen))].append(r.codigo_vacante)
+    places = serving.listing_positions(postings, range_rows=7).persist()  # many ranges
+    found = places.collect()
+    assert len(found) == sum(map(len, want.values()))
+    assert {(*r[:4], r.posicion): r.codigo_vacante for r in found} == {
+        (*listing, i): code for listing, codes in want.items() for i, code in enumerate(codes, 1)}
+    department = max((k for k in want if k[0] and not any(k[1:])), key=lambda k: len(want[k]))[0]
+    for filters in ({}, {"departamento": department}):
+        page = serving.positions_of_page(places, 3, 5, **filters).collect()
+        assert [r.codigo_vacante for r in page] == [r[0] for r in reports.listing_page(postings, 3, 5, **filters).collect()]
+    assert serving.listing_positions(spark.createDataFrame([], POSTINGS)).collect() == []

@@ -1,4 +1,4 @@
-"""Tables computed ahead for screens: filter counts, open postings by day, and a word index."""
+"""Tables computed ahead for screens: filter counts, listing positions, open postings by day, and a word index."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vacanteflow.functions.text import fold_text
+from vacanteflow.operators.reports import listing_order
 from vacanteflow.session import stored
 
 FILTERS = ("departamento", "nivel_estudios", "tipo_contrato", "rango_salarial")
@@ -36,6 +37,44 @@ def filter_cube(postings: DataFrame) -> DataFrame:
     return set_values.select(*FILTERS, "total", "plazas").unionByName(no_filter)
 
 
+def listing_positions(postings: DataFrame, range_rows: int = 1 << 18) -> DataFrame:
+    """The place (posicion, from 1) of each posting in every filtered listing that it belongs to, in listing order.
+
+    NULL means that a filter is not set; as in ``filter_cube``, NULL and empty
+    values are no filter values. The postings are sorted once, into ranges of about
+    ``range_rows``. A place is the number of the listing's postings in earlier
+    ranges, from a sum over counts, plus the place within the range, so no task
+    holds a whole listing.
+    """
+    values = postings.select("codigo_vacante", "fecha_publicacion", *[F.nullif(F.col(c), F.lit("")).alias(c) for c in FILTERS])
+    ranges = values.count() // range_rows + 1
+    ordered = stored(values.repartitionByRange(ranges, *listing_order()).withColumn("_range", F.spark_partition_id()), "listing-order")
+    listed = ordered
+    for c in FILTERS:
+        choices = F.when(F.col(c).isNull(), F.array(F.lit(None).cast("string"))).otherwise(F.array(F.lit(None), F.col(c)))
+        listed = listed.withColumn(c, F.explode(choices))
+    listing = F.struct(*FILTERS)
+    counts = listed.groupBy(listing.alias("_listing"), "_range").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_listing").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.select("_listing", "_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_listing", "_range").orderBy(*listing_order()))
+    return (listed.withColumn("_listing", listing).withColumn("_place", place).join(before, ["_listing", "_range"])
+            .select(*FILTERS, (F.col("_before") + F.col("_place")).alias("posicion"), "codigo_vacante"))
+
+
+def positions_of_page(positions: DataFrame, page: int = 1, limit: int = 20, **filters: str | None) -> DataFrame:
+    """The rows of one page of a listing, in order: a range of places, whatever the page.
+
+    A filter that is missing, NULL or empty is not set. All conditions reach the scan, so
+    a table sorted by filters and place is read only where the page lies.
+    """
+    if unknown := set(filters) - set(FILTERS):
+        raise TypeError(f"unknown filters: {sorted(unknown)}")
+    for c in FILTERS:
+        positions = positions.where(F.col(c) == F.lit(filters[c]) if filters.get(c) else F.col(c).isNull())
+    return positions.where(F.col("posicion").between((page - 1) * limit + 1, page * limit)).orderBy("posicion")
+
+
 def vacancy_stock(postings: DataFrame) -> DataFrame:
     """Open postings (abiertas) and their openings (plazas) of each department, on every day on which they change.
 

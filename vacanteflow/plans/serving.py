@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from vacanteflow.operators import serving
+from vacanteflow.operators import forecast, labels, serving
 from vacanteflow.session import configure, stored
 from vacanteflow.sources.tables import read_table
 
@@ -27,3 +29,20 @@ def search_index(spark: SparkSession, location: str) -> DataFrame:
 def vacancy_stock(spark: SparkSession, location: str) -> DataFrame:
     """Open postings by department, on every day on which they change."""
     return serving.vacancy_stock(_postings(spark, location))
+
+
+def listing_positions(spark: SparkSession, location: str) -> DataFrame:
+    """The place of each posting in every filtered listing, in files by listing and place."""
+    places = serving.listing_positions(_postings(spark, location))
+    key = [*serving.FILTERS, "posicion"]
+    return stored(places.repartitionByRange(*key).sortWithinPartitions(*key), "listing-positions")
+
+
+def label_variants(spark: SparkSession, location: str) -> DataFrame:
+    """Labels of postings and providers that are spellings of one another."""
+    return labels.label_variants(_postings(spark, location), read_table(spark, location, "providers"))
+
+
+def department_forecast(spark: SparkSession, location: str, start: _dt.date = _dt.date(2024, 6, 17)) -> DataFrame:
+    """Postings that each department will publish in the four weeks from ``start``."""
+    return forecast.department_forecast(_postings(spark, location), start)
