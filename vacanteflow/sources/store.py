@@ -81,6 +81,10 @@ class TableStore:
         version = max(committed) if version is None else int(version)
         return self._path(version, committed[version], name)
 
+    def paths(self, name: str) -> list[str]:
+        """The folder of ``name`` in every committed version, oldest first (one read of the commit log)."""
+        return [self._path(version, attempt, name) for version, attempt in sorted(self._committed().items())]
+
     def read(self, name: str, version: int | None = None) -> DataFrame:
         return self.spark.read.parquet(self.path(name, version))
 
