@@ -4,7 +4,8 @@ import re
 import numpy as np
 import pytest
 
-from vacanteflow.llm.jaccard_join import jaccard_classes, may_link, parity_bitmap
+from vacanteflow.llm import jaccard_join
+from vacanteflow.llm.jaccard_join import jaccard_classes, linked_sets, may_link, parity_bitmap
 
 
 def words(text):
@@ -17,6 +18,7 @@ def brute_force(rows, k, percent):
         w = words(text)
         sets[i] = {tuple(w[j:j + k]) for j in range(max(1, len(w) - k + 1))} if w else set()
     root = {i: i for i in sets}
+    links = dict.fromkeys(sets, 0)
 
     def find(i):
         while root[i] != i:
@@ -28,11 +30,14 @@ def brute_force(rows, k, percent):
             if a < b and both and 100 * both >= percent * len(sets[a] | sets[b]):
                 x, y = sorted((find(a), find(b)))
                 root[y] = x
-    return {(i, len(sets[i]), find(i)) for i in sets}
+                links[a] += 1
+                links[b] += 1
+    return {(i, len(sets[i]), find(i), links[i]) for i in sets}
 
 
-@pytest.mark.parametrize("k,percent", [(4, 85), (5, 80), (1, 50)])
-def test_classes_equal_brute_force(spark, k, percent):
+@pytest.mark.parametrize("k,percent,cell_sets", [(4, 85, 1024), (5, 80, 1024), (1, 50, 1024), (5, 80, 16)])
+def test_classes_and_links_equal_brute_force(spark, monkeypatch, k, percent, cell_sets):
+    monkeypatch.setattr(jaccard_join, "CELL_SETS", cell_sets)  # small cells split a group over many
     rng = random.Random(k)
     vocabulary = [f"w{i}" for i in range(300)]
     rows = [(1, None), (2, ""), (3, " \t\n"), (4, "one"), (5, "ONE "), (6, "one two"), (7, "Éa b"), (8, "éa b")]
@@ -51,7 +56,7 @@ def test_classes_equal_brute_force(spark, k, percent):
 
 def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(2, "a b c d e"), (2, "a b c d e"), (1, "A b c d e"), (None, "a b c d e")], "doc_id long, text string")
-    assert sorted(map(tuple, jaccard_classes(docs).collect()), key=str) == [(1, 1, 1), (2, 1, 1), (2, 1, 1), (None, 1, 1)]
+    assert sorted(map(tuple, jaccard_classes(docs).collect()), key=str) == [(1, 1, 1, 3), (2, 1, 1, 3), (2, 1, 1, 3), (None, 1, 1, 3)]
     assert jaccard_classes(docs.limit(0)).collect() == []
 
 
@@ -68,3 +73,16 @@ def test_bitmaps_rule_out_no_linked_pair():
             assert near.all() or 100 * common < 80 * union
             ruled_out += not near.any()
     assert ruled_out > 20
+
+
+def test_derived_answers_equal_direct_ones():
+    rng = np.random.default_rng(4)
+    bases = [rng.integers(0, 1 << 40, 200, dtype=np.uint64) for _ in range(4)]
+    sets = []
+    for i in range(120):
+        kept = rng.random(200) < rng.choice([0.8, 0.95, 0.99])
+        sets.append(np.unique(np.concatenate([bases[i % 4][kept], rng.integers(0, 1 << 40, rng.integers(0, 20), dtype=np.uint64)])))
+    found = {x: near.tolist() for x, near in linked_sets(sets, 80)}
+    assert found == {i: [j for j, b in enumerate(sets) if j != i and 100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b))]
+                     for i, a in enumerate(sets)}
+    assert any(found.values())

@@ -12,14 +12,16 @@ indexes only these prefixes and skips work by the relations between sets:
    bounds the size of a similar partner, so the list falls into blocks that
    cannot match each other, and blocks of one entry are skipped whole.
 4. Each block names a pivot. The sets met with one pivot are compared in cells
-   of bounded size: first the pivot with all, then each set only with those not
-   yet in its component, whose answers already follow from a similar set's.
-   Only sets that may have a partner in the cell are sent there whole: bitmaps
-   of the parity of their elements differ in no more bits than the sets do in
-   elements, so bitmaps too far apart rule a pair out for certain.
-
-The result is whole for classes: every link lies inside a class, and no pair
-below the threshold joins two classes.
+   of bounded size. Only sets that may have a partner in the cell are sent there
+   whole: bitmaps of the parity of their elements differ in no more bits than the
+   sets do in elements, so bitmaps too far apart rule a pair out for certain.
+5. In a cell, the answers of one set are found from its index lists. Those of the
+   sets that link with it are derived from them: each overlap changes only by the
+   elements that one of the two sets has and the other lacks.
+
+The result is whole: every link lies inside a class and is counted once, in the
+first of the cells where its two sets meet, and no pair below the threshold joins
+two classes.
 """
 
 from __future__ import annotations
@@ -112,21 +114,23 @@ def _prefixes(k: int, percent: int, frequent) -> Callable:
 
 
 def _members(k: int) -> Callable:
-    """One row (pivot, cell, set_key, elements) for each cell in which a document's set is compared."""
+    """One row (cell, set_key, copies, cells, elements) for each cell in which a document's set is compared."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["cell", "set_key", "copies", "cells", "elements"]
         for batch in batches:
             rows, size = [], 0
-            for s, wanted, cells in zip(shingle_sets(batch.column(0), k), batch.column(1).to_pylist(),
-                                        batch.column(2).to_pylist()):
+            for s, wanted, copies, cells in zip(shingle_sets(batch["text"], k), *(batch[c].to_pylist() for c in ("set_key", "copies", "cells"))):
                 if _set_key(s) != wanted:
                     continue
-                rows += [(c["pivot"], c["cell"], wanted, s.tobytes()) for c in cells]
-                size += s.nbytes * len(cells)
-                if size > 8 << 20:
-                    yield pa.record_batch([pa.array(c) for c in zip(*rows)], ["pivot", "cell", "set_key", "elements"])
-                    rows, size = [], 0
+                elements, all_cells = s.tobytes(), np.array(cells, np.int64).tobytes()
+                for cell in cells:
+                    rows.append((cell, wanted, copies, all_cells, elements))
+                    size += len(elements) + len(all_cells)
+                    if size > 8 << 20:
+                        yield pa.record_batch([pa.array(c) for c in zip(*rows)], names)
+                        rows, size = [], 0
             if rows:
-                yield pa.record_batch([pa.array(c) for c in zip(*rows)], ["pivot", "cell", "set_key", "elements"])
+                yield pa.record_batch([pa.array(c) for c in zip(*rows)], names)
     return run
 
 
@@ -147,51 +151,84 @@ def _near_in_cell(percent: int) -> Callable:
     def run(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         bitmaps = np.frombuffer(b"".join(table["bitmap"].to_pylist()), np.uint64).reshape(table.num_rows, -1)
         near = may_link(table["n"].to_numpy(), bitmaps, percent)
-        return table.select(["set_key", "pivot", "cell"]).filter(pa.array(near))
+        return table.select(["set_key", "cell"]).filter(pa.array(near))
     return run
 
 
-def link_sets(keys: np.ndarray, sets: list[np.ndarray], first: int, percent: int) -> np.ndarray:
-    """For each set the smallest key of its component, where sets link at ``percent`` or more.
+class IndexLists:
+    """For each element that two or more of ``sets`` hold, the sets that hold it; such elements are numbered from 0."""
 
-    The set numbered ``first`` is compared with all others; after that each set
-    is compared only with the sets outside its component so far.
-    """
+    def __init__(self, sets: list[np.ndarray]):
+        self.sets = len(sets)
+        owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        _, element, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        shared = held > 1
+        keep = shared[element]
+        element, owner = (np.cumsum(shared) - 1)[element[keep]], owner[keep]
+        self.of_set = np.split(element, np.searchsorted(owner, np.arange(1, len(sets))))
+        self.holders = owner[np.argsort(element, kind="stable")]
+        self.starts = np.concatenate([[0], np.cumsum(held[shared])])
+
+    def overlaps(self, elements: np.ndarray) -> np.ndarray:
+        """How many of ``elements`` each set holds."""
+        lengths = self.starts[elements + 1] - self.starts[elements]
+        skipped = np.repeat(self.starts[elements] - np.cumsum(lengths) + lengths, lengths)
+        return np.bincount(self.holders[skipped + np.arange(len(skipped))], minlength=self.sets)
+
+
+def linked_sets(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """(number of a set, numbers of the sets that link with it at ``percent`` or more), once for each of different sets."""
     sizes = np.array([len(s) for s in sets], np.int64)
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    values, column, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = held > 1  # an element of one set is in no intersection
-    column_of = np.cumsum(shared) - 1
-    keep = shared[column]
-    width = -(-max(1, int(shared.sum())) // 64) * 8
-    bits = np.zeros((len(sets), width), np.uint8)
-    at = column_of[column[keep]]
-    np.bitwise_or.at(bits, (owner[keep], at >> 3), (1 << (at & 7)).astype(np.uint8))
-    words = bits.view(np.uint64)
-    component = np.arange(len(sets))
-    by_size = np.argsort(sizes, kind="stable")
-    for x in [first, *by_size[by_size != first]]:
-        others = np.flatnonzero((component != component[x]) & (100 * sizes >= percent * sizes[x])
-                                & (100 * sizes[x] >= percent * sizes))
-        for part in np.array_split(others, max(1, len(others) * width // (4 << 20))):
-            common = np.bitwise_count(words[part] & words[x]).sum(axis=1, dtype=np.int64)
-            near = part[100 * common >= percent * (sizes[part] + sizes[x] - common)]
-            if len(near):
-                component[np.isin(component, component[near])] = component[x]
-    smallest = np.full(len(sets), np.iinfo(np.int64).max)
-    np.minimum.at(smallest, component, keys)
-    return smallest[component]
+    index = IndexLists(sets)
+    in_base, in_other = np.zeros((2, len(index.starts)), bool)
+    waiting = np.ones(len(sets), bool)
+
+    def partners(x: int, common: np.ndarray) -> np.ndarray:
+        near = 100 * common >= percent * (sizes + sizes[x] - common)
+        near[x] = False
+        return np.flatnonzero(near)
+
+    for base in range(len(sets)):
+        if not waiting[base]:
+            continue
+        elements = index.of_set[base]
+        common = index.overlaps(elements)
+        similar = partners(base, common)
+        waiting[base] = False
+        yield base, similar
+        in_base[elements] = True
+        for x in similar[waiting[similar]].tolist():
+            others = index.of_set[x]
+            in_other[others] = True
+            gained, lost = others[~in_base[others]], elements[~in_other[elements]]
+            in_other[others] = False
+            waiting[x] = False
+            yield x, partners(x, common + index.overlaps(gained) - index.overlaps(lost))
+        in_base[elements] = False
 
 
 def _link_cell(percent: int) -> Callable:
+    """(a, b, links) for each set of a cell with partners: b is the smallest key linked in the cell, directly or not.
+
+    ``links`` counts the documents of its partners, but not of those that it has met in a cell with a smaller number.
+    """
     def run(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        keys, index = np.unique(table["set_key"].to_numpy(), return_index=True)
-        blobs = table["elements"]
-        sets = [np.frombuffer(blobs[int(i)].as_py(), np.uint64) for i in index]
-        first = int(np.searchsorted(keys, key[0].as_py()))
-        roots = link_sets(keys, sets, min(first, len(keys) - 1), percent)
-        linked = roots != keys
-        return pa.table({"a": keys[linked], "b": roots[linked]})
+        keys, rows = np.unique(table["set_key"].to_numpy(), return_index=True)
+        table = table.take(pa.array(rows))
+        cells = [np.frombuffer(c, np.int64) for c in table["cells"].to_pylist()]
+        earlier = IndexLists([c[c < key[0].as_py()] for c in cells])
+        copies = table["copies"].to_numpy()
+        links = np.zeros(len(keys), np.int64)
+        smallest = np.arange(len(keys))  # keys are sorted
+        partnered = np.zeros(len(keys), bool)
+        for x, near in linked_sets([np.frombuffer(s, np.uint64) for s in table["elements"].to_pylist()], percent):
+            if len(near):
+                partnered[x] = True
+                links[x] = copies[near[earlier.overlaps(earlier.of_set[x])[near] == 0]].sum()
+                joined = np.unique(smallest[np.append(near, x)])
+                if len(joined) > 1:
+                    smallest[np.isin(smallest, joined)] = joined[0]
+        return pa.table({"a": keys[partnered], "b": keys[smallest[partnered]], "links": links[partnered]})
     return run
 
 
@@ -213,61 +250,76 @@ def _compared(entries: DataFrame) -> DataFrame:
               .withColumn("pivot", F.last(F.when(F.col("_starts"), F.struct("set_key", "n")), ignorenulls=True).over(
                   by_size.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
               .where(F.col("pivot.set_key") != F.col("set_key")))
-    pairs = stored(blocks.select("set_key", "n", "pivot").distinct(), "compared-sets")
+    pairs = _kept(blocks.select("set_key", "n", "pivot").distinct(), "compared-sets")
     pivots = pairs.select("pivot.*", F.col("pivot.set_key").alias("pivot")).distinct()
     return pairs.select("set_key", "n", F.col("pivot.set_key").alias("pivot")).unionByName(pivots)
 
 
 def _cells(compared: DataFrame) -> DataFrame:
-    """(set_key, pivot, cell): every two sets of a pivot meet in a cell, and the pivot is in all of its cells."""
-    totals = stored(compared.groupBy("pivot").agg(F.count(F.lit(1)).alias("sets"), F.sum("n").alias("elements"))
-                    .select("pivot", F.ceil(F.greatest(F.col("sets") / CELL_SETS, F.col("elements") / CELL_ELEMENTS))
-                            .cast("int").alias("blocks")), "pivots")
+    """(set_key, cell): every two sets of a pivot meet in a cell."""
+    totals = _kept(compared.groupBy("pivot").agg(F.count(F.lit(1)).alias("sets"), F.sum("n").alias("elements"))
+                   .select("pivot", F.ceil(F.greatest(F.col("sets") / CELL_SETS, F.col("elements") / CELL_ELEMENTS))
+                           .cast("int").alias("blocks")), "pivots")
     own = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
-    every = F.sequence(F.lit(0), F.col("blocks") - 1)
-    grid = F.flatten(F.transform(every, lambda i: F.transform(
-        F.sequence(i, F.col("blocks") - 1), lambda j: F.concat_ws("-", i, j))))
-    met = F.transform(every, lambda i: F.concat_ws("-", F.least(i, F.col("own")), F.greatest(i, F.col("own"))))
-    return (compared.join(totals, "pivot").withColumn("own", own)
-            .select("set_key", F.col("pivot"), F.explode(F.when(F.col("set_key") == F.col("pivot"), grid).otherwise(met)).alias("cell")))
+    met = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
+                      lambda i: F.xxhash64("pivot", F.least(i, F.col("own")), F.greatest(i, F.col("own"))))
+    return compared.join(totals, "pivot").withColumn("own", own).select("set_key", F.explode(met).alias("cell"))
+
+
+def _kept(df: DataFrame, name: str) -> DataFrame:
+    """``stored``, after which executors delete the shuffle files behind ``df``.
+
+    Spark removes them when its driver collects garbage, which a driver with little
+    to do may not do before the whole join is over.
+    """
+    table = stored(df, name)
+    df.sparkSession.sparkContext._jvm.System.gc()
+    return table
 
 
 def jaccard_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", k: int = 5,
                     percent: int = 80) -> DataFrame:
-    """(id, n_shingles, component_id) for each row of ``docs``: the class of texts linked at ``percent`` or more.
+    """(id, n_shingles, component_id, n_links) for each row of ``docs``: the class of texts linked at ``percent`` or more.
 
     Texts are sets of ``k``-word runs, with A-Z lower-cased; a shorter text is one
-    run of all its words. component_id is the smallest id in the class. A NULL or
-    wordless text has no shingles and is a class of its own, also beside equal
-    ones. Repeated rows are kept and share a class. Rows with a NULL id have shingles too,
-    but a class of texts takes its smallest id that is not NULL. Other columns are ignored.
+    run of all its words. component_id is the smallest id in the class, n_links the
+    number of other rows whose texts link with the row's own, copies included. A
+    NULL or wordless text has no shingles and no links and is a class of its own, also
+    beside equal ones. Repeated rows are kept, linked, and share a class. Rows with a
+    NULL id have shingles too, but a class of texts takes its smallest id that is not
+    NULL, and a text that only such rows have links with its copies alone. Other
+    columns are ignored.
     """
     configure(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     id_type = texts.schema["id"].dataType
     found = stored(texts.select(F.col("id").cast("string"), "text")
                    .mapInArrow(_sets_and_counts(k), "id string, key long, n long, counted boolean, bitmap binary"), "sets")
-    documents = found.where(~F.col("counted")).withColumnRenamed("key", "set_key")
-    members = documents.select(F.col("id").cast(id_type), "set_key", "n")
+    documents = found.where(~F.col("counted")).select(F.col("id").cast(id_type), F.col("key").alias("set_key"), "n", "bitmap")
+    sets = _kept(documents.groupBy("set_key").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"),
+                                                  F.first("n").alias("n"), F.first("bitmap").alias("bitmap")), "distinct-sets")
     frequent = docs.sparkSession.sparkContext.broadcast(_frequent_elements(found.where("counted")))
 
     entries = texts.select("text").mapInArrow(_prefixes(k, percent, frequent),
                                               "element long, set_key long, n long, reach long")
-    bitmaps = documents.groupBy("set_key").agg(F.first("n").alias("n"), F.first("bitmap").alias("bitmap"))
-    cells = (_cells(_compared(entries)).join(bitmaps, "set_key").select("set_key", "pivot", "cell", "n", "bitmap")
-             .groupBy("pivot", "cell").applyInArrow(_near_in_cell(percent), "set_key long, pivot long, cell string")
-             .groupBy("set_key")
-             .agg(F.collect_list(F.struct("pivot", "cell")).alias("cells")))
-    source = stored(members.groupBy("set_key").agg(F.min("id").alias("id")).join(cells, "set_key"), "set-cells")
+    cells = (_cells(_compared(entries)).join(sets, "set_key").select("set_key", "cell", "n", "bitmap")
+             .groupBy("cell").applyInArrow(_near_in_cell(percent), "set_key long, cell long")
+             .groupBy("set_key").agg(F.collect_set("cell").alias("cells")))
+    source = _kept(sets.select("set_key", "id", "copies").join(cells, "set_key"), "set-cells")
     compared, _ = split_by_keys(texts, F.xxhash64("id"), source, F.xxhash64("id"))
-    edges = (compared.join(source.hint("shuffle_hash"), "id").select("text", "set_key", "cells")
-             .mapInArrow(_members(k), "pivot long, cell string, set_key long, elements binary")
-             .groupBy("pivot", "cell").applyInArrow(_link_cell(percent), "a long, b long"))
-
-    classes = connected_components(edges)
-    classed = members.join(classes, F.col("set_key") == F.col("node"), "left").select(
-        "id", "n", F.coalesce("component", "set_key").alias("_class"))
-    first = stored(classed.groupBy("_class").agg(F.min("id").alias("_first")), "class-ids")
-    return classed.join(first, "_class").select(
+    links = _kept(compared.join(source.hint("shuffle_hash"), "id").select("text", "set_key", "copies", "cells")
+                  .mapInArrow(_members(k), "cell long, set_key long, copies long, cells binary, elements binary")
+                  .groupBy("cell").applyInArrow(_link_cell(percent), "a long, b long, links long"), "cell-links")
+
+    classes = connected_components(links.where("a <> b"))
+    partners = links.groupBy(F.col("a").alias("set_key")).agg(F.sum("links").alias("links"))
+    classed = (sets.join(classes, F.col("set_key") == F.col("node"), "left").join(partners, "set_key", "left")
+               .select("set_key", "id", F.coalesce("component", "set_key").alias("_class"),
+                       (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
+    first = classed.groupBy("_class").agg(F.min("id").alias("_first"))
+    answers = _kept(classed.join(first, "_class").select("set_key", "_first", "n_links"), "set-answers")
+    has_words = F.col("n") > 0
+    return documents.join(answers, "set_key").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
-        F.when(F.col("n") == 0, F.col("id")).otherwise(F.col("_first")).alias("component_id"))
+        F.when(has_words, F.col("_first")).otherwise(F.col("id")).alias("component_id"),
+        F.when(has_words, F.col("n_links")).otherwise(0).alias("n_links"))
