@@ -51,9 +51,9 @@ def token_file_documents(spark: SparkSession, location: str) -> DataFrame:
     return token_files.read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def repeated_lines(spark: SparkSession, location: str) -> DataFrame:
-    """Every document without the runs of lines that an earlier place holds, and which lines went."""
-    return line_dedup.drop_repeated_lines(documents(spark, location)).select("doc_id", "text", "removed_lines")
+def repeated_passages(spark: SparkSession, location: str) -> DataFrame:
+    """Every document without the passages that an earlier place holds, and which words went."""
+    return line_dedup.drop_repeated_passages(documents(spark, location)).select("doc_id", "text", "removed_words")
 
 
 def embedding_classes(spark: SparkSession, location: str) -> DataFrame:

@@ -1,154 +1,206 @@
-"""Removal of runs of lines that an earlier place of the corpus already holds.
-
-Lines are hashed, and of every window of lines with ``min_words`` words or more
-the least hash is a fingerprint (winnowing). Any two equal runs of that length
-hold an equal window, so they share a fingerprint; texts without a shared one
-take no further part. Each window with a shared fingerprint is joined with its
-earliest place; from there the match is extended line by line both ways, and the
-run is removed from the later place.
-Every removed line equals a line at an earlier place, so one copy always stays.
+"""Removal of passages that an earlier place of the corpus already holds.
+
+Every run of words of a fixed length is hashed, and the least of neighbouring hashes
+is a fingerprint (winnowing): any two equal passages of ``min_words`` words share
+one. Each fingerprint is joined with its earliest place. Places at one distance from
+their sources form a match, which is extended word by word both ways. The passage is
+then removed from the later place.
+
+Passages may start and end inside lines. Every removed word stands at an earlier
+place with the same words around it, so one copy always stays. No row holds more
+than one text, or places and words of one text.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vacanteflow.llm.prefilter import split_by_keys
+from vacanteflow.llm.shingles import slices, windows, word_hashes
 from vacanteflow.session import configure, stored
 
 MIN_WORDS = 50
+_WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _RUNS = "array<struct<first:int,last:int>>"
-_PICK = pa.struct([("hash", pa.int64()), ("windows", pa.list_(pa.struct([("at", pa.int32()), ("window", pa.int64())])))])
-
-
-def fingerprints(hashes: list[int], words: list[int], min_words: int) -> dict[int, list[tuple[int, int]]]:
-    """Place of the least hash in every shortest window of ``min_words`` words or more -> the windows (start, end)."""
-    total = np.concatenate([[0], np.cumsum(words, dtype=np.int64)])
-    ends = np.searchsorted(total, total[:-1] + min_words)
-    picks: dict[int, list[tuple[int, int]]] = {}
-    best, seen = -1, 0
-    for start, end in enumerate(ends.tolist()):
-        if end > len(hashes):
-            break
-        if best < start:
-            best = seen = start
-        for i in range(seen, end):  # the window only grew at its end
-            if hashes[i] <= hashes[best]:
-                best = i
-        seen = end
-        picks.setdefault(best, []).append((start, end))
-    return picks
-
-
-def _lines(min_words: int) -> Callable:
-    """(id, text_key, places, hashes, words, picks) of each text: its lines that hold a word, and the fingerprints."""
+
+
+def window_sizes(min_words: int) -> tuple[int, int]:
+    """(words in a hashed run, neighbouring runs that share a fingerprint); together they span ``min_words`` words."""
+    span = max(1, 2 * min_words // 5)
+    return min_words - span + 1, span
+
+
+def fingerprints(hashes: np.ndarray, span: int) -> np.ndarray:
+    """Places of the least of every ``span`` neighbouring hashes; the last one on ties."""
+    best, covered = np.arange(len(hashes)), 1
+    while covered < span:
+        step = min(covered, span - covered)
+        left, right = best[:-step], best[step:]
+        best = np.where(hashes[right] <= hashes[left], right, left)
+        covered += step
+    return np.unique(best)
+
+
+def _texts(column: pa.Array) -> Iterator[np.ndarray]:
+    """The word hashes of each text, in row order."""
+    for _, data, offsets in slices(column):
+        words, first = word_hashes(data, offsets, lower=False)
+        for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
+            yield words[a:b]
+
+
+def _prints(min_words: int) -> Callable:
+    """(id, text_key, at, print): the fingerprints of each text and the words at which they start."""
+    size, span = window_sizes(min_words)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = [[], [], [], []]
-            for text in batch.column(2).to_pylist():
-                lines = [(i, xxhash.xxh3_64_intdigest(x.strip()) >> 1, n)
-                         for i, x in enumerate((text or "").split("\n")) if (n := len(x.split()))]
-                places, hashes, words = map(list, zip(*lines)) if lines else ([], [], [])
-                data = np.array(hashes, np.int64)
-                picks = [{"hash": hashes[p], "windows": [{"at": a, "window": xxhash.xxh3_64_intdigest(data[a:b].tobytes()) >> 1}
-                                                         for a, b in windows]}
-                         for p, windows in fingerprints(hashes, words, min_words).items()]
-                for column, values in zip(columns, (places, hashes, words, picks)):
-                    column.append(values)
-            kinds = (pa.int32(), pa.int64(), pa.int32(), _PICK)
-            yield pa.record_batch([batch.column(0), batch.column(1), *[pa.array(c, pa.list_(k)) for c, k in zip(columns, kinds)]],
-                                  ["id", "text_key", "places", "hashes", "words", "picks"])
+            rows, places, prints = ([np.zeros(0, np.int64)] for _ in range(3))
+            for row, words in enumerate(_texts(batch.column(2))):
+                if len(words) >= min_words:
+                    hashes = windows(words, size)
+                    at = fingerprints(hashes, span)
+                    rows.append(np.full(len(at), row))
+                    places.append(at)
+                    prints.append(hashes[at].view(np.int64))
+            rows = pa.array(np.concatenate(rows))
+            yield pa.record_batch([batch.column(0).take(rows), batch.column(1).take(rows),
+                                   pa.array(np.concatenate(places).astype(np.int32)), pa.array(np.concatenate(prints))],
+                                  ["id", "text_key", "at", "print"])
     return run
 
 
-def repeated_runs(hashes: list[int], sources: list[tuple[list[int], list[tuple[int, int]]]]) -> list[tuple[int, int]]:
-    """Runs (first, last) of lines that equal earlier ones; a source is an earlier text's hashes and the equal places."""
-    runs: list[tuple[int, int]] = []
-    for source, matches in sources:
-        covered: dict[int, int] = {}  # of each distance between equal places, the last line known to match
-        for at, source_at in sorted(matches):
-            shift = source_at - at
-            if at <= covered.get(shift, -1):
-                continue
-            first = last = at
-            while first > 0 and first + shift > 0 and hashes[first - 1] == source[first - 1 + shift]:
-                first -= 1
-            while last + 1 < len(hashes) and last + 1 + shift < len(source) and hashes[last + 1] == source[last + 1 + shift]:
-                last += 1
-            covered[shift] = last
-            runs.append((first, last))
-    merged: list[tuple[int, int]] = []
-    for first, last in sorted(runs):
-        if merged and first <= merged[-1][1] + 1:
-            merged[-1] = (merged[-1][0], max(last, merged[-1][1]))
-        else:
-            merged.append((first, last))
-    return merged
-
-
-def _runs() -> Callable:
+def _surroundings(reach: int) -> Callable:
+    """(source_id, source_key, place, before, after): up to ``reach`` words on both sides of each place, nearest first."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for places, hashes, sources in zip(*[batch.column(i).to_pylist() for i in range(2, 5)]):
-                earlier = [(s["hashes"], [(m["at"], m["source_at"]) for m in s["matches"]]) for s in sources]
-                found.append([{"first": places[a], "last": places[b]} for a, b in repeated_runs(hashes, earlier)])
-            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(found, pa.list_(pa.struct(
-                [("first", pa.int32()), ("last", pa.int32())])))], ["id", "text_key", "runs"])
+            rows, places, before, after = [], [], [], []
+            for row, (words, wanted) in enumerate(zip(_texts(batch.column(2)), batch.column(3).to_pylist())):
+                words = words.view(np.int64)
+                for place in wanted:
+                    rows.append(row)
+                    places.append(place)
+                    before.append(words[max(0, place - reach):place][::-1])
+                    after.append(words[place:place + reach])
+            rows = pa.array(rows, pa.int64())
+            yield pa.record_batch([batch.column(0).take(rows), batch.column(1).take(rows), pa.array(places, pa.int32()),
+                                   *[pa.array(c, pa.list_(pa.int64())) for c in (before, after)]],
+                                  ["source_id", "source_key", "place", "before", "after"])
     return run
 
 
-def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                        min_words: int = MIN_WORDS) -> DataFrame:
-    """``docs`` with repeated runs taken out of the text, and ``removed_lines``: the runs by line number from 0.
+def _equal(words: np.ndarray, others: list[int]) -> int:
+    """How many words are equal from the start."""
+    n = min(len(words), len(others))
+    differ = np.flatnonzero(words[:n] != np.array(others[:n], np.int64))
+    return int(differ[0]) if len(differ) else n
+
 
-    Earlier means a smaller id, or a line further up in the same text. Lines
-    compare without surrounding white space. A text that loses nothing is
+def repeated_passages(words: np.ndarray, matches: list[dict], min_words: int) -> list[tuple[int, int]]:
+    """(first word, last word) of each repeated passage: matches extended both ways and joined where they touch."""
+    runs: list[tuple[int, int]] = []
+    for first, end in sorted((m["first"] - _equal(words[:m["first"]][::-1], m["before"]),
+                              m["end"] + _equal(words[m["end"]:], m["after"])) for m in matches):
+        if runs and first <= runs[-1][1]:
+            runs[-1] = (runs[-1][0], max(end, runs[-1][1]))
+        else:
+            runs.append((first, end))
+    return [(first, end - 1) for first, end in runs if end - first >= min_words]
+
+
+def without_passages(text: str, runs: list[tuple[int, int]]) -> str:
+    """``text`` without the runs of words; lines on both sides of a run stay apart."""
+    words = [m.span() for m in _WORD.finditer(text)]
+    kept, done = [], 0
+    for first, last in runs:
+        start, end = words[first][0], words[last][1]
+        at_line_start = first == 0 or "\n" in text[words[first - 1][1]:start]
+        if not first:
+            start = 0
+        elif not at_line_start or last + 1 == len(words):
+            start = words[first - 1][1]
+        if at_line_start or last + 1 == len(words):
+            end = words[last + 1][0] if last + 1 < len(words) else len(text)
+        kept.append(text[done:max(start, done)])
+        done = end
+    return "".join(kept) + text[done:]
+
+
+def _cut(min_words: int) -> Callable[[Column, Column], Column]:
+    @F.arrow_udf(f"text string, removed {_RUNS}")
+    def cut(texts: pa.Array, matches: pa.Array) -> pa.Array:
+        left, removed = [], []
+        for text, words, found in zip(texts.to_pylist(), _texts(texts), matches.to_pylist()):
+            runs = repeated_passages(words.view(np.int64), found, min_words) if found else []
+            left.append(without_passages(text, runs) if runs else text)
+            removed.append([{"first": a, "last": b} for a, b in runs])
+        kind = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
+        return pa.StructArray.from_arrays([pa.array(left, pa.string()), pa.array(removed, kind)], ["text", "removed"])
+    return cut
+
+
+def _matches(prints: DataFrame, size: int) -> DataFrame:
+    """(id, text_key, first, end, source_id, source_key, source_first): words that stand in the same order at an earlier place."""
+    shared = stored(prints.groupBy("print").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("print"), "shared-prints")
+    places = stored(split_by_keys(prints, F.col("print"), shared, F.col("print"))[0], "shared-places")
+    earliest = stored(places.groupBy("print").agg(F.min(F.struct("id", "text_key", "at")).alias("source")), "earliest-places")
+    later = (F.col("id") > F.col("source.id")) | ((F.col("id") == F.col("source.id")) & (F.col("text_key") == F.col("source.text_key"))
+                                                  & (F.col("at") > F.col("source.at")))
+    found = places.join(earliest, "print").where(later).select(
+        "id", "text_key", "at", F.col("source.id").alias("source_id"), F.col("source.text_key").alias("source_key"),
+        (F.col("source.at") - F.col("at")).alias("shift"))
+    pair = ["id", "text_key", "source_id", "source_key", "shift"]
+    in_order = Window.partitionBy(*pair).orderBy("at")
+    starts = (F.col("at") > F.lag("at").over(in_order) + size).cast("int")
+    return (found.withColumn("starts", F.coalesce(starts, F.lit(1))).withColumn("match", F.sum("starts").over(in_order))
+            .groupBy(*pair, "match").agg(F.min("at").alias("first"), (F.max("at") + size).alias("end"))
+            .select("id", "text_key", "first", "end", "source_id", "source_key", (F.col("first") + F.col("shift")).alias("source_first")))
+
+
+def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                           min_words: int = MIN_WORDS) -> DataFrame:
+    """``docs`` with repeated passages taken out of the text, and ``removed_words``: the passages by word number from 0.
+
+    A passage is a run of ``min_words`` words or more. Earlier means a smaller id,
+    or a place further up in the same text. Words are divided by ASCII white space,
+    whatever its kind, and compare with their case. Passages of over 3/5 of that
+    length that touch and together reach it count as one. A text that loses nothing is
     unchanged and has an empty list, as have NULL and empty texts. Rows with a
     NULL id are left alone, and rows repeated whole do not count as repeats of
-    each other. An input column named ``removed_lines`` is replaced.
+    each other. An input column named ``removed_words`` is replaced.
     """
     configure(docs.sparkSession)
+    size, span = window_sizes(min_words)
     text = F.col(text_col).cast("string")
     id_type = docs.schema[id_col].dataType.simpleString()
-    lines = stored(docs.where(F.col(id_col).isNotNull())
-                   .select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
-                   .mapInArrow(_lines(min_words), f"id {id_type}, text_key long, places array<int>, hashes array<long>, "
-                                                  "words array<int>, picks array<struct<hash:long,windows:array<struct<at:int,window:long>>>>")
-                   .where(F.size("picks") > 0).dropDuplicates(["id", "text_key"]), "line-hashes")
-    picks = lines.select("id", "text_key", F.explode("picks").alias("pick")).select("id", "text_key", "pick.*")
-    shared = stored(picks.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash"), "shared-lines")
-    windows = stored(picks.join(shared, "hash").select("id", "text_key", F.inline("windows")), "line-windows")
-    earliest = stored(windows.groupBy("window").agg(F.min(F.struct("id", "at", "text_key")).alias("source"),
-                                                    F.count(F.lit(1)).alias("n"))
-                      .where("n > 1").select("window", "source"), "earliest-windows")
-    matches = stored(
-        windows.join(earliest, "window")
-        .where((F.col("id") > F.col("source.id")) | (F.col("id") == F.col("source.id")) & (F.col("at") > F.col("source.at"))
-               & (F.col("text_key") == F.col("source.text_key")))
-        .groupBy("id", "text_key", F.col("source.id").alias("source_id"), F.col("source.text_key").alias("source_key"))
-        .agg(F.collect_list(F.struct("at", F.col("source.at").alias("source_at"))).alias("matches")), "line-matches")
-    line_key = F.xxhash64("id", "text_key")
-    sources, _ = split_by_keys(lines.select("id", "text_key", "hashes"), line_key, matches, F.xxhash64("source_id", "source_key"))
-    by_text = (matches.join(sources.toDF("source_id", "source_key", "hashes"), ["source_id", "source_key"])
-               .groupBy("id", "text_key").agg(F.collect_list(F.struct("hashes", "matches")).alias("sources")))
-    later, _ = split_by_keys(lines.select("id", "text_key", "places", "hashes"), line_key, matches, line_key)
-    runs = stored(later.join(by_text, ["id", "text_key"]).select("id", "text_key", "places", "hashes", "sources")
-                  .mapInArrow(_runs(), f"id {id_type}, text_key long, runs {_RUNS}")
-                  .where(F.size("runs") > 0), "repeated-runs")
-
-    changed, unchanged = split_by_keys(docs.drop("removed_lines"), F.xxhash64(F.col(id_col)), runs, F.xxhash64("id"))
-    kept = F.filter(F.split(F.col("row")[text_col].cast("string"), "\n"), lambda _, i: ~F.exists("runs", lambda r: i.between(r["first"], r["last"])))
-    none = F.array().cast(_RUNS)
-    left = F.when(F.col("runs").isNull(), F.col("row")[text_col]).otherwise(F.array_join(kept, "\n"))
+    texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
+    prints = stored(texts.mapInArrow(_prints(min_words), f"id {id_type}, text_key long, at int, print long"), "prints")
+    matches = stored(_matches(prints, size), "matches")
+
+    source = ["source_id", "source_key"]
+    source_end = F.col("source_first") + F.col("end") - F.col("first")
+    wanted = (matches.select(*source, F.explode(F.array("source_first", source_end)).alias("place"))
+              .groupBy(*source).agg(F.collect_set("place").alias("places")))
+    sources, _ = split_by_keys(texts, F.xxhash64("id", "text_key"), matches, F.xxhash64(*source))
+    around = stored(sources.toDF(*source, "text").join(wanted, source).select(*source, "text", "places")
+                    .mapInArrow(_surroundings(span), f"source_id {id_type}, source_key long, place int, before array<long>, after array<long>")
+                    .dropDuplicates([*source, "place"]), "surroundings")
+    by_text = stored(matches.withColumn("source_end", source_end)
+                     .join(around.select(*source, F.col("place").alias("source_first"), "before"), [*source, "source_first"])
+                     .join(around.select(*source, F.col("place").alias("source_end"), "after"), [*source, "source_end"])
+                     .groupBy("id", "text_key").agg(F.collect_list(F.struct("first", "end", "before", "after")).alias("matches")), "matches-by-text")
+
+    changed, unchanged = split_by_keys(docs.drop("removed_words"), F.xxhash64(F.col(id_col)), by_text, F.xxhash64("id"))
+    row_text = F.col("row")[text_col]
+    left = F.when(F.size("cut.removed") > 0, F.col("cut.text")).otherwise(row_text)
     return (changed.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.xxhash64(text).alias("text_key"))
-            .join(runs, ["id", "text_key"], "left")
-            .select(*[(left if c == text_col else F.col("row")[c]).alias(c) for c in changed.columns],
-                    F.coalesce("runs", none).alias("removed_lines"))
-            .unionByName(unchanged.withColumn("removed_lines", none)))
+            .join(by_text, ["id", "text_key"], "left")
+            .select("row", _cut(min_words)(row_text.cast("string"), F.col("matches")).alias("cut"))
+            .select(*[(left if c == text_col else F.col("row")[c]).alias(c) for c in changed.columns], F.col("cut.removed").alias("removed_words"))
+            .unionByName(unchanged.withColumn("removed_words", F.array().cast(_RUNS))))
