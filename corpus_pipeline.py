@@ -28,9 +28,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return quality_rules.quality_rules(docs, lang_col=labelled).where("quality.kept").select(docs.columns)
 
 
-def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out runs of lines that an earlier document holds."""
-    return _with_text(line_dedup.drop_repeated_lines(docs), F.col("text"), docs.columns)
+def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Take out passages that an earlier document holds."""
+    return _with_text(line_dedup.drop_repeated_passages(docs), F.col("text"), docs.columns)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 STAGES = [
     ("quality rules", keep_good_documents),
-    ("line dedup", drop_repeated_lines),
+    ("line dedup", drop_repeated_passages),
     ("near duplicates", keep_one_of_each_class),
     ("personal data", hide_personal_data),
     ("packing", pack_sequences),
