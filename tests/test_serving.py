@@ -5,6 +5,7 @@ import itertools
 import re
 import unicodedata
 from collections import Counter, defaultdict
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
@@ -70,6 +71,31 @@ def test_search_index_has_every_word_of_every_posting(spark, postings):
     assert serving.search_index(spark.createDataFrame([], POSTINGS)).collect() == []
 
 
+def test_sector_words_set_sectors_apart(spark, postings):
+    having, sizes = defaultdict(Counter), Counter()
+    for r in postings.where("sector_economico IS NOT NULL").collect():
+        sizes[r.sector_economico] += 1
+        having[r.sector_economico].update({w for text in (r.titulo_vacante, r.cargo, r.descripcion_vacante) if text for w in folded_words(text)})
+    everywhere = sum(having.values(), Counter())
+    want = {}
+    for sector, words in having.items():
+        others = sizes.total() - sizes[sector]
+        ranked = []
+        for word, n in words.items():
+            lead = n / sizes[sector] - ((everywhere[word] - n) / others if others else 0)
+            lead = float(Decimal(repr(lead)).quantize(Decimal("1e-6"), ROUND_HALF_UP))
+            if lead > 0:
+                ranked.append((-lead, word.encode(), word, n))
+        for place, (lead, _, word, n) in enumerate(sorted(ranked)[:20], 1):
+            want[sector, place] = (word, n, n / sizes[sector], -lead)
+    rows = serving.sector_words(postings).collect()
+    assert len(rows) == len(want) > 20
+    assert {tuple(r[:2]): tuple(r[2:]) for r in rows} == want
+    one = postings.where(postings.sector_economico == max(sizes, key=sizes.get))
+    assert serving.sector_words(one).agg({"ventaja": "max"}).first()[0] > 0  # no other sectors to compare with
+    assert serving.sector_words(spark.createDataFrame([], POSTINGS)).collect() == []
+
+
 def test_listing_positions_number_every_listing(spark, postings):
     want = defaultdict(list)
     rows = sorted(postings.collect(), key=lambda r: (-(r.fecha_publicacion or dt.date.min).toordinal(), r.codigo_vacante.encode()))

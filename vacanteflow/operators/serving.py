@@ -1,4 +1,4 @@
-"""Tables computed ahead for screens: filter counts, listing positions, open postings by day, and a word index."""
+"""Tables computed ahead for screens: filter counts, listing positions, open postings by day, a word index, and the words of each sector."""
 
 from __future__ import annotations
 
@@ -124,3 +124,27 @@ def search_index(postings: DataFrame) -> DataFrame:
     words = stored(posting_words(postings), "posting-words")
     counts = stored(words.groupBy("palabra").agg(F.count(F.lit(1)).alias("postings")), "word-counts")
     return words.join(counts, "palabra").select("palabra", "codigo_vacante", "veces", "postings")
+
+
+def sector_words(postings: DataFrame, top: int = 20) -> DataFrame:
+    """The ``top`` words of each sector that set its postings apart from all others.
+
+    proporcion is the share of the sector's postings that have the word, and ventaja
+    how much higher it is than in all other sectors together (rounded to 6
+    decimals). Ties go to the smallest word. Words without an advantage are left
+    out, as are postings whose sector is NULL. Words are counted by sector before
+    the counts are compared, so no task holds a sector's postings.
+    """
+    known = postings.where(F.col("sector_economico").isNotNull())
+    sizes = known.groupBy("sector_economico").agg(F.count(F.lit(1)).alias("_size"))
+    by_sector = posting_words(known.withColumn("codigo_vacante", F.col("sector_economico"))).withColumnRenamed("codigo_vacante", "sector_economico")
+    counts = by_sector.groupBy("sector_economico", "palabra").agg(F.count(F.lit(1)).alias("postings"))
+    elsewhere = F.sum("postings").over(Window.partitionBy("palabra")) - F.col("postings")
+    others = F.lit(known.count()) - F.col("_size")
+    share = F.col("postings") / F.col("_size")
+    place = F.row_number().over(Window.partitionBy("sector_economico").orderBy(F.desc("ventaja"), "palabra"))
+    return (counts.withColumn("_elsewhere", elsewhere).join(sizes, "sector_economico")
+            .withColumn("proporcion", share)
+            .withColumn("ventaja", F.round(share - F.when(others > 0, F.col("_elsewhere") / others).otherwise(0.0), 6))
+            .where("ventaja > 0").withColumn("puesto", place).where(F.col("puesto") <= top)
+            .select("sector_economico", "puesto", "palabra", "postings", "proporcion", "ventaja"))

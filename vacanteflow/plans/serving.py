@@ -26,6 +26,11 @@ def search_index(spark: SparkSession, location: str) -> DataFrame:
     return stored(index.repartitionByRange("palabra", "codigo_vacante").sortWithinPartitions("palabra", "codigo_vacante"), "search-index")
 
 
+def sector_words(spark: SparkSession, location: str) -> DataFrame:
+    """The 20 words that set each sector's postings apart from all others."""
+    return serving.sector_words(_postings(spark, location))
+
+
 def vacancy_stock(spark: SparkSession, location: str) -> DataFrame:
     """Open postings by department, on every day on which they change."""
     return serving.vacancy_stock(_postings(spark, location))
