@@ -16,6 +16,8 @@ from vacanteflow.llm.jobs import documents
 from vacanteflow.llm.prefilter import split_by_keys
 from vacanteflow.session import stored
 
+MIN_WORDS = 50  # of a document, as in the quality rules
+
 
 def _with_text(docs: DataFrame, text: Column, columns: list[str]) -> DataFrame:
     """``docs`` with a new text and its length, and only the columns of documents."""
@@ -29,8 +31,14 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out passages that an earlier document holds."""
-    return _with_text(line_dedup.drop_repeated_passages(docs), F.col("text"), docs.columns)
+    """Take out passages that an earlier document holds.
+
+    A document that is left with fewer words than the quality rules ask for goes: it was a
+    copy, or nearly one, and only scraps of it remain.
+    """
+    found = line_dedup.drop_repeated_passages(docs)
+    words_left = F.size(F.split(F.trim("text"), quality_rules.SPACES))
+    return _with_text(found.where((F.size("removed_words") == 0) | (words_left >= MIN_WORDS)), F.col("text"), docs.columns)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
