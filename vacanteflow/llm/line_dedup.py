@@ -142,7 +142,7 @@ def _cut(min_words: int) -> Callable[[Column, Column], Column]:
             removed.append([{"first": a, "last": b} for a, b in runs])
         kind = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
         return pa.StructArray.from_arrays([pa.array(left, pa.string()), pa.array(removed, kind)], ["text", "removed"])
-    return cut
+    return cut.asNondeterministic()  # so that a filter on the result does not cut every text twice
 
 
 def _matches(prints: DataFrame, size: int) -> DataFrame:
