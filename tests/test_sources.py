@@ -23,6 +23,17 @@ def test_fetch_pages_retries_and_lands_failures(spark):
         assert rows[page].body is None and rows[page].attempts == 3 and rows[page].error
 
 
+def test_fetched_pages_leave_the_task_in_small_batches():
+    folder = tempfile.mkdtemp(prefix="pages-")
+    for page in range(1, 8):  # page bodies made up for the test
+        with open(os.path.join(folder, f"page-{page}.json"), "w") as f:
+            json.dump({"nota": "x" * (feed.BATCH_CHARS // 2)}, f)
+    reader = feed.FeedPagesReader({"url": f"file://{folder}/page-{{page}}.json", "run_id": "7", "pages": "1-7", "partitions": "1"})
+    batches = list(reader.read(reader.partitions()[0]))
+    assert [b.num_rows for b in batches] == [2, 2, 2, 1]
+    assert [p for b in batches for p in b.column("page").to_pylist()] == list(range(1, 8))
+
+
 def test_parse_pages():
     assert feed.parse_pages("2-5") == [2, 3, 4, 5]
     assert feed.parse_pages("3,9,10") == [3, 9, 10]

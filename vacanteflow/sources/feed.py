@@ -28,11 +28,15 @@ import sys
 import time
 import urllib.request
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 FEED_SCHEMA = "run_id bigint, page int, body string, attempts int, error string, fetched_at timestamp"
+BATCH_CHARS = 1 << 22  # of the bodies that a task holds before it hands them to Spark
+_ARROW_SCHEMA = pa.schema([("run_id", pa.int64()), ("page", pa.int32()), ("body", pa.string()), ("attempts", pa.int32()),
+                           ("error", pa.string()), ("fetched_at", pa.timestamp("us", "UTC"))])
 
 
 def parse_pages(spec: str) -> list[int]:
@@ -62,6 +66,11 @@ def fetch_page(url: str, timeout: float, user_agent: str | None = None) -> str:
     return text
 
 
+def _record_batch(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in zip(zip(*rows), _ARROW_SCHEMA)],
+                                      schema=_ARROW_SCHEMA)
+
+
 class FeedPagesReader(DataSourceReader):
     def __init__(self, options: dict):
         self.url = options["url"]
@@ -80,7 +89,20 @@ class FeedPagesReader(DataSourceReader):
         return [PageRange(self.pages[i:i + size]) for i in range(0, len(self.pages), size)]
 
     def read(self, partition: PageRange):
-        for page in partition.pages:
+        """Record batches of about ``BATCH_CHARS``, so that memory does not grow with the number of pages."""
+        rows, chars = [], 0
+        for row in self.fetched(partition.pages):
+            rows.append(row)
+            chars += len(row[2] or "")
+            if chars >= BATCH_CHARS:
+                yield _record_batch(rows)
+                rows, chars = [], 0
+        if rows:
+            yield _record_batch(rows)
+
+    def fetched(self, pages: list[int]):
+        """One row per page, in the order of ``FEED_SCHEMA``."""
+        for page in pages:
             body, error, attempt = None, None, 0
             for attempt in range(1, self.max_attempts + 1):
                 try:
