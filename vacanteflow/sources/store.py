@@ -88,19 +88,27 @@ class TableStore:
     def read(self, name: str, version: int | None = None) -> DataFrame:
         return self.spark.read.parquet(self.path(name, version))
 
+    def write_ahead(self, version: int, attempt: str, name: str, df: DataFrame) -> DataFrame:
+        """Write a table that ``publish`` will commit under ``attempt``, and read it back for the tables that need it."""
+        path = self._path(version, attempt, name)
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def publish(self, version: int, tables: dict[str, DataFrame], note: str = "",
-                sort_within: dict[str, list[str]] | None = None, checked: bool = False) -> int:
+                sort_within: dict[str, list[str]] | None = None, checked: bool = False,
+                attempt: str | None = None, written: tuple[str, ...] = ()) -> int:
         """Write every table of ``tables`` under version ``version``, then commit.
 
         A version that is already committed is left alone, so a replayed batch
         cannot publish twice. ``checked`` skips the commit-log read when the
         caller has just checked that the version is not committed. The tables
         are written as concurrent jobs; the commit follows only when all of
-        them succeeded.
+        them succeeded. ``written`` names the tables that ``write_ahead`` has
+        put under ``attempt``.
         """
         if not checked and self.is_committed(version):
             return version
-        attempt = uuid.uuid4().hex
+        attempt = attempt or uuid.uuid4().hex
 
         def write(item):
             name, df = item
@@ -110,7 +118,7 @@ class TableStore:
 
         with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
             list(pool.map(write, tables.items()))
-        record = [(int(version), attempt, sorted(tables), _dt.datetime.now(_dt.timezone.utc).isoformat(), note)]
+        record = [(int(version), attempt, sorted([*tables, *written]), _dt.datetime.now(_dt.timezone.utc).isoformat(), note)]
         (self.spark.createDataFrame(record, _COMMIT_SCHEMA).coalesce(1)
          .write.mode("append").json(self.commits_path))
         return version

@@ -7,17 +7,17 @@ which publishes a new version of a ``TableStore``:
 
 - ``postings`` / ``providers``: the batch merged onto the previous version with
   the same winner rule as the batch load. Stored rows keep the feed order
-  (``_seq``); the loadable records of each page's chosen landing are kept as
-  ``occurrences``, so a page landed late (a backfill) never overwrites a
-  newer record, and a page whose chosen landing changes retracts the records
-  of the landing it replaces.
+  (``_seq``), so a page landed late (a backfill) never overwrites a newer record.
+- ``page_records``: the records of the landings that became a page's best in this
+  version, written once. A record counts as long as the page state names its version,
+  so a page whose chosen landing changes retracts the records of the landing it replaces.
 - ``page_state``: per page, its best landing so far (usable first, then latest
   ``fetched_at``, then larger body) and that landing's record counts by
   status. Only a better landing replaces an entry, so the final counters equal
   the batch counters whatever the batching, and a replayed landing adds nothing.
-- ``page_bodies``: the bodies of the landings that became a page's best in this
-  version. The page state names the version, so bodies are written once and read
-  again only for a page that lands twice with the same fetch time.
+- ``page_bodies``: the bodies of the landings that could become a page's best in this
+  version, one for each page. The page state names the version, so bodies are written
+  once and read again only for a page that lands twice with the same fetch time.
 
 Versions are named after the micro-batch id and skipped once committed, so
 the at-least-once replays of ``foreachBatch`` publish each batch once. The
@@ -28,6 +28,7 @@ checkpoint resumes after the last committed batch.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,8 +42,7 @@ from vacanteflow.sources.store import TableStore
 
 PAGE_STATE_SCHEMA = ("run_id bigint, page int, usable boolean, fetched_at timestamp, body_digest string, "
                      "body_version bigint, ok bigint, partial bigint, rejected bigint, skipped bigint")
-OCCURRENCE_COLUMNS = ["codigo_vacante", "run_id", "page", "pos", merge.SEQ, "status",
-                      *POSTING_VALUE_COLUMNS, "providers"]
+SEQ_TYPE = "struct<run_id:bigint,page:int,pos:int,fetched_at:timestamp>"
 
 
 def read_feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -62,31 +62,35 @@ def init_store(store: TableStore, postings: DataFrame | None = None, providers:
     if postings is not None:
         tables["postings"] = postings.select(*POSTING_COLUMNS)
         tables["providers"] = providers.select(*PROVIDER_COLUMNS)
-        empty = merge.stage_records(spark.createDataFrame(
+        tables["page_records"] = merge.stage_records(spark.createDataFrame(
             [], "run_id bigint, page int, pos int, fetched_at timestamp, rec variant"))
-        tables["occurrences"] = empty.select(*OCCURRENCE_COLUMNS)
     store.publish(0, tables, note="initial tables")
 
 
-def new_best_landings(store: TableStore, previous: int, batch: DataFrame, work: str) -> DataFrame:
+def new_best_landings(store: TableStore, previous: int, version: int, batch: DataFrame, attempt: str,
+                      work: str) -> DataFrame:
     """The batch's landings that are better than their page's best in version ``previous``.
 
     Landings rank by (usable, fetched_at, body). Two usable landings with one
     fetch time are told apart by their digests, and ordered by their whole
-    bodies, read from the version that holds the stored one.
+    bodies, read from the version that holds the stored one. The bodies are
+    written here, as ``page_bodies`` of ``version``.
     """
     known = store.read("page_state", previous).select(
         *landing.PAGE_KEY, F.struct("usable", "fetched_at").alias("_rank"), F.col("body_digest").alias("_digest"),
         F.col("body_version").alias("_version"))
-    landed = _write_and_read(landing.page_choice(batch).withColumn("body_digest", F.sha2("body", 256))
-                             .join(known, landing.PAGE_KEY, "left"), f"{work}/landed")
     rank = F.struct("usable", "fetched_at")
-    better = landed.where(F.col("_rank").isNull() | (rank > F.col("_rank")))
-    tied = landed.where(F.col("usable") & (rank == F.col("_rank")) & (F.col("body_digest") != F.col("_digest")))
-    for (version,) in tied.select("_version").distinct().collect():
-        stored = store.read("page_bodies", version).select(*landing.PAGE_KEY, F.col("body").alias("_body"))
-        better = better.unionByName(tied.where(F.col("_version") == version).join(stored, landing.PAGE_KEY)
-                                    .where(F.col("body") > F.col("_body")).drop("_body"))
+    is_better = F.col("_rank").isNull() | (rank > F.col("_rank"))
+    is_tied = F.col("usable") & (rank == F.col("_rank")) & (F.col("body_digest") != F.col("_digest"))
+    landed = (landing.page_choice(batch).withColumn("body_digest", F.sha2("body", 256))
+              .join(known, landing.PAGE_KEY, "left").where(is_better | is_tied))
+    landed = store.write_ahead(version, attempt, "page_bodies", landed)
+    better, tied = landed.where(is_better), landed.where(is_tied)
+    for (earlier,) in tied.select("_version").distinct().collect():
+        stored = store.read("page_bodies", earlier).select(*landing.PAGE_KEY, F.col("body").alias("_body"))
+        won = (tied.where(F.col("_version") == earlier).join(stored, landing.PAGE_KEY)
+               .where(F.col("body") > F.col("_body")).drop("_body"))
+        better = better.unionByName(_write_and_read(won, f"{work}/tied-{earlier}"))
     return better.drop("_rank", "_digest", "_version")
 
 
@@ -102,13 +106,12 @@ def process_batch(batch: DataFrame, batch_id: int, store: TableStore, load: bool
 
     1. Find the landings that replace their page's best one; the usable ones
        are the changed pages.
-    2. Explode and stage the records of the changed pages once (written to
-       shared storage), and count them by status for the page state.
-    3. With ``load``: replace the changed pages' records in the occurrence
-       state, recompute the winner of every code they touch, and rewrite
-       the codes whose winner changed in postings and providers (a code left
-       with no occurrence returns to its row in version 0; a code whose
-       winner is unchanged keeps its row and load time).
+    2. Explode and stage the records of the changed pages once, and count
+       them by status for the page state.
+    3. With ``load``: find the codes whose winner changed, and rewrite them in
+       postings and providers (a code left with no record returns to its row
+       in version 0; a code whose winner is unchanged keeps its row and load
+       time).
     4. With ``dashboard_dir``: refresh the dashboard from the new version
        (also when a replayed batch finds its version already committed).
     """
@@ -121,22 +124,23 @@ def process_batch(batch: DataFrame, batch_id: int, store: TableStore, load: bool
             _refresh_dashboard(store, version, dashboard_dir)
         return
     previous = committed[-1]
-    work = store.work_dir(version)
-    best = _write_and_read(new_best_landings(store, previous, batch, work), f"{work}/best")
+    work, attempt = store.work_dir(version), uuid.uuid4().hex
+    best = new_best_landings(store, previous, version, batch, attempt, work)
     changed = best.where("usable")
-    staged = _write_and_read(merge.stage_records(landing.records_of_pages(changed)), f"{work}/staged")
+    staged = merge.stage_records(landing.records_of_pages(changed))
+    if load:
+        staged = store.write_ahead(version, attempt, "page_records", staged)
     counts = metrics.page_status_counts(staged).select(*landing.PAGE_KEY, *metrics.STATUSES)
     entries = best.drop("body").withColumn("body_version", F.lit(version).cast("bigint")).join(
         counts, landing.PAGE_KEY, "left").fillna(0, metrics.STATUSES)
     state = (store.read("page_state", previous).join(best.select(*landing.PAGE_KEY), landing.PAGE_KEY, "left_anti")
              .unionByName(entries))
-    tables: dict[str, DataFrame] = {}
-    if count_pages or load:
-        tables = {"page_state": state, "page_bodies": changed.select(*landing.PAGE_KEY, "body")}
+    tables = {"page_state": state} if count_pages or load else {}
     if load:
         stamp = loaded_at or _dt.datetime.now(_dt.timezone.utc)
-        tables.update(_apply_occurrences(store, previous, changed.select(*landing.PAGE_KEY), staged, stamp, work))
-    store.publish(version, tables, note=f"micro-batch {batch_id}", checked=True,
+        tables.update(_merge_records(store, previous, changed.select(*landing.PAGE_KEY), staged, stamp, work))
+    store.publish(version, tables, note=f"micro-batch {batch_id}", checked=True, attempt=attempt,
+                  written=("page_bodies", "page_records") if load else ("page_bodies",),
                   sort_within={"postings": ["codigo_vacante"], "providers": ["codigo_vacante"]})
     if dashboard_dir and load:
         _refresh_dashboard(store, version, dashboard_dir)
@@ -146,43 +150,50 @@ def _refresh_dashboard(store: TableStore, version: int, dashboard_dir: str) -> N
     refresh_store(store, dashboard_dir, version)
 
 
-def _apply_occurrences(store: TableStore, previous: int, changed_pages: DataFrame, staged: DataFrame,
-                       loaded_at, work: str) -> dict[str, DataFrame]:
-    old = store.read("occurrences", previous)
-    added = staged.where(F.col("status").isin("ok", "partial")).select(*OCCURRENCE_COLUMNS)
-    removed = old.join(changed_pages, landing.PAGE_KEY, "left_semi")
-    occurrences = old.join(changed_pages, landing.PAGE_KEY, "left_anti").unionByName(added)
-    affected = removed.select("codigo_vacante").unionByName(added.select("codigo_vacante")).distinct()
-    won = merge.staged_winners(occurrences.join(affected, "codigo_vacante", "left_semi"))
-    won = _write_and_read(won, f"{work}/winners")
-    seq_type = "struct<run_id:bigint,page:int,pos:int,fetched_at:timestamp>"
+def _earlier_records(store: TableStore, previous: int, codes: DataFrame) -> DataFrame:
+    """The loadable records of ``codes`` that count in version ``previous``."""
+    version = F.regexp_extract("_metadata.file_path", r"/v=(\d+)/[^/]+/page_records\.parquet/", 1).cast("bigint")
+    records = (store.spark.read.parquet(*store.paths("page_records")).withColumn("body_version", version)
+               .where(F.col("status").isin("ok", "partial")))
+    state = store.read("page_state", previous).select(*landing.PAGE_KEY, "body_version")
+    return (records.join(codes, "codigo_vacante", "left_semi")
+            .join(state, [*landing.PAGE_KEY, "body_version"], "left_semi").drop("body_version"))
+
+
+def _merge_records(store: TableStore, previous: int, changed_pages: DataFrame, staged: DataFrame,
+                   loaded_at, work: str) -> dict[str, DataFrame]:
+    """Postings and providers with the records of the changed pages in place of those that the pages had before.
+
+    A stored row names the record that it came from. As long as that record's page
+    has not changed, only the new records can outrank it. Earlier records are read
+    again only for codes whose row came from a changed page.
+    """
     previous_postings = store.read("postings", previous)
     if merge.SEQ not in previous_postings.columns:
-        previous_postings = previous_postings.withColumn(merge.SEQ, F.lit(None).cast(seq_type))
-    # Codes whose winning occurrence is unchanged keep their stored row (and load time). A page that
-    # changed with an equal fetch time holds other records at the same places.
-    unchanged = (won.select("codigo_vacante", merge.SEQ)
-                 .join(previous_postings.select("codigo_vacante", F.col(merge.SEQ).alias("_stored_seq")),
-                       "codigo_vacante")
-                 .where(F.col(merge.SEQ) == F.col("_stored_seq")).select("codigo_vacante", f"{merge.SEQ}.*")
-                 .join(changed_pages, landing.PAGE_KEY, "left_anti").select("codigo_vacante"))
-    changed = won.join(unchanged, "codigo_vacante", "left_anti")
-    orphaned = affected.join(won.select("codigo_vacante"), "codigo_vacante", "left_anti")
-    rewritten = changed.select("codigo_vacante").unionByName(orphaned)
+        previous_postings = previous_postings.withColumn(merge.SEQ, F.lit(None).cast(SEQ_TYPE))
+    sources = previous_postings.where(F.col(merge.SEQ).isNotNull()).select("codigo_vacante", F.col(merge.SEQ).alias("_stored_seq"))
+    retracted = _write_and_read(
+        sources.select("codigo_vacante", "_stored_seq.run_id", "_stored_seq.page")
+        .join(changed_pages, landing.PAGE_KEY, "left_semi").select("codigo_vacante"), f"{work}/retracted")
+    candidates = staged
+    if not retracted.isEmpty():
+        candidates = staged.unionByName(_earlier_records(store, previous, retracted)
+                                        .join(changed_pages, landing.PAGE_KEY, "left_anti"))
+    standing = sources.join(retracted, "codigo_vacante", "left_anti")
+    changed = _write_and_read(
+        merge.staged_winners(candidates).join(standing, "codigo_vacante", "left")
+        .where(F.col("_stored_seq").isNull() | (F.col(merge.SEQ) > F.col("_stored_seq"))).drop("_stored_seq"), f"{work}/winners")
+    orphaned = retracted.join(changed.select("codigo_vacante"), "codigo_vacante", "left_anti")
     base_postings, base_providers = store.read("postings", 0), store.read("providers", 0)
     reverted = (base_postings.join(orphaned, "codigo_vacante", "left_semi")
-                .withColumn(merge.SEQ, F.lit(None).cast(seq_type)))
-    postings = merge.upsert_postings(previous_postings.join(rewritten, "codigo_vacante", "left_anti"),
+                .withColumn(merge.SEQ, F.lit(None).cast(SEQ_TYPE)))
+    postings = merge.upsert_postings(previous_postings.join(orphaned, "codigo_vacante", "left_anti"),
                                      changed, loaded_at, keep_seq=True)
     providers = (merge.replace_providers(store.read("providers", previous)
-                                         .join(rewritten, "codigo_vacante", "left_anti"), changed)
+                                         .join(orphaned, "codigo_vacante", "left_anti"), changed)
                  .unionByName(base_providers.join(orphaned, "codigo_vacante", "left_semi")
                               .select(*PROVIDER_COLUMNS)))
-    return {
-        "occurrences": occurrences,
-        "postings": postings.unionByName(reverted.select(*postings.columns)),
-        "providers": providers,
-    }
+    return {"postings": postings.unionByName(reverted.select(*postings.columns)), "providers": providers}
 
 
 def page_metrics(state: DataFrame) -> DataFrame:
