@@ -67,6 +67,11 @@ def init_store(store: TableStore, postings: DataFrame | None = None, providers:
     store.publish(0, tables, note="initial tables")
 
 
+def best_of_batch(batch: DataFrame) -> DataFrame:
+    """``landing.page_choice``, where the landings of a page meet first, so that no task sorts the bodies of a whole file."""
+    return landing.page_choice(batch.repartition(*landing.PAGE_KEY))
+
+
 def new_best_landings(store: TableStore, previous: int, version: int, batch: DataFrame, attempt: str,
                       work: str) -> DataFrame:
     """The batch's landings that are better than their page's best in version ``previous``.
@@ -82,7 +87,7 @@ def new_best_landings(store: TableStore, previous: int, version: int, batch: Dat
     rank = F.struct("usable", "fetched_at")
     is_better = F.col("_rank").isNull() | (rank > F.col("_rank"))
     is_tied = F.col("usable") & (rank == F.col("_rank")) & (F.col("body_digest") != F.col("_digest"))
-    landed = (landing.page_choice(batch).withColumn("body_digest", F.sha2("body", 256))
+    landed = (best_of_batch(batch).withColumn("body_digest", F.sha2("body", 256))
               .join(known, landing.PAGE_KEY, "left").where(is_better | is_tied))
     landed = store.write_ahead(version, attempt, "page_bodies", landed)
     better, tied = landed.where(is_better), landed.where(is_tied)
