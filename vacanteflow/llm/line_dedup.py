@@ -13,7 +13,6 @@ than one text, or places and words of one text.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -22,11 +21,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vacanteflow.llm.prefilter import split_by_keys
-from vacanteflow.llm.shingles import slices, windows, word_hashes
+from vacanteflow.llm.shingles import IS_SPACE, slices, windows, word_hashes
 from vacanteflow.session import configure, stored
 
 MIN_WORDS = 50
-_WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _RUNS = "array<struct<first:int,last:int>>"
 
 
@@ -44,7 +42,7 @@ def fingerprints(hashes: np.ndarray, span: int) -> np.ndarray:
         left, right = best[:-step], best[step:]
         best = np.where(hashes[right] <= hashes[left], right, left)
         covered += step
-    return np.unique(best)
+    return best[np.append(True, best[1:] != best[:-1])] if len(best) else best  # places never go back
 
 
 def _texts(column: pa.Array) -> Iterator[np.ndarray]:
@@ -95,11 +93,11 @@ def _surroundings(reach: int) -> Callable:
     return run
 
 
-def _equal(words: np.ndarray, others: list[int]) -> int:
+def _equal(words: np.ndarray, others: np.ndarray) -> int:
     """How many words are equal from the start."""
     n = min(len(words), len(others))
-    differ = np.flatnonzero(words[:n] != np.array(others[:n], np.int64))
-    return int(differ[0]) if len(differ) else n
+    differ = words[:n] != others[:n]
+    return int(differ.argmax()) if differ.any() else n
 
 
 def repeated_passages(words: np.ndarray, matches: list[dict], min_words: int) -> list[tuple[int, int]]:
@@ -116,27 +114,42 @@ def repeated_passages(words: np.ndarray, matches: list[dict], min_words: int) ->
 
 def without_passages(text: str, runs: list[tuple[int, int]]) -> str:
     """``text`` without the runs of words; lines on both sides of a run stay apart."""
-    words = [m.span() for m in _WORD.finditer(text)]
+    data = text.encode()
+    edges = np.flatnonzero(np.diff(IS_SPACE[np.frombuffer(data, np.uint8)], prepend=True, append=True))
+    starts, ends = edges[::2], edges[1::2]
     kept, done = [], 0
     for first, last in runs:
-        start, end = words[first][0], words[last][1]
-        at_line_start = first == 0 or "\n" in text[words[first - 1][1]:start]
+        start, end = starts[first], ends[last]
+        at_line_start = first == 0 or b"\n" in data[ends[first - 1]:start]
         if not first:
             start = 0
-        elif not at_line_start or last + 1 == len(words):
-            start = words[first - 1][1]
-        if at_line_start or last + 1 == len(words):
-            end = words[last + 1][0] if last + 1 < len(words) else len(text)
-        kept.append(text[done:max(start, done)])
+        elif not at_line_start or last + 1 == len(starts):
+            start = ends[first - 1]
+        if at_line_start or last + 1 == len(starts):
+            end = starts[last + 1] if last + 1 < len(starts) else len(data)
+        kept.append(data[done:max(start, done)])
         done = end
-    return "".join(kept) + text[done:]
+    return (b"".join(kept) + data[done:]).decode()
+
+
+def _match_lists(column: pa.Array) -> Iterator[list[dict]]:
+    """The matches of each text; the words around them stay in Arrow's memory."""
+    flat = column.flatten()
+    first, end = (flat.field(c).to_numpy().tolist() for c in ("first", "end"))
+    before, after = ([c.values.to_numpy()[a:b] for a, b in zip(at[:-1], at[1:])]
+                     for c in map(flat.field, ("before", "after")) for at in [c.offsets.to_numpy().tolist()])
+    matches = [{"first": f, "end": e, "before": b, "after": a} for f, e, b, a in zip(first, end, before, after)]
+    done = 0
+    for n in column.value_lengths().fill_null(0).to_pylist():
+        yield matches[done:done + n]
+        done += n
 
 
 def _cut(min_words: int) -> Callable[[Column, Column], Column]:
     @F.arrow_udf(f"text string, removed {_RUNS}")
     def cut(texts: pa.Array, matches: pa.Array) -> pa.Array:
         left, removed = [], []
-        for text, words, found in zip(texts.to_pylist(), _texts(texts), matches.to_pylist()):
+        for text, words, found in zip(texts.to_pylist(), _texts(texts), _match_lists(matches)):
             runs = repeated_passages(words.view(np.int64), found, min_words) if found else []
             left.append(without_passages(text, runs) if runs else text)
             removed.append([{"first": a, "last": b} for a, b in runs])

@@ -15,6 +15,7 @@ import pyarrow as pa
 
 SLICE_BYTES = 1 << 19
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
+_FACTOR = np.uint64(0xD6E8FEB86659FD93)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
 IS_SPACE = np.zeros(256, dtype=bool)
@@ -81,9 +82,11 @@ def windows(words: np.ndarray, k: int) -> np.ndarray:
     k = min(k, len(words))
     if not k:
         return words
-    out = np.zeros(len(words) - k + 1, np.uint64)
-    for i in range(k):
-        out = out * np.uint64(0xD6E8FEB86659FD93) + words[i:len(words) - k + 1 + i]
+    out, covered = words, 1
+    for bit in bin(k)[3:]:  # a run of twice the length from two runs, then one more word where k has the bit
+        out, covered = out[:-covered] * _FACTOR ** np.uint64(covered) + out[covered:], 2 * covered
+        if bit == "1":
+            out, covered = out[:-1] * _FACTOR + words[covered:], covered + 1
     return mix(out + np.uint64(k))
 
 
