@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from vacanteflow.operators import reports, serving
@@ -113,3 +114,11 @@ def test_listing_positions_number_every_listing(spark, postings):
         page = serving.positions_of_page(places, 3, 5, **filters).collect()
         assert [r.codigo_vacante for r in page] == [r[0] for r in reports.listing_page(postings, 3, 5, **filters).collect()]
     assert serving.listing_positions(spark.createDataFrame([], POSTINGS)).collect() == []
+
+
+def test_search_index_comes_in_ranges_of_bounded_size(spark):
+    postings = spark.range(400).selectExpr("cast(id as string) codigo_vacante", "'uno dos' titulo_vacante",
+                                           "'tres' cargo", "cast(id as string) descripcion_vacante")
+    index = serving.search_index(postings, range_rows=200)
+    sizes = [r["count"] for r in index.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1600 and max(sizes) <= 400

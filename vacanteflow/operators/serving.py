@@ -113,17 +113,21 @@ def posting_words(postings: DataFrame) -> DataFrame:
     return postings.select("codigo_vacante", *INDEXED).mapInArrow(run, "palabra string, codigo_vacante string, veces bigint")
 
 
-def search_index(postings: DataFrame) -> DataFrame:
+def search_index(postings: DataFrame, range_rows: int = 1 << 20) -> DataFrame:
     """One row per word and posting that has it: palabra, codigo_vacante, veces, and postings, how many have the word.
 
     Words are runs of letters and digits, without accents and case. The postings of
     a word are counted with a partial count in every task, and the counts joined to
     the stored words; a word that most postings have is split over several tasks by
-    the join, or needs no shuffle where the counts are small.
+    the join, or needs no shuffle where the counts are small. The rows come sorted
+    by word and posting, in ranges of about ``range_rows``, so a task sorts no more
+    of a larger index.
     """
     words = stored(posting_words(postings), "posting-words")
     counts = stored(words.groupBy("palabra").agg(F.count(F.lit(1)).alias("postings")), "word-counts")
-    return words.join(counts, "palabra").select("palabra", "codigo_vacante", "veces", "postings")
+    key = ["palabra", "codigo_vacante"]
+    return (words.join(counts, "palabra").select(*key, "veces", "postings")
+            .repartitionByRange(words.count() // range_rows + 1, *key).sortWithinPartitions(*key))
 
 
 def sector_words(postings: DataFrame, top: int = 20) -> DataFrame:

@@ -22,8 +22,7 @@ def filter_cube(spark: SparkSession, location: str) -> DataFrame:
 
 def search_index(spark: SparkSession, location: str) -> DataFrame:
     """The word index of all postings, in files by word."""
-    index = serving.search_index(_postings(spark, location))
-    return stored(index.repartitionByRange("palabra", "codigo_vacante").sortWithinPartitions("palabra", "codigo_vacante"), "search-index")
+    return stored(serving.search_index(_postings(spark, location)), "search-index")
 
 
 def sector_words(spark: SparkSession, location: str) -> DataFrame:
