@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests import feed_oracle as O
 from tests.conftest import data_dir
-from vacanteflow.operators import landing
+from vacanteflow.operators import landing, merge
 from vacanteflow.operators.history import posting_history
 from vacanteflow.plans import crawl, load, runs
 from vacanteflow.schemas import FEED_PAGES, POSTING_VALUE_COLUMNS, POSTINGS, PROVIDER_COLUMNS, PROVIDERS
@@ -86,6 +86,18 @@ def test_a_small_run_rewrites_only_its_buckets(spark, tables, winners, tmp_path)
     assert store.commits().where("version = 2").first()["counts"]["new_postings"] == 0
 
 
+def test_postings_are_compared_without_moving_their_texts(spark):
+    old = spark.createDataFrame([{"codigo_vacante": "p1", "cargo": "ab"}], POSTINGS)
+    for cargo, municipio, want in (("ab", None, "unchanged"), ("ab", "", "updated"), (None, "ab", "updated"), ("a", "b", "updated")):
+        new = old.withColumn("cargo", F.lit(cargo).cast("string")).withColumn("municipio", F.lit(municipio).cast("string"))
+        assert [r.change for r in merge.posting_changes(old, new).collect()] == [want]
+    plan = merge.posting_changes(old, old)._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "Join":
+        plan = plan.children().head()
+    for side in (plan.left(), plan.right()):
+        assert "descripcion_vacante" not in side.output().mkString(" ")
+
+
 def test_history_holds_every_change(spark, tables, winners):
     states = {r.codigo_vacante: [(None, values(r))] for r in tables[1].collect()}
     for r in sorted(winners.collect(), key=lambda r: r.run_id):

@@ -56,6 +56,32 @@ def page_choice(feed: DataFrame) -> DataFrame:
     return best.select(*PAGE_KEY, "_best.usable", "_best.fetched_at", "_best.body")
 
 
+def best_ranks(feed: DataFrame) -> DataFrame:
+    """The rank of every page's best landing, without its body: (run_id, page, usable, fetched_at, landings).
+
+    ``landings`` counts the page's landings with that fetch time; above one, only their bodies tell which is best.
+    """
+    facts = with_parsed_body(feed.select(*PAGE_KEY, "fetched_at", "body"))
+    return (facts.groupBy(*PAGE_KEY, "fetched_at").agg(F.bool_or("usable").alias("usable"), F.count(F.lit(1)).alias("landings"))
+            .groupBy(*PAGE_KEY).agg(F.max(F.struct("usable", "fetched_at", "landings")).alias("_best"))
+            .select(*PAGE_KEY, "_best.*"))
+
+
+def ranked_landings(feed: DataFrame, ranks: DataFrame, choose=page_choice) -> DataFrame:
+    """The rows of ``page_choice`` for the pages of ``ranks``, rows of ``best_ranks`` that are stored as a table.
+
+    Spark knows the size of a stored table, so it brings the ranks to the bodies
+    and neither moves nor sorts these. Only landings that share page and fetch
+    time are compared by their bodies, with ``choose``.
+    """
+    rank = ranks.select(*[F.col(c).alias(f"_{c}") for c in (*PAGE_KEY, "usable", "fetched_at", "landings")])
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in (*PAGE_KEY, "fetched_at")]
+    landings = feed.select(*PAGE_KEY, "fetched_at", "body")
+    alone = landings.join(rank.where(F.col("_landings") == 1), same)
+    shared = landings.join(rank.where(F.col("_landings") > 1), same, "left_semi")
+    return alone.select(*PAGE_KEY, F.col("_usable").alias("usable"), "fetched_at", "body").unionByName(choose(shared))
+
+
 def chosen_landings(feed: DataFrame) -> DataFrame:
     """The chosen landing of every page that has a usable one: (run_id, page, fetched_at, body)."""
     return page_choice(feed).where(F.col("usable")).drop("usable")

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vacanteflow.operators.records import (RECORD_KEY, classify, drop_keyless, posting_values,
@@ -82,7 +82,7 @@ def latest_per_key(records: DataFrame) -> DataFrame:
     return best.select("codigo_vacante", "_w.*")
 
 
-def _timestamp(value) -> Column:
+def timestamp_of(value) -> Column:
     if value is None:
         return F.current_timestamp()
     if isinstance(value, _dt.datetime):
@@ -118,7 +118,7 @@ def upsert_postings(postings: DataFrame, won: DataFrame, loaded_at=None, keep_se
     """
     out_cols = POSTING_COLUMNS + ([SEQ] if keep_seq else [])
     seq_type = "struct<run_id:bigint,page:int,pos:int,fetched_at:timestamp>"
-    fresh = won.select("codigo_vacante", *POSTING_VALUE_COLUMNS, _timestamp(loaded_at).alias("fecha_carga"), SEQ)
+    fresh = won.select("codigo_vacante", *POSTING_VALUE_COLUMNS, timestamp_of(loaded_at).alias("fecha_carga"), SEQ)
     kept = postings.join(won.select("codigo_vacante"), "codigo_vacante", "left_anti")
     if SEQ not in kept.columns:
         kept = kept.withColumn(SEQ, F.lit(None).cast(seq_type))
@@ -136,16 +136,57 @@ def replace_providers(providers: DataFrame, won: DataFrame) -> DataFrame:
     return kept.select(*PROVIDER_COLUMNS).unionByName(fresh)
 
 
+def _exact_text(column: str | Column) -> Column:
+    """The value led by its length in bytes, so that joined values can be told apart; NULL differs from an empty text."""
+    text = (F.col(column) if isinstance(column, str) else column).cast("string")
+    return F.concat(F.coalesce(F.octet_length(text).cast("string"), F.lit("-")), F.lit(":"), F.coalesce(text, F.lit("")))
+
+
+def values_digest() -> Column:
+    """Digest of all values of a posting; equal for rows that differ at most in ``fecha_carga``."""
+    return F.unhex(F.sha2(F.concat(*[_exact_text(c) for c in POSTING_VALUE_COLUMNS]), 256))
+
+
+def list_digest(providers: Column) -> Column:
+    """Digest of a provider list whatever its order; a missing list equals an empty one."""
+    texts = F.transform(F.coalesce(providers, F.array()), lambda p: F.concat(*[_exact_text(p[c]) for c in PROVIDER_COLUMNS[1:]]))
+    return F.unhex(F.sha2(F.array_join(F.sort_array(texts), ""), 256))
+
+
+def provider_changes(providers: DataFrame, won: DataFrame) -> DataFrame:
+    """For every code the load writes, whether its provider list differs from the stored one (``relisted``)."""
+    lists = (providers.groupBy("codigo_vacante").agg(F.collect_list(F.struct(*PROVIDER_COLUMNS[1:])).alias("_list"))
+             .select("codigo_vacante", list_digest(F.col("_list")).alias("_old")))
+    empty = list_digest(F.lit(None).cast("array<struct<nombre_prestador:string,url_detalle_vacante:string>>"))
+    return (won.select("codigo_vacante", list_digest(F.col("providers")).alias("_new")).join(lists, "codigo_vacante", "left")
+            .select("codigo_vacante", (F.col("_new") != F.coalesce("_old", empty)).alias("relisted")))
+
+
+def merged_postings(rows: DataFrame, key: list[str]) -> DataFrame:
+    """``upsert_postings`` for stored and new rows in one table, told apart by ``_fresh``; equal rows keep the stored one.
+
+    ``key`` are the columns that bring the rows of a code together.
+    """
+    code = Window.partitionBy(*key)
+    differs = F.min("_fresh").over(code) | (F.min("_values").over(code) != F.max("_values").over(code))
+    return (rows.withColumn("_values", values_digest()).withColumn("_replaced", F.max("_fresh").over(code) & differs)
+            .where(F.col("_fresh") == F.col("_replaced")))
+
+
+def merged_providers(rows: DataFrame, key: list[str]) -> DataFrame:
+    """``replace_providers`` for stored and new rows in one table; an empty new list is one row without ``_listed``."""
+    return (rows.withColumn("_replaced", F.max("_fresh").over(Window.partitionBy(*key)))
+            .where((F.col("_fresh") == F.col("_replaced")) & F.col("_listed")))
+
+
 def posting_changes(postings: DataFrame, won: DataFrame) -> DataFrame:
-    """'new', 'updated' or 'unchanged' for every code the load writes (NULL equals NULL)."""
-    stored = postings.select("codigo_vacante", *[F.col(c).alias(f"_old_{c}") for c in POSTING_VALUE_COLUMNS],
-                             F.lit(True).alias("_stored"))
-    joined = won.select("codigo_vacante", *POSTING_VALUE_COLUMNS).join(stored, "codigo_vacante", "left")
-    same = None
-    for c in POSTING_VALUE_COLUMNS:
-        eq = F.col(c).eqNullSafe(F.col(f"_old_{c}"))
-        same = eq if same is None else (same & eq)
-    change = F.when(F.col("_stored").isNull(), "new").when(same, "unchanged").otherwise("updated")
+    """'new', 'updated' or 'unchanged' for every code the load writes (NULL equals NULL).
+
+    Digests stand in for the values, so that no text is moved to compare it.
+    """
+    stored = postings.select("codigo_vacante", values_digest().alias("_old"))
+    joined = won.select("codigo_vacante", values_digest().alias("_new")).join(stored, "codigo_vacante", "left")
+    change = F.when(F.col("_old").isNull(), "new").when(F.col("_old") == F.col("_new"), "unchanged").otherwise("updated")
     return joined.select("codigo_vacante", change.alias("change"))
 
 

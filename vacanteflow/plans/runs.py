@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacanteflow.operators import landing, merge, reports
-from vacanteflow.schemas import PROVIDER_COLUMNS
+from vacanteflow.schemas import POSTING_VALUE_COLUMNS
 from vacanteflow.session import stored
 from vacanteflow.sources.buckets import BucketStore
 
@@ -28,32 +28,32 @@ def start_store(store: BucketStore, postings: DataFrame, providers: DataFrame) -
 
 def run_winners(feed: DataFrame) -> DataFrame:
     """The winning record of every code in every run: run_id, and the columns of ``merge.staged_winners``."""
-    staged = merge.stage_records(landing.raw_records(feed)).where(F.col("status").isin("ok", "partial"))
+    best = landing.ranked_landings(feed, stored(landing.best_ranks(feed), "best-landings")).where("usable")
+    staged = merge.stage_records(landing.records_of_pages(best)).where(F.col("status").isin("ok", "partial"))
     columns = [c for c in staged.columns if c not in ("run_id", "codigo_vacante", "page", "pos")]
     return (staged.groupBy("run_id", "codigo_vacante").agg(F.max(F.struct("page", "pos", *columns)).alias("_w"))
             .select("run_id", "codigo_vacante", "_w.*"))
 
 
-def _provider_lists(providers: DataFrame) -> DataFrame:
-    return providers.groupBy("codigo_vacante").agg(F.sort_array(F.collect_list(F.struct(*PROVIDER_COLUMNS[1:]))).alias("_stored"))
-
-
 def load_run(store: BucketStore, run_id: int, won: DataFrame, loaded_at) -> None:
     """Publish version ``run_id``: the latest version with the winners of one run merged in."""
     buckets = store.buckets_of(won)
     postings, providers = (store.read(name, buckets=buckets) for name in ("postings", "providers"))
-    listed = F.sort_array(F.transform(F.coalesce("providers", F.array()), lambda p: F.struct(*[p[c].alias(c) for c in PROVIDER_COLUMNS[1:]])))
-    same_list = F.coalesce("_stored", F.array()).eqNullSafe(listed)
-    changes = stored(won.join(merge.posting_changes(postings, won), "codigo_vacante")
-                     .join(_provider_lists(providers), "codigo_vacante", "left")
-                     .withColumn("relisted", ~same_list).drop("_stored"), "run-changes")
+    changes = stored(merge.posting_changes(postings, won).join(merge.provider_changes(providers, won), "codigo_vacante"), "run-changes")
     counts = {r.change: r["count"] for r in changes.groupBy("change").count().collect()}
-    written, relisted = changes.where(F.col("change") != "unchanged"), changes.where("relisted")
 
-    touched = store.buckets_of(written)
-    files = store.write("postings", merge.upsert_postings(store.read("postings", buckets=touched), written, loaded_at), touched)
-    touched = store.buckets_of(relisted)
-    files |= store.write("providers", merge.replace_providers(store.read("providers", buckets=touched), relisted), touched)
+    def with_winners(name: str, touched: list[int], fresh: DataFrame) -> DataFrame:
+        """The stored rows of the touched buckets, and those of the winners that belong there."""
+        old = store.read(name, buckets=touched).select("*", F.lit(True).alias("_listed"), F.lit(False).alias("_fresh"))
+        return old.unionByName(fresh.where(store.bucket().isin(touched)).withColumn("_fresh", F.lit(True)))
+
+    touched = store.buckets_of(changes.where(F.col("change") != "unchanged"))
+    fresh = won.select("codigo_vacante", *POSTING_VALUE_COLUMNS, merge.timestamp_of(loaded_at).alias("fecha_carga"),
+                       F.lit(True).alias("_listed"))
+    files = store.write("postings", with_winners("postings", touched, fresh), touched, merge.merged_postings)
+    touched = store.buckets_of(changes.where("relisted"))
+    fresh = won.select("codigo_vacante", F.inline_outer("providers")).withColumn("_listed", F.col("idx").isNotNull()).drop("idx")
+    files |= store.write("providers", with_winners("providers", touched, fresh), touched, merge.merged_providers)
     totals = reports.summary(store.read("postings", files)).first()
     store.commit(run_id, files, {"new_postings": counts.get("new", 0), "updated": counts.get("updated", 0),
                                  "unchanged": counts.get("unchanged", 0), "total_vacantes": totals.total_vacantes,
@@ -70,7 +70,7 @@ def load_runs(store: BucketStore, feed: DataFrame) -> DataFrame:
     waiting = feed.where(F.col("run_id") > store.latest_version())
     runs = waiting.groupBy("run_id").agg(F.max("fetched_at").alias("loaded_at")).orderBy("run_id").collect()
     if runs:
-        won = stored(run_winners(waiting), "run-winners")
+        won = stored(run_winners(waiting), "run-winners", "zstd")
         for run in runs:
             load_run(store, run.run_id, won.where(F.col("run_id") == run.run_id).drop("run_id"), run.loaded_at)
     return store.commits().where(F.col("version") > BASE_VERSION).select(

@@ -14,6 +14,7 @@ Choose the number of buckets so that one bucket is a file of a few hundred MB.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -76,13 +77,20 @@ class BucketStore:
             return self.spark.createDataFrame([], SCHEMAS[name])
         return self.spark.read.schema(SCHEMAS[name]).parquet(*paths)
 
-    def write(self, name: str, rows: DataFrame, buckets: list[int] | None = None) -> Files:
-        """Write the rows that ``buckets`` (None: all) now hold; the latest files with these in place of theirs."""
+    def write(self, name: str, rows: DataFrame, buckets: list[int] | None = None,
+              merged: Callable[[DataFrame, list[str]], DataFrame] | None = None) -> Files:
+        """Write the rows that ``buckets`` (None: all) now hold; the latest files with these in place of theirs.
+
+        ``merged`` makes them from ``rows`` once these lie together by bucket, so that merging moves no row again.
+        It also gets the columns to group by.
+        """
         files = {k: path for k, path in self.files().items() if k[0] != name or buckets is not None and k[1] not in buckets}
         if buckets != []:
             path = f"{self.root}/{name}/{uuid.uuid4().hex}"
-            (rows.select(*SCHEMAS[name].names).withColumn("bucket", self.bucket()).repartition("bucket")
-             .sortWithinPartitions("bucket", KEY).write.partitionBy("bucket").parquet(path))
+            rows = (rows if merged else rows.select(*SCHEMAS[name].names)).withColumn("bucket", self.bucket()).repartition("bucket")
+            rows = merged(rows, ["bucket", KEY]) if merged else rows
+            (rows.select(*SCHEMAS[name].names, "bucket").sortWithinPartitions("bucket", KEY)
+             .write.option("compression", "zstd").partitionBy("bucket").parquet(path))
             filled = self.spark.read.schema("bucket int").parquet(path).distinct().collect()
             files |= {(name, r.bucket): f"{path}/bucket={r.bucket}" for r in filled}
         return {k: path for k, path in files.items() if k[0] == name}
