@@ -79,16 +79,20 @@ def new_best_landings(store: TableStore, previous: int, version: int, batch: Dat
     Landings rank by (usable, fetched_at, body). Two usable landings with one
     fetch time are told apart by their digests, and ordered by their whole
     bodies, read from the version that holds the stored one. The bodies are
-    written here, as ``page_bodies`` of ``version``.
+    written here, as ``page_bodies`` of ``version``. Ranks are compared first,
+    without bodies, so that no task sorts or holds the bodies of many pages.
     """
     known = store.read("page_state", previous).select(
         *landing.PAGE_KEY, F.struct("usable", "fetched_at").alias("_rank"), F.col("body_digest").alias("_digest"),
         F.col("body_version").alias("_version"))
     rank = F.struct("usable", "fetched_at")
     is_better = F.col("_rank").isNull() | (rank > F.col("_rank"))
-    is_tied = F.col("usable") & (rank == F.col("_rank")) & (F.col("body_digest") != F.col("_digest"))
-    landed = (best_of_batch(batch).withColumn("body_digest", F.sha2("body", 256))
-              .join(known, landing.PAGE_KEY, "left").where(is_better | is_tied))
+    is_equal = F.col("usable") & (rank == F.col("_rank"))
+    is_tied = is_equal & (F.col("body_digest") != F.col("_digest"))
+    ranks = _write_and_read(landing.best_ranks(batch).join(known, landing.PAGE_KEY, "left").where(is_better | is_equal), f"{work}/ranks")
+    landed = (landing.ranked_landings(batch, ranks, best_of_batch).withColumn("body_digest", F.sha2("body", 256))
+              .join(ranks.select(*landing.PAGE_KEY, "_rank", "_digest", "_version"), landing.PAGE_KEY, "left")
+              .where(is_better | is_tied))
     landed = store.write_ahead(version, attempt, "page_bodies", landed)
     better, tied = landed.where(is_better), landed.where(is_tied)
     for (earlier,) in tied.select("_version").distinct().collect():
