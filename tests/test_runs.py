@@ -1,5 +1,6 @@
 """Loading run by run, the history of postings, and finishing a stopped crawl, against plain loops over the same rows."""
 
+import datetime as dt
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -87,7 +88,8 @@ def test_a_small_run_rewrites_only_its_buckets(spark, tables, winners, tmp_path)
 
 
 def test_postings_are_compared_without_moving_their_texts(spark):
-    old = spark.createDataFrame([{"codigo_vacante": "p1", "cargo": "ab"}], POSTINGS)
+    flags = dict.fromkeys(("teletrabajo", "discapacidad", "hidrocarburos", "plaza_practica"), 0)
+    old = spark.createDataFrame([{"codigo_vacante": "p1", "cargo": "ab", "fecha_carga": dt.datetime(2024, 5, 1), **flags}], POSTINGS)
     for cargo, municipio, want in (("ab", None, "unchanged"), ("ab", "", "updated"), (None, "ab", "updated"), ("a", "b", "updated")):
         new = old.withColumn("cargo", F.lit(cargo).cast("string")).withColumn("municipio", F.lit(municipio).cast("string"))
         assert [r.change for r in merge.posting_changes(old, new).collect()] == [want]
