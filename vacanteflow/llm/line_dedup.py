@@ -2,9 +2,9 @@
 
 Every run of words of a fixed length is hashed, and the least of neighbouring hashes
 is a fingerprint (winnowing): any two equal passages of ``min_words`` words share
-one. Each fingerprint is joined with its earliest place. Places at one distance from
-their sources form a match, which is extended word by word both ways. The passage is
-then removed from the later place.
+one. Each fingerprint is joined with its earliest place. Runs that touch form a
+stretch, and those close enough to its edges to reach beyond them are extended word
+by word. The passage is then removed from the later place.
 
 Passages may start and end inside lines. Every removed word stands at an earlier
 place with the same words around it, so one copy always stays. No row holds more
@@ -34,15 +34,26 @@ def window_sizes(min_words: int) -> tuple[int, int]:
     return min_words - span + 1, span
 
 
-def fingerprints(hashes: np.ndarray, span: int) -> np.ndarray:
-    """Places of the least of every ``span`` neighbouring hashes; the last one on ties."""
-    best, covered = np.arange(len(hashes)), 1
+def _least(hashes: np.ndarray, span: int) -> np.ndarray:
+    """For every ``span`` neighbouring hashes the place of the least; the last one on ties."""
+    best, least, covered = np.arange(len(hashes)), hashes, 1
     while covered < span:
         step = min(covered, span - covered)
-        left, right = best[:-step], best[step:]
-        best = np.where(hashes[right] <= hashes[left], right, left)
+        left, right = least[:-step], least[step:]
+        best = np.where(right <= left, best[step:], best[:-step])
+        least = np.minimum(left, right)
         covered += step
-    return best[np.append(True, best[1:] != best[:-1])] if len(best) else best  # places never go back
+    return best
+
+
+def _distinct(places: np.ndarray) -> np.ndarray:
+    """``places``, which never go back, once each."""
+    return places[np.append(True, places[1:] != places[:-1])] if len(places) else places
+
+
+def fingerprints(hashes: np.ndarray, span: int) -> np.ndarray:
+    """Places of the least of every ``span`` neighbouring hashes; the last one on ties."""
+    return _distinct(_least(hashes, span))
 
 
 def _texts(column: pa.Array) -> Iterator[np.ndarray]:
@@ -59,37 +70,36 @@ def _prints(min_words: int) -> Callable:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, places, prints = ([np.zeros(0, np.int64)] for _ in range(3))
-            for row, words in enumerate(_texts(batch.column(2))):
-                if len(words) >= min_words:
-                    hashes = windows(words, size)
-                    at = fingerprints(hashes, span)
-                    rows.append(np.full(len(at), row))
-                    places.append(at)
-                    prints.append(hashes[at].view(np.int64))
-            rows = pa.array(np.concatenate(rows))
-            yield pa.record_batch([batch.column(0).take(rows), batch.column(1).take(rows),
-                                   pa.array(np.concatenate(places).astype(np.int32)), pa.array(np.concatenate(prints))],
-                                  ["id", "text_key", "at", "print"])
+            for row, data, offsets in slices(batch.column(2)):
+                words, first = word_hashes(data, offsets, lower=False)
+                if len(words) < min_words:
+                    continue
+                hashes = windows(words, size)
+                inside = np.repeat(first[1:] - min_words, np.diff(first))[:len(words) - min_words + 1]
+                at = _distinct(_least(hashes, span)[np.arange(len(inside)) <= inside])  # no passage runs on into the next text
+                text = np.searchsorted(first, at, "right") - 1
+                rows = pa.array(row + text)
+                yield pa.record_batch([batch.column(0).take(rows), batch.column(1).take(rows), pa.array((at - first[text]).astype(np.int32)),
+                                       pa.array(hashes[at].view(np.int64))], ["id", "text_key", "at", "print"])
     return run
 
 
 def _surroundings(reach: int) -> Callable:
-    """(source_id, source_key, place, before, after): up to ``reach`` words on both sides of each place, nearest first."""
+    """(source_id, source_key, place, back, words): up to ``reach`` words before (``back``) or from each place, nearest first."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, places, before, after = [], [], [], []
+            rows, places, backs, around = [], [], [], []
             for row, (words, wanted) in enumerate(zip(_texts(batch.column(2)), batch.column(3).to_pylist())):
                 words = words.view(np.int64)
-                for place in wanted:
+                for place, back in ((w["place"], w["back"]) for w in wanted):
                     rows.append(row)
                     places.append(place)
-                    before.append(words[max(0, place - reach):place][::-1])
-                    after.append(words[place:place + reach])
+                    backs.append(back)
+                    around.append(words[max(0, place - reach):place][::-1] if back else words[place:place + reach])
             rows = pa.array(rows, pa.int64())
             yield pa.record_batch([batch.column(0).take(rows), batch.column(1).take(rows), pa.array(places, pa.int32()),
-                                   *[pa.array(c, pa.list_(pa.int64())) for c in (before, after)]],
-                                  ["source_id", "source_key", "place", "before", "after"])
+                                   pa.array(backs, pa.bool_()), pa.array(around, pa.list_(pa.int64()))],
+                                  ["source_id", "source_key", "place", "back", "words"])
     return run
 
 
@@ -158,8 +168,14 @@ def _cut(min_words: int) -> Callable[[Column, Column], Column]:
     return cut.asNondeterministic()  # so that a filter on the result does not cut every text twice
 
 
-def _matches(prints: DataFrame, size: int) -> DataFrame:
-    """(id, text_key, first, end, source_id, source_key, source_first): words that stand in the same order at an earlier place."""
+def _matches(prints: DataFrame, size: int, reach: int) -> DataFrame:
+    """(id, text_key, first, end, source_id, source_key, place, back): repeated words, and where the source goes on beyond them.
+
+    Runs of ``size`` words that stand at an earlier place and touch form a stretch. Each run from
+    which ``reach`` more words may lead out of its stretch gives a row: the part of the stretch on
+    its inner side, and the place in its source that lies before it (``back``) or after it. The
+    last run of a stretch always does, so that every stretch is covered.
+    """
     shared = stored(prints.groupBy("print").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("print"), "shared-prints")
     places = stored(split_by_keys(prints, F.col("print"), shared, F.col("print"))[0], "shared-places")
     earliest = stored(places.groupBy("print").agg(F.min(F.struct("id", "text_key", "at")).alias("source")), "earliest-places")
@@ -167,13 +183,20 @@ def _matches(prints: DataFrame, size: int) -> DataFrame:
                                                   & (F.col("at") > F.col("source.at")))
     found = places.join(earliest, "print").where(later).select(
         "id", "text_key", "at", F.col("source.id").alias("source_id"), F.col("source.text_key").alias("source_key"),
-        (F.col("source.at") - F.col("at")).alias("shift"))
-    pair = ["id", "text_key", "source_id", "source_key", "shift"]
-    in_order = Window.partitionBy(*pair).orderBy("at")
-    starts = (F.col("at") > F.lag("at").over(in_order) + size).cast("int")
-    return (found.withColumn("starts", F.coalesce(starts, F.lit(1))).withColumn("match", F.sum("starts").over(in_order))
-            .groupBy(*pair, "match").agg(F.min("at").alias("first"), (F.max("at") + size).alias("end"))
-            .select("id", "text_key", "first", "end", "source_id", "source_key", (F.col("first") + F.col("shift")).alias("source_first")))
+        F.col("source.at").alias("source_at"))
+    in_order = Window.partitionBy("id", "text_key").orderBy("at")
+    stretch = Window.partitionBy("id", "text_key", "stretch")
+    runs = (found.withColumn("gap", F.col("at") - F.lag("at").over(in_order))
+            .withColumn("stretch", F.sum(F.when(F.col("gap") <= size, 0).otherwise(1)).over(in_order))
+            .where("gap IS NULL OR gap > 0")  # rows repeated whole have each run several times
+            .withColumn("first", F.min("at").over(stretch)).withColumn("end", F.max("at").over(stretch) + size))
+    run_end = F.col("at") + size
+    before = F.struct(F.col("at").alias("first"), "end", F.col("source_at").alias("place"), F.lit(True).alias("back"))
+    after = F.struct("first", run_end.alias("end"), (F.col("source_at") + size).alias("place"), F.lit(False).alias("back"))
+    ways = F.array(F.when((F.col("first") > 0) & (F.col("at") - F.col("first") < reach), before),
+                   F.when(F.col("end") - run_end < reach, after))
+    return (runs.select("id", "text_key", "source_id", "source_key", F.explode(ways).alias("way")).where("way IS NOT NULL")
+            .select("id", "text_key", "way.first", "way.end", "source_id", "source_key", "way.place", "way.back"))
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -194,20 +217,19 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     id_type = docs.schema[id_col].dataType.simpleString()
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
     prints = stored(texts.mapInArrow(_prints(min_words), f"id {id_type}, text_key long, at int, print long"), "prints")
-    matches = stored(_matches(prints, size), "matches")
+    matches = stored(_matches(prints, size, span), "matches")
 
     source = ["source_id", "source_key"]
-    source_end = F.col("source_first") + F.col("end") - F.col("first")
-    wanted = (matches.select(*source, F.explode(F.array("source_first", source_end)).alias("place"))
-              .groupBy(*source).agg(F.collect_set("place").alias("places")))
+    wanted = matches.groupBy(*source).agg(F.collect_set(F.struct("place", "back")).alias("places"))
     sources, _ = split_by_keys(texts, F.xxhash64("id", "text_key"), matches, F.xxhash64(*source))
     around = stored(sources.toDF(*source, "text").join(wanted, source).select(*source, "text", "places")
-                    .mapInArrow(_surroundings(span), f"source_id {id_type}, source_key long, place int, before array<long>, after array<long>")
-                    .dropDuplicates([*source, "place"]), "surroundings")
-    by_text = stored(matches.withColumn("source_end", source_end)
-                     .join(around.select(*source, F.col("place").alias("source_first"), "before"), [*source, "source_first"])
-                     .join(around.select(*source, F.col("place").alias("source_end"), "after"), [*source, "source_end"])
-                     .groupBy("id", "text_key").agg(F.collect_list(F.struct("first", "end", "before", "after")).alias("matches")), "matches-by-text")
+                    .mapInArrow(_surroundings(span), f"source_id {id_type}, source_key long, place int, back boolean, words array<long>")
+                    .dropDuplicates([*source, "place", "back"]), "surroundings")
+    none = F.array().cast("array<long>")
+    match = F.struct("first", "end", F.when(F.col("back"), F.col("words")).otherwise(none).alias("before"),
+                     F.when(F.col("back"), none).otherwise(F.col("words")).alias("after"))
+    by_text = stored(matches.join(around, [*source, "place", "back"])
+                     .groupBy("id", "text_key").agg(F.collect_list(match).alias("matches")), "matches-by-text")
 
     changed, unchanged = split_by_keys(docs.drop("removed_words"), F.xxhash64(F.col(id_col)), by_text, F.xxhash64("id"))
     row_text = F.col("row")[text_col]

@@ -30,10 +30,13 @@ def split_by_keys(df: DataFrame, row_hash: Column, keys: DataFrame, key_hash: Co
     hash is not in ``keys``.
     """
     bitmap, bit = _place(key_hash)
+    # 64 marks to a long: a row's test then copies no bitmap
+    longs = F.transform(F.sequence(F.lit(0), F.lit(BITS // 64 - 1)),
+                        lambda i: F.conv(F.hex(F.substring("_bytes", i * 8 + 1, F.lit(8))), 16, -10).cast("long"))
     marks = F.broadcast(keys.select(bitmap.alias("_bitmap"), bit.alias("_bit")).distinct().repartition("_bitmap")
-                        .groupBy("_bitmap").agg(F.bitmap_construct_agg("_bit").alias("_marks")))
+                        .groupBy("_bitmap").agg(F.bitmap_construct_agg("_bit").alias("_bytes")).select("_bitmap", longs.alias("_marks")))
     bitmap, bit = _place(row_hash)
-    byte = F.conv(F.hex(F.substring("_marks", F.floor(F.col("_at") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    in_long = (F.col("_at") % 64).bitwiseXOR(F.lit(56))  # the first byte is the highest
     marked = (df.select(F.struct("*").alias("_row"), bitmap.alias("_bitmap"), bit.alias("_at")).join(marks, "_bitmap", "left")
-              .withColumn("_maybe", F.coalesce(F.getbit(byte, F.col("_at") % 8) == 1, F.lit(False))))
+              .withColumn("_maybe", F.coalesce(F.getbit(F.get("_marks", F.shiftright("_at", 6)), in_long) == 1, F.lit(False))))
     return tuple(marked.where(side).select("_row.*") for side in (F.col("_maybe"), ~F.col("_maybe")))
